@@ -1,0 +1,62 @@
+"""The written tables of the ingest jobs, kept in one folder (the "lake").
+
+Tables that grow (appended versions, quarantine, run records, cursor history)
+are Parquet partitioned by ``batch_id``. A batch is written with dynamic
+partition overwrite, so a retried or replayed batch replaces exactly its own
+partition and never duplicates rows. The cursor table holds one row per
+region; it is rewritten whole through a staging copy, last in a batch.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+VERSIONS = "vacancy_versions"
+QUARANTINE = "quarantine"
+RUNS = "pipeline_runs"
+CURSORS = "cursor_state"
+CURSOR_HISTORY = "cursor_history"
+
+
+class Lake:
+    """A folder of written tables, read and written through Spark only."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def path(self, table: str) -> str:
+        return f"{self.root}/{table}"
+
+    def read(self, table: str) -> DataFrame | None:
+        """The table, or None when nothing was written yet."""
+        try:
+            return self.spark.read.parquet(self.path(table))
+        except AnalysisException:
+            return None
+
+    def read_or_empty(self, table: str, schema: str) -> DataFrame:
+        df = self.read(table)
+        if df is None:
+            return self.spark.createDataFrame([], schema + ", batch_id string")
+        return df
+
+    def write_batch(self, table: str, df: DataFrame, batch_id: str) -> None:
+        """Replace the partition ``batch_id`` of ``table`` with ``df``."""
+        (df.withColumn("batch_id", F.lit(batch_id))
+           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy("batch_id").parquet(self.path(table)))
+
+    def replace_small(self, table: str, df: DataFrame) -> DataFrame:
+        """Rewrite a small table that ``df`` may itself be read from: the rows are
+        first written to a staging folder (which also cuts the lineage), then the
+        table is overwritten from that copy."""
+        staging = f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("overwrite").parquet(staging)
+        copy = self.spark.read.parquet(staging)
+        copy.write.mode("overwrite").parquet(self.path(table))
+        return self.spark.read.parquet(self.path(table))
