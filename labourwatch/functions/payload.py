@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 PAYLOAD_SCHEMA = (
     "id string, date_modify string, status string, `job-name` string, "
     "region struct<region_code: string, name: string>, "
-    "company struct<inn: string, companycode: string, id: string>, "
+    "company struct<inn: string, companycode: string, id: string, name: string>, "
     "category struct<specialisation: string>, "
     "salary string, salary_min string, salary_max string, "
     "currency string, currencyCode string"

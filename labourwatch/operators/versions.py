@@ -87,6 +87,7 @@ def stg_normalize(versions: DataFrame, status_map: DataFrame) -> DataFrame:
         N.profession_stg(field("doc", "category.specialisation"), job).alias("profession_norm"),
         F.when(job != "", job).alias("title"),
         employer_key_column().alias("employer_key"),
+        field("doc", "company.name").alias("employer"),
         s_from.alias("salary_from"), s_to.alias("salary_to"), s_mid.alias("salary_mid"),
         currency_column().alias("currency"),
         S.salary_raw_json(field("doc", "salary_min"), field("doc", "salary_max"), field("doc", "salary"),
