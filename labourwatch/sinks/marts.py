@@ -1,0 +1,55 @@
+"""Day-partitioned mart tables (Parquet partitioned by ``dt``).
+
+A refresh replaces exactly the days of its range with dynamic partition
+overwrite: days outside the range are never touched. A day of the range that
+the new result lacks gets a tombstone row (``_tombstone`` true) so its old rows
+are replaced too; readers drop tombstones. No files are deleted by hand.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+SNAPSHOT = "daily_snapshot"
+MARKET = "market_daily_kpis"
+EMPLOYER = "employer_activity"
+
+
+def _as_date(v) -> _dt.date:
+    return _dt.date.fromisoformat(v) if isinstance(v, str) else v
+
+
+class MartStore:
+    """A folder of day-partitioned marts."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def path(self, table: str) -> str:
+        return f"{self.root}/{table}"
+
+    def read(self, table: str) -> DataFrame | None:
+        try:
+            df = self.spark.read.parquet(self.path(table))
+        except AnalysisException:
+            return None
+        return df.filter(~F.col("_tombstone")).drop("_tombstone")
+
+    def overwrite_days(self, table: str, df: DataFrame, date_from, date_to) -> int:
+        """Replace the days [date_from, date_to] of ``table`` with the rows of
+        ``df`` in that range; return the number of rows written (counted from the
+        written partitions, so ``df`` is computed once)."""
+        f, t = _as_date(date_from), _as_date(date_to)
+        rows = df.filter(F.col("dt").between(F.lit(f), F.lit(t))).withColumn("_tombstone", F.lit(False))
+        days = self.spark.range(1).select(F.explode(F.sequence(F.lit(f), F.lit(t))).alias("dt"))
+        empty_days = days.join(rows.select("dt").distinct(), "dt", "left_anti").withColumn("_tombstone", F.lit(True))
+        out = rows.unionByName(empty_days, allowMissingColumns=True)
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("dt").parquet(self.path(table)))
+        written = self.read(table)
+        return written.filter(F.col("dt").between(F.lit(f), F.lit(t))).count()
