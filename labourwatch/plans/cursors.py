@@ -110,3 +110,13 @@ def region_cursor_cycle(spark: SparkSession, data_dir: str, as_of: str = NEXT_WI
     table = lake.replace_small("cursor_state", advanced.select(
         *C.CURSOR_KEY, "watermark_value", "updated_at", "updated_by_run_id", "notes"))
     return table.select(*C.CURSOR_KEY, "watermark_value")
+
+
+# Reference SQL (DuckDB).
+WATERMARK_INIT_SQL = """WITH cur AS (
+  SELECT DISTINCT source_system, entity_name, region_code, watermark_value FROM cursor_state),
+w AS (SELECT DISTINCT source_system, 'vacancies' AS entity_name, region_code FROM api_pages)
+SELECT source_system, entity_name, region_code, watermark_value, false AS is_new FROM cur
+UNION ALL
+SELECT w.source_system, w.entity_name, w.region_code, TIMESTAMPTZ '2025-01-01 00:00:00+00', true
+FROM w ANTI JOIN cur USING (source_system, entity_name, region_code)"""

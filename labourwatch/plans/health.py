@@ -178,3 +178,37 @@ def latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     r = runs.groupBy("dag_id").agg(F.max_by(F.struct("run_id", "status", "started_at", "finished_at"),
                                             F.struct("started_at", "run_id")).alias("r"))
     return r.select("dag_id", "r.run_id", "r.status", "r.started_at", "r.finished_at")
+
+
+# Reference SQL (DuckDB), for the default as-of instant.
+RUN_DATE_WINDOW_SQL = """WITH d AS (
+  SELECT run_id, CAST(timezone('Europe/Moscow', coalesce(window_to, started_at, TIMESTAMPTZ '2026-02-23 06:00:00+00'))
+                      AS DATE) AS day FROM pipeline_runs)
+SELECT run_id, day AS date_from, day AS date_to, timezone('Europe/Moscow', CAST(day AS TIMESTAMP)) AS utc_from,
+  timezone('Europe/Moscow', CAST(day AS TIMESTAMP) + INTERVAL 86399999999 MICROSECONDS) AS utc_to FROM d"""
+
+LATEST_RUN_SQL = """SELECT dag_id, run_id, status, started_at, finished_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY dag_id ORDER BY started_at DESC NULLS LAST, run_id DESC) AS rn
+  FROM pipeline_runs) WHERE rn = 1"""
+
+LAST_RUNS_SQL = """SELECT run_id, dag_id, status,
+  CASE status WHEN 'success' THEN 'ok' WHEN 'partial' THEN 'warning' ELSE 'failed' END AS quality_label,
+  started_at, finished_at, duration_sec, window_from, window_to, items_extracted AS snapshot_rows,
+  raw_rows_inserted AS market_rows, quarantine_rows AS employer_rows, error_summary
+FROM pipeline_runs WHERE dag_id IN ('marts_refresh')"""
+
+FRESHNESS_SQL = """WITH l AS (
+  SELECT run_id, status, finished_at FROM pipeline_runs WHERE dag_id = 'marts_refresh'
+  ORDER BY started_at DESC, run_id DESC LIMIT 1),
+r AS (SELECT max(ingested_at) AS m FROM vacancy_versions),
+s AS (SELECT max(source_modified_at) AS m FROM vacancy_state),
+k AS (SELECT (SELECT run_id FROM l) AS run_id, (SELECT status FROM l) AS status,
+             (SELECT finished_at FROM l) AS finished_at, r.m AS raw_m, s.m AS stg_m,
+             CAST(floor(epoch_us(TIMESTAMPTZ '2026-02-23 06:00:00+00' - r.m) / 60000000) AS INTEGER) AS delay
+      FROM r, s)
+SELECT coalesce(run_id, 'n/a') AS latest_run_id, coalesce(status, 'failed') AS latest_run_status,
+  CASE coalesce(status, 'failed') WHEN 'success' THEN 'ok' WHEN 'partial' THEN 'warning' ELSE 'failed' END AS quality_label,
+  finished_at AS last_success_run_time, raw_m AS max_raw_ingested_at, stg_m AS max_stg_source_modified_at,
+  delay AS freshness_delay_min,
+  CASE WHEN delay IS NULL OR delay > 720 THEN 'error' WHEN delay > 360 THEN 'warning' ELSE 'ok' END AS freshness_severity
+FROM k"""

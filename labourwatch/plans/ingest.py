@@ -333,3 +333,79 @@ def backfill_dry_run(spark: SparkSession, data_dir: str, window_from: str = BACK
     item_counts = P.unwrap_items(pages).groupBy("region_code").agg(F.count(F.lit(1)).alias("items"))
     return (page_counts.join(item_counts, "region_code", "left")
             .select("region_code", "pages", F.coalesce("items", F.lit(0)).cast("bigint").alias("items")))
+
+
+# Reference SQL (DuckDB) of the per-item and per-run steps, over the same tables.
+
+_SQL_OBJECT_PAGES = """p AS (SELECT page_uid, CASE WHEN json_valid(body) THEN body::JSON END AS j0 FROM api_pages),
+o AS (SELECT page_uid, CASE WHEN j0 IS NOT NULL AND json_type(j0) = 'OBJECT' THEN j0 END AS j FROM p)"""
+
+PAGE_SCAN_SQL = "WITH " + _SQL_OBJECT_PAGES + """
+SELECT page_uid, j IS NOT NULL AS body_is_object,
+  coalesce(json_type(j, '$.meta') = 'OBJECT', false) AS meta_is_object,
+  CASE WHEN json_type(j, '$.results.vacancies') = 'ARRAY'
+       THEN CAST(json_array_length(j, '$.results.vacancies') AS INTEGER) END AS vacancies_len
+FROM o"""
+
+_SQL_ITEMS = _SQL_OBJECT_PAGES + """,
+a AS (SELECT page_uid, json_extract(j, '$.results.vacancies') AS arr FROM o
+      WHERE json_type(j, '$.results.vacancies') = 'ARRAY'),
+e0 AS (SELECT page_uid, arr, unnest(range(CAST(json_array_length(arr) AS BIGINT))) AS i FROM a),
+e AS (SELECT page_uid, CAST(i AS INTEGER) AS item_pos, json_extract(arr, '$[' || i || ']') AS el FROM e0),
+d AS (SELECT page_uid, item_pos,
+        CASE WHEN json_type(el, '$.vacancy') = 'OBJECT' THEN json_extract(el, '$.vacancy') ELSE el END AS doc
+      FROM e WHERE json_type(el) = 'OBJECT'),
+u AS (SELECT page_uid, item_pos, json_extract_string(doc, '$.id') AS vacancy_id,
+        json_extract_string(doc, '$.date_modify') AS date_modify,
+        json_extract_string(doc, '$.region.region_code') AS region_code FROM d),
+m AS (SELECT u.*, vacancy_id IS NULL OR regexp_full_match(vacancy_id, '\\s*') AS m_id,
+        date_modify IS NULL OR regexp_full_match(date_modify, '\\s*') AS m_dm,
+        region_code IS NULL OR regexp_full_match(region_code, '\\s*') AS m_rc FROM u)"""
+
+UNWRAP_ITEMS_SQL = "WITH " + _SQL_ITEMS + """
+SELECT page_uid, item_pos, vacancy_id, date_modify, region_code FROM u"""
+
+VALIDATE_ITEMS_SQL = "WITH " + _SQL_ITEMS + """
+SELECT page_uid, item_pos, CASE WHEN NOT m_id THEN vacancy_id END AS vacancy_id_raw,
+  CASE WHEN m_id OR m_dm OR m_rc THEN 'MISSING_REQUIRED_FIELD' END AS error_type,
+  CASE WHEN m_id OR m_dm OR m_rc THEN 'missing required fields: ' || concat_ws(', ',
+       CASE WHEN m_id THEN 'id' END, CASE WHEN m_dm THEN 'date_modify' END,
+       CASE WHEN m_rc THEN 'region.region_code' END) END AS error_reason
+FROM m"""
+
+RAW_APPEND_SQL = "WITH " + _SQL_ITEMS + """,
+c AS (SELECT pg.source_system, m.vacancy_id, m.date_modify AS source_modified_at_raw, m.page_uid, m.item_pos,
+        pg.fetched_at
+      FROM m JOIN api_pages pg USING (page_uid) WHERE NOT (m_id OR m_dm OR m_rc)),
+f AS (SELECT *, row_number() OVER (PARTITION BY source_system, vacancy_id, source_modified_at_raw
+                                   ORDER BY fetched_at, page_uid, item_pos) AS rn FROM c)
+SELECT source_system, vacancy_id, source_modified_at_raw, page_uid, item_pos FROM f
+WHERE rn = 1 AND NOT EXISTS (
+  SELECT 1 FROM vacancy_versions x WHERE x.source_system = f.source_system AND x.vacancy_id = f.vacancy_id
+    AND x.source_modified_at_raw = f.source_modified_at_raw)"""
+
+FETCH_DIAGNOSTICS_SQL = """WITH a AS (
+  SELECT *, max(attempt_no) OVER (PARTITION BY run_id, page_no) AS last_no,
+    row_number() OVER (PARTITION BY run_id ORDER BY page_no DESC, attempt_no DESC) AS rk
+  FROM http_attempts),
+g AS (SELECT run_id, count(*) AS requests_total,
+  count(*) FILTER (WHERE http_status < 400) AS requests_success,
+  count(*) FILTER (WHERE http_status = 429) AS http_429_count,
+  count(*) FILTER (WHERE http_status IN (500, 502, 503, 504)) AS http_5xx_count,
+  count(*) FILTER (WHERE error_kind = 'timeout') AS timeout_count,
+  count(*) FILTER (WHERE error_kind = 'connection') AS connection_error_count,
+  count(*) FILTER (WHERE error_kind = 'parse') AS parse_error_count,
+  count(*) FILTER (WHERE http_status >= 400 AND http_status NOT IN (429, 500, 502, 503, 504)) AS terminal_error_count,
+  count(*) FILTER (WHERE (http_status IS NULL OR http_status IN (429, 500, 502, 503, 504))
+                   AND attempt_no < last_no) AS retry_count,
+  count(*) FILTER (WHERE http_status < 400 AND error_kind IS NULL) AS pages_fetched,
+  CAST(coalesce(sum(items_returned) FILTER (WHERE http_status < 400 AND error_kind IS NULL), 0) AS BIGINT)
+    AS items_extracted,
+  max(http_status) FILTER (WHERE rk = 1) AS last_status, max(items_returned) FILTER (WHERE rk = 1) AS last_items
+  FROM a GROUP BY run_id)
+SELECT run_id, requests_total, requests_success, http_429_count, http_5xx_count, timeout_count,
+  connection_error_count, parse_error_count, terminal_error_count, retry_count, pages_fetched, items_extracted,
+  CASE WHEN last_status = 500 AND items_extracted > 0 THEN 'http_500_boundary_after_data'
+       WHEN last_status < 400 AND last_items = 0 THEN 'empty_page'
+       WHEN last_status < 400 AND last_items BETWEEN 1 AND 99 THEN 'short_page' END AS stop_reason
+FROM g"""

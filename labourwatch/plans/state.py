@@ -121,3 +121,45 @@ def stg_stepwise_load(spark: SparkSession, data_dir: str) -> DataFrame:
     out = S.stepwise_result(state, S.candidates(versions, status_map, per_run=True))
     return out.select("vacancy_id", "run_id", "status_norm", "is_active", "salary_mid", "source_modified_at",
                       "last_raw_ingested_at")
+
+
+# Reference SQL (DuckDB).
+STATUS_MAP_UPSERT_SQL = """WITH o(status_raw_norm, status_norm, is_active) AS (
+  VALUES ('на модерации', 'UNKNOWN', CAST(NULL AS BOOLEAN)), ('снята', 'INACTIVE', false), ('active', 'ACTIVE', true))
+SELECT status_raw_norm, status_norm, is_active FROM status_map
+WHERE status_raw_norm NOT IN (SELECT status_raw_norm FROM o)
+UNION ALL SELECT * FROM o"""
+
+STG_FILL_DEFAULTS_SQL = """SELECT vacancy_id, coalesce(source_system, 'jobs_portal') AS source_system,
+  coalesce(run_id, 'legacy_bootstrap') AS run_id,
+  coalesce(source_modified_at, loaded_at) AS source_modified_at,
+  coalesce(last_raw_ingested_at, loaded_at) AS last_raw_ingested_at,
+  coalesce(stg_updated_at, loaded_at) AS stg_updated_at,
+  CASE WHEN region_raw IS NULL OR region_raw = '' THEN
+    CASE WHEN region IS NULL OR region = '' THEN 'UNKNOWN' ELSE region END ELSE region_raw END AS region_raw,
+  CASE WHEN status_raw IS NULL OR status_raw = '' THEN 'UNKNOWN' ELSE status_raw END AS status_raw,
+  CASE WHEN employer_key IS NULL OR employer_key = '' THEN
+    CASE WHEN employer IS NULL OR employer = '' THEN 'UNKNOWN_EMPLOYER:' || vacancy_id ELSE employer END
+    ELSE employer_key END AS employer_key
+FROM vacancy_state"""
+
+STG_DQ_SUMMARY_SQL = """SELECT count(*) AS total_rows,
+  count(*) FILTER (WHERE vacancy_id IS NULL) AS null_vacancy_id_rows,
+  count(*) FILTER (WHERE employer_key IS NULL OR trim(employer_key) = '') AS null_or_empty_employer_key_rows,
+  count(*) FILTER (WHERE salary_from < 0) AS salary_from_negative_rows,
+  count(*) FILTER (WHERE salary_to < 0) AS salary_to_negative_rows,
+  count(*) FILTER (WHERE salary_from > salary_to) AS salary_range_invalid_rows,
+  count(*) FILTER (WHERE source_modified_at IS NULL) AS source_modified_at_null_rows,
+  count(*) FILTER (WHERE source_modified_at > TIMESTAMPTZ '2026-02-24 06:00:00+00') AS source_modified_at_future_rows,
+  count(*) FILTER (WHERE status_norm NOT IN ('ACTIVE', 'INACTIVE', 'UNKNOWN')) AS status_norm_invalid_rows,
+  TIMESTAMPTZ '2026-02-23 06:00:00+00' AS checked_at
+FROM vacancy_state"""
+
+CHECK_CONSTRAINTS_SQL = """
+SELECT 'stg_status_enum' AS rule, count(*) FILTER (WHERE status_norm NOT IN ('ACTIVE', 'INACTIVE', 'UNKNOWN')) AS violations FROM vacancy_state
+UNION ALL SELECT 'stg_salary_from_nonneg', count(*) FILTER (WHERE salary_from < 0) FROM vacancy_state
+UNION ALL SELECT 'stg_salary_to_nonneg', count(*) FILTER (WHERE salary_to < 0) FROM vacancy_state
+UNION ALL SELECT 'stg_salary_range', count(*) FILTER (WHERE salary_from > salary_to) FROM vacancy_state
+UNION ALL SELECT 'stg_not_future', count(*) FILTER (WHERE source_modified_at > TIMESTAMPTZ '2026-02-24 06:00:00+00') FROM vacancy_state
+UNION ALL SELECT 'run_status_enum', count(*) FILTER (WHERE status NOT IN ('success', 'partial', 'failed', 'running')) FROM pipeline_runs
+UNION ALL SELECT 'run_type_enum', count(*) FILTER (WHERE run_type NOT IN ('scheduled', 'manual', 'backfill')) FROM pipeline_runs"""
