@@ -268,7 +268,7 @@ def ingest_into(spark: SparkSession, data_dir: str, lake_root: str, pages: DataF
     id_base = (log.agg(F.max("id")).first()[0] or 0) + 1
     envelope = I.raw_envelope(validated.filter(F.col("error_type").isNull()))
     appended = I.raw_append_rows(envelope, log, id_base)
-    lake.write_batch(VERSIONS, appended.select(*I.LOG_COLUMNS), batch)
+    lake.write_batch(VERSIONS, appended.select(*I.LOG_COLUMNS, "page_uid", "item_pos"), batch)
     rejects = validated.filter(F.col("error_type").isNotNull())
     lake.write_batch(QUARANTINE, I.quarantine_rows(rejects), batch)
 
