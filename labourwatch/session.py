@@ -28,6 +28,10 @@ def build_session(app_name: str = "labourwatch", master: str | None = None,
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.ui.enabled"] = "false"
+    # Python workers (the paged API reader) import this package from the same place.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    conf["spark.executorEnv.PYTHONPATH"] = os.pathsep.join(
+        p for p in (root, os.environ.get("PYTHONPATH", "")) if p)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
