@@ -3,7 +3,7 @@ quarantine and per-run write metrics."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timecols import parse_source_time
@@ -62,9 +62,14 @@ def existing_keys(log: DataFrame, candidates: DataFrame, max_broadcast_keys: int
 
 
 def first_arrivals(envelope: DataFrame) -> DataFrame:
-    """The first candidate of each version key by (fetched_at, page_uid, item_pos)."""
-    w = Window.partitionBy(*VERSION_KEY).orderBy(*ARRIVAL_ORDER)
-    return envelope.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    """The first candidate of each version key by (fetched_at, page_uid, item_pos).
+
+    A grouped min_by rather than a window: a key landed many times (replayed
+    pages) is collapsed map-side by partial aggregation before the shuffle."""
+    rest = [c for c in envelope.columns if c not in VERSION_KEY]
+    return (envelope.groupBy(*VERSION_KEY)
+                    .agg(F.min_by(F.struct(*rest), F.struct(*ARRIVAL_ORDER)).alias("_first"))
+                    .select(*VERSION_KEY, "_first.*"))
 
 
 def raw_append_rows(envelope: DataFrame, log: DataFrame, id_base: int) -> DataFrame:
