@@ -1,10 +1,10 @@
 """Daily as-of snapshot of every known vacancy, and its day-to-day transitions.
 
-The reference logic is a theta join "every day x every version with event_dt <= day,
-keep the latest". Here it is an interval expansion instead: after one shuffle by
-vacancy_id, each vacancy's last version of a day is valid from its event day to
-the day before the next version's day, clipped to the range, and is exploded
-into days. The cost follows the output size, and no nested-loop join appears.
+The as-of rule is "for every day and every vacancy seen by then, its latest
+version", a theta join of days and versions. Here it is an interval expansion
+instead: each vacancy's last version of a day (pre-aggregated per vacancy and
+day) is valid from its event day to the day before the next version's day,
+clipped to the range, and is exploded into days. The cost follows the output size, and no nested-loop join appears.
 Transitions (previous day's active flag) are taken on the intervals before the
 explosion, so the exploded snapshot is never shuffled.
 """
@@ -37,12 +37,19 @@ def version_intervals(mart_versions: DataFrame, date_from, date_to) -> DataFrame
     # Versions after the range cannot be shown and cannot be the first appearance
     # of a vacancy that is shown; dropping them early shrinks the shuffle.
     v = mart_versions.filter(F.col("event_dt") <= hi)
-    w = Window.partitionBy("vacancy_id").orderBy("event_dt", "event_ts", "id")
+    # The day's last version per vacancy, by a grouped max_by: partial
+    # aggregation collapses a vacancy's many versions map-side, so even a
+    # vacancy holding a large share of the log reaches the window below as at
+    # most one row per day.
+    rest = [c for c in v.columns if c not in ("vacancy_id", "event_dt")]
+    daily = (v.groupBy("vacancy_id", "event_dt")
+              .agg(F.max_by(F.struct(*rest), F.struct("event_ts", "id")).alias("_last"))
+              .select("vacancy_id", "event_dt", "_last.*"))
+    w = Window.partitionBy("vacancy_id").orderBy("event_dt")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    v = (v.withColumn("_next_dt", F.lead("event_dt").over(w))
-          .withColumn("first_seen_dt", F.min("event_dt").over(whole)))
-    last_of_day = v.filter(F.col("_next_dt").isNull() | (F.col("_next_dt") != F.col("event_dt")))
-    w2 = Window.partitionBy("vacancy_id").orderBy("event_dt")
+    last_of_day = (daily.withColumn("_next_dt", F.lead("event_dt").over(w))
+                        .withColumn("first_seen_dt", F.min("event_dt").over(whole)))
+    w2 = w
     iv = (last_of_day
           .withColumn("valid_from", F.greatest(F.col("event_dt"), lo))
           .withColumn("valid_to", F.least(F.coalesce(F.date_sub(F.col("_next_dt"), 1), hi), hi))

@@ -3,7 +3,7 @@ latest version and first appearance."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import normalize as N
@@ -101,12 +101,12 @@ def stg_normalize(versions: DataFrame, status_map: DataFrame) -> DataFrame:
 def latest_version(versions: DataFrame, partition: str = "vacancy_id") -> DataFrame:
     """The latest stored version of each vacancy across source systems: greatest
     event time, then ingested_at, then id. Copies of a row are identical, so the
-    choice is stable."""
-    w = Window.partitionBy(partition).orderBy(F.col("_ets").desc(), F.col("ingested_at").desc(), F.col("id").desc())
-    return (versions.withColumn("_ets", event_ts("source_modified_at", "ingested_at"))
-                    .withColumn("_rn", F.row_number().over(w))
-                    .filter(F.col("_rn") == 1)
-                    .drop("_rn", "_ets"))
+    choice is stable. A grouped max_by (partial aggregation) rather than a
+    window, so a vacancy with very many versions is reduced map-side."""
+    order = F.struct(event_ts("source_modified_at", "ingested_at"), F.col("ingested_at"), F.col("id"))
+    rest = [c for c in versions.columns if c != partition]
+    return (versions.groupBy(partition).agg(F.max_by(F.struct(*rest), order).alias("_latest"))
+                    .select(partition, "_latest.*"))
 
 
 def first_seen(versions: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
