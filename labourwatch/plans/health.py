@@ -16,8 +16,8 @@ from ..operators import business as B
 from ..operators import marts as M
 from ..operators import state as S
 from ..sources.tables import read_table
-from .business import snapshot_days
-from .common import DEFAULT_AS_OF, snapshot_tr
+from .business import _full_span_snapshot_sql, snapshot_days
+from .common import DEFAULT_AS_OF, snapshot_tr, sql_market
 from .refresh import run_day
 
 # Freshness limits in minutes since the last ingest.
@@ -212,3 +212,31 @@ SELECT coalesce(run_id, 'n/a') AS latest_run_id, coalesce(status, 'failed') AS l
   delay AS freshness_delay_min,
   CASE WHEN delay IS NULL OR delay > 720 THEN 'error' WHEN delay > 360 THEN 'warning' ELSE 'ok' END AS freshness_severity
 FROM k"""
+
+
+def _sql_change(x: str, p: str) -> str:
+    return (f"CASE WHEN {p} IS NULL OR {p} = 0 THEN NULL ELSE CAST(CAST(sign({x} - {p}) * "
+            f"((abs({x} - {p}) * 20000 + {p}) // (2 * {p})) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(8,2)) END")
+
+
+_LAYER_VOLUMES_CTE = sql_market(_full_span_snapshot_sql()) + """,
+raw AS (SELECT CAST(timezone('Europe/Moscow', ingested_at) AS DATE) AS dt, count(*) AS r FROM vacancy_versions GROUP BY 1),
+stg AS (SELECT dt, count(*) AS s FROM snap GROUP BY dt),
+mart AS (SELECT dt, count(*) AS m FROM market GROUP BY dt),
+bounds AS (SELECT min(dt) AS lo, max(dt) AS hi FROM (
+  SELECT dt FROM raw UNION ALL SELECT dt FROM stg UNION ALL SELECT dt FROM mart)),
+cal AS (SELECT CAST(d AS DATE) AS dt FROM bounds, generate_series(bounds.lo, bounds.hi, INTERVAL 1 DAY) t(d)),
+lv AS (SELECT cal.dt, CAST(coalesce(r, 0) AS INTEGER) AS raw_rows, CAST(coalesce(s, 0) AS INTEGER) AS stg_rows,
+         CAST(coalesce(m, 0) AS INTEGER) AS mart_rows
+       FROM cal LEFT JOIN raw USING (dt) LEFT JOIN stg USING (dt) LEFT JOIN mart USING (dt))"""
+
+LAYER_VOLUMES_SQL = _LAYER_VOLUMES_CTE + "\nSELECT * FROM lv"
+
+VOLUMES_DAILY_SQL = _LAYER_VOLUMES_CTE + """,
+lp AS (SELECT *, lag(raw_rows) OVER (ORDER BY dt) AS raw_rows_prev, lag(stg_rows) OVER (ORDER BY dt) AS stg_rows_prev,
+         lag(mart_rows) OVER (ORDER BY dt) AS mart_rows_prev FROM lv)
+SELECT dt, raw_rows, stg_rows, mart_rows, raw_rows_prev, stg_rows_prev, mart_rows_prev,
+  """ + _sql_change("raw_rows", "raw_rows_prev") + """ AS raw_rows_diff_pct,
+  """ + _sql_change("stg_rows", "stg_rows_prev") + """ AS stg_rows_diff_pct,
+  """ + _sql_change("mart_rows", "mart_rows_prev") + """ AS mart_rows_diff_pct
+FROM lp"""

@@ -12,7 +12,7 @@ from ..operators import dims as D
 from ..operators import state as S
 from ..session import fresh_folder
 from ..sources.tables import read_table
-from .common import DEFAULT_AS_OF
+from .common import DEFAULT_AS_OF, SQL_CURRENCY, SQL_PARSE_SALARY, SQL_PAYLOAD_FIELDS, SQL_REGION
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -163,3 +163,55 @@ UNION ALL SELECT 'stg_salary_range', count(*) FILTER (WHERE salary_from > salary
 UNION ALL SELECT 'stg_not_future', count(*) FILTER (WHERE source_modified_at > TIMESTAMPTZ '2026-02-24 06:00:00+00') FROM vacancy_state
 UNION ALL SELECT 'run_status_enum', count(*) FILTER (WHERE status NOT IN ('success', 'partial', 'failed', 'running')) FROM pipeline_runs
 UNION ALL SELECT 'run_type_enum', count(*) FILTER (WHERE run_type NOT IN ('scheduled', 'manual', 'backfill')) FROM pipeline_runs"""
+
+_STG_MERGE_CTE = "WITH " + SQL_PAYLOAD_FIELDS + """,
+r AS (SELECT pf.*, row_number() OVER (PARTITION BY vacancy_id
+        ORDER BY coalesce(source_modified_at, ingested_at) DESC, ingested_at DESC, id DESC) AS rn FROM pf),
+c0 AS (SELECT r.*,
+    """ + SQL_PARSE_SALARY.format(x="j_smin") + """ AS lo,
+    """ + SQL_PARSE_SALARY.format(x="j_smax") + """ AS hi,
+    trim(coalesce(region_code_raw, j_rcode, j_rname, 'UNKNOWN'), ' ') AS region_s,
+    trim(coalesce(NULLIF(j_spec, ''), NULLIF(j_job, ''), ''), ' ') AS prof_s,
+    upper(regexp_replace(coalesce(j_cur, j_curcode, ''), '[^\\p{L}\\p{Nd}]', '', 'g')) AS cur_s,
+    lower(trim(CASE WHEN j_status IS NULL OR j_status = '' THEN 'UNKNOWN' ELSE j_status END, ' ')) AS skey
+  FROM r WHERE rn = 1),
+c AS (SELECT vacancy_id, run_id, coalesce(sm.status_norm, 'UNKNOWN') AS status_norm, sm.is_active,
+    """ + SQL_REGION.format(s="region_s") + """ AS region_norm,
+    CASE WHEN prof_s = '' THEN 'UNKNOWN' ELSE prof_s END AS profession_norm,
+    coalesce(NULLIF(j_inn, ''), NULLIF(j_ccode, ''), NULLIF(j_cid, ''), 'UNKNOWN_EMPLOYER:' || vacancy_id) AS employer_key,
+    """ + SQL_CURRENCY.format(c="cur_s") + """ AS currency,
+    CASE WHEN lo IS NOT NULL AND hi IS NOT NULL THEN least(lo, hi) ELSE lo END AS salary_from,
+    CASE WHEN lo IS NOT NULL AND hi IS NOT NULL THEN greatest(lo, hi) ELSE hi END AS salary_to,
+    CASE WHEN lo IS NOT NULL AND hi IS NOT NULL THEN CAST(round((lo + hi) * 0.5, 2) AS DECIMAL(14,2))
+         ELSE coalesce(lo, hi) END AS salary_mid,
+    coalesce(source_modified_at, ingested_at) AS source_modified_at, ingested_at AS last_raw_ingested_at
+  FROM c0 LEFT JOIN status_map sm ON sm.status_raw_norm = c0.skey),
+j AS (SELECT e.vacancy_id AS e_id, c.vacancy_id AS c_id,
+    e.vacancy_id IS NULL OR (c.vacancy_id IS NOT NULL AND coalesce(
+      c.source_modified_at > e.source_modified_at
+      OR (c.source_modified_at = e.source_modified_at AND c.last_raw_ingested_at > e.last_raw_ingested_at)
+      OR (c.source_modified_at = e.source_modified_at AND c.last_raw_ingested_at = e.last_raw_ingested_at
+          AND c.run_id > e.run_id), false)) AS take,
+    e.vacancy_id IS NULL AS ins,
+    c.vacancy_id AS cv, c.run_id AS cr, c.status_norm AS cs, c.is_active AS ca, c.region_norm AS crn,
+    c.profession_norm AS cp, c.employer_key AS ce, c.currency AS cc, c.salary_from AS cf, c.salary_to AS ct,
+    c.salary_mid AS cm, c.source_modified_at AS csm, c.last_raw_ingested_at AS cl,
+    e.vacancy_id AS ev, e.run_id AS er, e.status_norm AS es, e.is_active AS ea, e.region_norm AS ern,
+    e.profession_norm AS ep, e.employer_key AS ee, e.currency AS ec, e.salary_from AS ef, e.salary_to AS et,
+    e.salary_mid AS em, e.source_modified_at AS esm, e.last_raw_ingested_at AS el
+  FROM vacancy_state e FULL OUTER JOIN c ON e.vacancy_id = c.vacancy_id)"""
+
+STG_LOAD_SQL = _STG_MERGE_CTE + """
+SELECT CASE WHEN take THEN cv ELSE ev END AS vacancy_id, CASE WHEN take THEN cr ELSE er END AS run_id,
+  CASE WHEN take THEN cs ELSE es END AS status_norm, CASE WHEN take THEN ca ELSE ea END AS is_active,
+  CASE WHEN take THEN crn ELSE ern END AS region_norm, CASE WHEN take THEN cp ELSE ep END AS profession_norm,
+  CASE WHEN take THEN ce ELSE ee END AS employer_key, CASE WHEN take THEN cc ELSE ec END AS currency,
+  CASE WHEN take THEN cf ELSE ef END AS salary_from, CASE WHEN take THEN ct ELSE et END AS salary_to,
+  CASE WHEN take THEN cm ELSE em END AS salary_mid, CASE WHEN take THEN csm ELSE esm END AS source_modified_at,
+  CASE WHEN take THEN cl ELSE el END AS last_raw_ingested_at
+FROM j"""
+
+UPSERT_COUNTS_SQL = _STG_MERGE_CTE + """
+SELECT count(c_id) AS processed, count(*) FILTER (WHERE c_id IS NOT NULL AND ins) AS inserted,
+  count(*) FILTER (WHERE c_id IS NOT NULL AND take AND NOT ins) AS updated
+FROM j"""
