@@ -101,3 +101,28 @@ def mart_dq_inputs(market: DataFrame) -> DataFrame:
     return market.agg(
         F.count_if((F.col("region_norm") == "UNKNOWN") | (F.col("profession_norm") == "UNKNOWN")).alias("unknown_bucket_rows"),
         F.coalesce(F.avg(F.col("salary_coverage_pct").cast("double")), F.lit(0.0)).alias("avg_salary_coverage_pct"))
+
+
+def first_closures(intervals: DataFrame) -> DataFrame:
+    """Per vacancy: the first day it closed (active the day before, not active on
+    the day), with the region and profession of the closing version. Taken on
+    the validity intervals, so no day is exploded."""
+    closing = intervals.filter(F.coalesce(F.col("prev_active_at_start"), F.lit(False))
+                               & ~F.coalesce(F.col("is_active"), F.lit(False)))
+    return (closing.groupBy("vacancy_id")
+                   .agg(F.min_by(F.struct("valid_from", "region_norm", "profession_norm", "first_seen_dt"),
+                                 F.col("valid_from")).alias("_c"))
+                   .select("vacancy_id", F.col("_c.valid_from").alias("closed_dt"), "_c.region_norm",
+                           "_c.profession_norm", "_c.first_seen_dt"))
+
+
+def time_to_close(closures: DataFrame) -> DataFrame:
+    """Per region and profession: vacancies closed and the exact median and 90th
+    percentile of days from first appearance to first closure."""
+    days = F.datediff(F.col("closed_dt"), F.col("first_seen_dt"))
+    return (closures.groupBy("region_norm", "profession_norm")
+                    .agg(F.count(F.lit(1)).cast("bigint").alias("vacancies_closed"),
+                         F.percentile(days, F.array(F.lit(0.5), F.lit(0.9))).alias("_q"))
+                    .select("region_norm", "profession_norm", "vacancies_closed",
+                            F.col("_q")[0].alias("median_days_to_close"),
+                            F.col("_q")[1].alias("p90_days_to_close")))

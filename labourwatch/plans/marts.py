@@ -97,3 +97,15 @@ FROM snap GROUP BY dt, employer_key, region_norm"""
 
 MARKET_KPIS_SEEDED_SQL = sql_market(sql_snapshot("2026-02-21", "2026-02-22")) + """
 SELECT * FROM market WHERE dt = DATE '2026-02-22'"""
+
+
+def time_to_close(spark: SparkSession, data_dir: str, tz: str = BUSINESS_TZ) -> DataFrame:
+    """How long vacancies stay open: per region and profession, the number closed
+    over the whole history and the median / p90 days from first appearance to
+    first closure."""
+    mv = mart_versions(spark, data_dir, tz)
+    f, t, empty = M.resolve_bounds(mv, None, None)
+    if empty:
+        return spark.createDataFrame([], "region_norm string, profession_norm string, vacancies_closed bigint, "
+                                         "median_days_to_close double, p90_days_to_close double")
+    return M.time_to_close(M.first_closures(SN.version_intervals(mv, f, t)))
