@@ -35,10 +35,12 @@ def span(spark: SparkSession, data_dir: str, tz: str = BUSINESS_TZ):
     return mv, f, t, empty
 
 
-def snapshot_days(spark: SparkSession, data_dir: str, lo: _dt.date, hi: _dt.date, tz: str = BUSINESS_TZ):
+def snapshot_days(spark: SparkSession, data_dir: str, lo: _dt.date, hi: _dt.date, tz: str = BUSINESS_TZ,
+                  resolved=None):
     """Snapshot rows (with transitions) of days [lo, hi] exactly as a whole-history
-    build gives them. Returns (frame or None, span_from, span_to)."""
-    mv, f, t, empty = span(spark, data_dir, tz)
+    build gives them. Returns (frame or None, span_from, span_to). ``resolved`` is
+    a result of :func:`span` to reuse (saves the bounds job)."""
+    mv, f, t, empty = resolved or span(spark, data_dir, tz)
     if empty:
         return None, f, t
     a, b = max(lo, f), min(hi, t)
@@ -73,10 +75,11 @@ def dynamics_daily(spark: SparkSession, data_dir: str, tz: str = BUSINESS_TZ) ->
 
 def _latest_market(spark, data_dir, tz, days_back: int = 0):
     """Market rows of the last ``days_back + 1`` days (whole-history values)."""
-    mv, f, t, empty = span(spark, data_dir, tz)
+    resolved = span(spark, data_dir, tz)
+    mv, f, t, empty = resolved
     if empty:
         return None, None
-    snap, _, _ = snapshot_days(spark, data_dir, t - _dt.timedelta(days=days_back), t, tz)
+    snap, _, _ = snapshot_days(spark, data_dir, t - _dt.timedelta(days=days_back), t, tz, resolved)
     return snap, t
 
 
@@ -137,8 +140,13 @@ def kpi_values(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, t
         card["dt"] = _as_of_date(as_of, tz)
         return card
     card["dt"] = t
-    dyn = B.dynamics_daily(M.market_daily_kpis(snap, tz)).filter(F.col("dt") == F.lit(t)).first()
-    sal = B.salary_daily(snap.filter(F.col("dt") == F.lit(t))).first()
+    # The two-day snapshot is cached so both one-row results reuse it.
+    snap = snap.persist()
+    try:
+        dyn = B.dynamics_daily(M.market_daily_kpis(snap, tz)).filter(F.col("dt") == F.lit(t)).first()
+        sal = B.salary_daily(snap.filter(F.col("dt") == F.lit(t))).first()
+    finally:
+        snap.unpersist()
     if dyn is not None:
         card.update(active_vacancies_today=dyn["active_cnt"], new_vacancies_today=dyn["new_cnt"],
                     closed_vacancies_today=dyn["closed_cnt"], net_change_today=dyn["net_change"],
