@@ -14,10 +14,11 @@ from ..functions.numeric import change_pct
 from ..functions.timecols import BUSINESS_TZ, instant, local_date, whole_minutes_between
 from ..operators import business as B
 from ..operators import marts as M
+from ..operators import snapshot as SN
 from ..operators import state as S
 from ..sources.tables import read_table
 from .business import _full_span_snapshot_sql, snapshot_days
-from .common import DEFAULT_AS_OF, snapshot_tr, sql_market
+from .common import DEFAULT_AS_OF, mart_versions, snapshot_tr, sql_market
 from .refresh import run_day
 
 # Freshness limits in minutes since the last ingest.
@@ -41,8 +42,12 @@ def layer_volumes(spark: SparkSession, data_dir: str, tz: str = BUSINESS_TZ) ->
     """Daily row counts of the version log, the snapshot and the market mart."""
     raw = (read_table(spark, data_dir, "vacancy_versions")
            .groupBy(local_date(F.col("ingested_at"), tz).alias("dt")).agg(F.count(F.lit(1)).alias("raw_rows")))
-    snap, _, _ = snapshot_tr(spark, data_dir, None, None, tz)
-    stg = snap.groupBy("dt").agg(F.count(F.lit(1)).alias("stg_rows"))
+    snap, f, t = snapshot_tr(spark, data_dir, None, None, tz)
+    # Snapshot rows per day come from the validity intervals without exploding
+    # them; the market rows need the exploded days.
+    mv = mart_versions(spark, data_dir, tz)
+    intervals = SN.version_intervals(mv, f, t).filter(F.lit(f is not None and t is not None and f <= t))
+    stg = SN.daily_counts_from_intervals(intervals).select("dt", F.col("rows").alias("stg_rows"))
     mart = M.market_daily_kpis(snap, tz).groupBy("dt").agg(F.count(F.lit(1)).alias("mart_rows"))
     days = _calendar(raw.select("dt").unionByName(stg.select("dt")).unionByName(mart.select("dt")))
     out = days.join(raw, "dt", "left").join(stg, "dt", "left").join(mart, "dt", "left")

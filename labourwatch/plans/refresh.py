@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.timecols import BUSINESS_TZ, local_date, local_midnight_utc
 from ..operators import marts as M
 from ..operators import versions as V
+from ..operators.dims import broadcast_if_bounded
 from ..operators.snapshot import daily_snapshot_with_transitions
 from ..session import fresh_folder
 from ..sinks.lake import Lake
@@ -167,7 +168,7 @@ def one_day_counts(mv: DataFrame, days: DataFrame, tz: str = BUSINESS_TZ) -> Dat
     if bounds["lo"] is None:
         return days.select("dt").withColumn("snapshot_rows", F.lit(0))
     snap = daily_snapshot_with_transitions(mv, bounds["lo"], bounds["hi"])
-    wanted = F.broadcast(days.select("dt").distinct())
+    wanted = broadcast_if_bounded(days.select("dt").distinct())
     snap = snap.join(wanted, "dt", "left_semi")
     market = M.market_daily_kpis(snap, tz)
     s = snap.groupBy("dt").agg(F.count(F.lit(1)).alias("snapshot_rows"))
