@@ -120,3 +120,9 @@ SELECT source_system, entity_name, region_code, watermark_value, false AS is_new
 UNION ALL
 SELECT w.source_system, w.entity_name, w.region_code, TIMESTAMPTZ '2025-01-01 00:00:00+00', true
 FROM w ANTI JOIN cur USING (source_system, entity_name, region_code)"""
+
+NEXT_WINDOW_SQL = "WITH i AS (" + WATERMARK_INIT_SQL + """)
+SELECT source_system, entity_name, region_code, watermark_value AS window_from,
+  greatest(watermark_value, TIMESTAMPTZ '2026-02-23 12:55:00+00') AS window_to,
+  'scheduled__2026-02-23T13:00:00+00:00__region_' || region_code AS child_run_id
+FROM i"""

@@ -409,3 +409,27 @@ SELECT run_id, requests_total, requests_success, http_429_count, http_5xx_count,
        WHEN last_status < 400 AND last_items = 0 THEN 'empty_page'
        WHEN last_status < 400 AND last_items BETWEEN 1 AND 99 THEN 'short_page' END AS stop_reason
 FROM g"""
+
+# A sent time as an instant: exact layout, then offset or 'Z'.
+_SQL_SOURCE_TIME = ("CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
+                    "(Z|[+-][0-9]{{2}}:?[0-9]{{2}})') THEN try_strptime(replace({t}, 'Z', '+00:00'), "
+                    "'%Y-%m-%dT%H:%M:%S%z') END")
+
+PARSE_SOURCE_TIME_SQL = "WITH " + _SQL_ITEMS + """
+SELECT page_uid, item_pos, date_modify, """ + _SQL_SOURCE_TIME.format(t="date_modify") + """ AS source_modified_at
+FROM u WHERE date_modify IS NOT NULL"""
+
+RAW_ENVELOPE_SQL = "WITH " + _SQL_ITEMS + """
+SELECT m.page_uid, m.item_pos, pg.run_id, pg.fetched_at AS ingested_at, pg.source_system,
+  '/api/v1/vacancies/region/' || pg.region_code AS endpoint, pg.http_status, m.vacancy_id,
+  m.date_modify AS source_modified_at_raw, """ + _SQL_SOURCE_TIME.format(t="m.date_modify") + """ AS source_modified_at,
+  m.region_code AS region_code_raw, pg.request_url
+FROM m JOIN api_pages pg USING (page_uid) WHERE NOT (m_id OR m_dm OR m_rc)"""
+
+QUARANTINE_APPEND_SQL = "WITH " + _SQL_ITEMS + """
+SELECT m.page_uid, m.item_pos, pg.run_id, pg.source_system, pg.fetched_at AS ingested_at,
+  'MISSING_REQUIRED_FIELD' AS error_type,
+  'missing required fields: ' || concat_ws(', ', CASE WHEN m_id THEN 'id' END, CASE WHEN m_dm THEN 'date_modify' END,
+                                           CASE WHEN m_rc THEN 'region.region_code' END) AS error_reason,
+  CASE WHEN NOT m_id THEN m.vacancy_id END AS vacancy_id_raw
+FROM m JOIN api_pages pg USING (page_uid) WHERE m_id OR m_dm OR m_rc"""

@@ -109,3 +109,17 @@ def time_to_close(spark: SparkSession, data_dir: str, tz: str = BUSINESS_TZ) ->
         return spark.createDataFrame([], "region_norm string, profession_norm string, vacancies_closed bigint, "
                                          "median_days_to_close double, p90_days_to_close double")
     return M.time_to_close(M.first_closures(SN.version_intervals(mv, f, t)))
+
+
+def _time_to_close_sql() -> str:
+    from .business import _full_span_snapshot_sql
+    return _full_span_snapshot_sql() + """,
+fc AS (SELECT vacancy_id, dt, region_norm, profession_norm, first_seen_dt,
+         row_number() OVER (PARTITION BY vacancy_id ORDER BY dt) AS rn FROM snap WHERE is_closed),
+d AS (SELECT region_norm, profession_norm, datediff('day', first_seen_dt, dt) AS days FROM fc WHERE rn = 1)
+SELECT region_norm, profession_norm, count(*) AS vacancies_closed, quantile_cont(days, 0.5) AS median_days_to_close,
+  quantile_cont(days, 0.9) AS p90_days_to_close
+FROM d GROUP BY region_norm, profession_norm"""
+
+
+TIME_TO_CLOSE_SQL = _time_to_close_sql()
