@@ -384,7 +384,7 @@ WHERE rn = 1 AND NOT EXISTS (
   SELECT 1 FROM vacancy_versions x WHERE x.source_system = f.source_system AND x.vacancy_id = f.vacancy_id
     AND x.source_modified_at_raw = f.source_modified_at_raw)"""
 
-FETCH_DIAGNOSTICS_SQL = """WITH a AS (
+_SQL_FETCH = """att AS (
   SELECT *, max(attempt_no) OVER (PARTITION BY run_id, page_no) AS last_no,
     row_number() OVER (PARTITION BY run_id ORDER BY page_no DESC, attempt_no DESC) AS rk
   FROM http_attempts),
@@ -401,14 +401,21 @@ g AS (SELECT run_id, count(*) AS requests_total,
   count(*) FILTER (WHERE http_status < 400 AND error_kind IS NULL) AS pages_fetched,
   CAST(coalesce(sum(items_returned) FILTER (WHERE http_status < 400 AND error_kind IS NULL), 0) AS BIGINT)
     AS items_extracted,
-  max(http_status) FILTER (WHERE rk = 1) AS last_status, max(items_returned) FILTER (WHERE rk = 1) AS last_items
-  FROM a GROUP BY run_id)
-SELECT run_id, requests_total, requests_success, http_429_count, http_5xx_count, timeout_count,
-  connection_error_count, parse_error_count, terminal_error_count, retry_count, pages_fetched, items_extracted,
+  max(http_status) FILTER (WHERE rk = 1) AS last_status, max(items_returned) FILTER (WHERE rk = 1) AS last_items,
+  bool_or(rk = 1 AND (http_status IS NULL OR http_status >= 400)) AS last_failed,
+  min(started_at) AS started, max(started_at + to_milliseconds(coalesce(elapsed_ms, 0))) AS finished
+  FROM att GROUP BY run_id),
+fd AS (SELECT g.*,
   CASE WHEN last_status = 500 AND items_extracted > 0 THEN 'http_500_boundary_after_data'
        WHEN last_status < 400 AND last_items = 0 THEN 'empty_page'
        WHEN last_status < 400 AND last_items BETWEEN 1 AND 99 THEN 'short_page' END AS stop_reason
-FROM g"""
+  FROM g)"""
+
+FETCH_DIAGNOSTICS_SQL = "WITH " + _SQL_FETCH + """
+SELECT run_id, requests_total, requests_success, http_429_count, http_5xx_count, timeout_count,
+  connection_error_count, parse_error_count, terminal_error_count, retry_count, pages_fetched, items_extracted,
+  stop_reason
+FROM fd"""
 
 # A sent time as an instant: exact layout, then offset or 'Z'.
 _SQL_SOURCE_TIME = ("CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
@@ -433,3 +440,65 @@ SELECT m.page_uid, m.item_pos, pg.run_id, pg.source_system, pg.fetched_at AS ing
                                            CASE WHEN m_rc THEN 'region.region_code' END) AS error_reason,
   CASE WHEN NOT m_id THEN m.vacancy_id END AS vacancy_id_raw
 FROM m JOIN api_pages pg USING (page_uid) WHERE m_id OR m_dm OR m_rc"""
+
+_SQL_BATCH = _SQL_ITEMS + """,
+c AS (SELECT pg.run_id, pg.source_system, m.vacancy_id, m.date_modify AS smr, m.page_uid, m.item_pos, pg.fetched_at,
+        (m_id OR m_dm OR m_rc) AS bad, """ + _SQL_SOURCE_TIME.format(t="m.date_modify") + """ AS smt
+      FROM m JOIN api_pages pg USING (page_uid)),
+f AS (SELECT *, row_number() OVER (PARTITION BY source_system, vacancy_id, smr
+                                   ORDER BY fetched_at, page_uid, item_pos) AS rn FROM c WHERE NOT bad),
+ins AS (SELECT * FROM f WHERE rn = 1 AND NOT EXISTS (
+  SELECT 1 FROM vacancy_versions x WHERE x.source_system = f.source_system AND x.vacancy_id = f.vacancy_id
+    AND x.source_modified_at_raw = f.smr)),
+bw AS (SELECT run_id, count(*) AS items, count(*) FILTER (WHERE NOT bad) AS candidates,
+         count(*) FILTER (WHERE bad) AS quarantined, max(smt) FILTER (WHERE NOT bad) AS max_source_modified_at
+       FROM c GROUP BY run_id),
+bi AS (SELECT run_id, count(*) AS inserted, max(fetched_at) AS max_ingested_at FROM ins GROUP BY run_id),
+bm AS (SELECT bw.run_id, items, candidates, coalesce(inserted, 0) AS inserted,
+         candidates - coalesce(inserted, 0) AS skipped, quarantined, max_source_modified_at, max_ingested_at
+       FROM bw LEFT JOIN bi USING (run_id))"""
+
+BATCH_WRITE_METRICS_SQL = "WITH " + _SQL_BATCH + """
+SELECT run_id, items, candidates, inserted, skipped, quarantined, max_source_modified_at, max_ingested_at FROM bm"""
+
+_SQL_RUN_FACTS = "WITH " + _SQL_BATCH + ", " + _SQL_FETCH + """,
+runs AS (SELECT run_id FROM http_attempts UNION SELECT run_id FROM api_pages),
+rf0 AS (SELECT runs.run_id,
+    coalesce(requests_total, 0) AS requests_total, coalesce(http_429_count, 0) AS http_429_count,
+    coalesce(http_5xx_count, 0) AS http_5xx_count, coalesce(timeout_count, 0) AS timeout_count,
+    coalesce(connection_error_count, 0) AS connection_error_count, coalesce(parse_error_count, 0) AS parse_error_count,
+    coalesce(terminal_error_count, 0) AS terminal_error_count, coalesce(items_extracted, 0) AS items_extracted,
+    coalesce(inserted, 0) AS inserted, coalesce(skipped, 0) AS skipped, coalesce(quarantined, 0) AS quarantined,
+    coalesce(stop_reason = 'http_500_boundary_after_data', false) AS boundary, coalesce(last_failed, false) AS last_failed,
+    greatest(CAST(floor(epoch_us(finished - started) / 1000000) AS INTEGER), 0) AS duration_sec,
+    max_source_modified_at, max_ingested_at
+  FROM runs LEFT JOIN fd USING (run_id) LEFT JOIN bm USING (run_id)),
+rf1 AS (SELECT *,
+    terminal_error_count > 0 OR parse_error_count > 0 OR (last_failed AND NOT boundary) AS critical,
+    http_429_count > 0 OR (CASE WHEN boundary THEN 0 ELSE http_5xx_count END) > 0 OR timeout_count > 0
+      OR connection_error_count > 0 OR terminal_error_count > 0 OR parse_error_count > 0 AS errors,
+    items_extracted > 0 OR inserted > 0 AS progress
+  FROM rf0)"""
+
+RUN_METRICS_SQL = _SQL_RUN_FACTS + """
+SELECT run_id, requests_total, http_429_count, http_5xx_count, timeout_count, parse_error_count, items_extracted,
+  inserted AS raw_rows_inserted, skipped AS raw_rows_skipped_conflict, quarantined AS quarantine_rows,
+  boundary AS ended_by_boundary, duration_sec, max_source_modified_at, max_ingested_at
+FROM rf1"""
+
+INGEST_RUN_STATUS_SQL = _SQL_RUN_FACTS + """
+SELECT run_id, CASE WHEN critical OR (errors AND NOT progress) THEN 'failed'
+                    WHEN quarantined > 0 OR errors THEN 'partial' ELSE 'success' END AS status
+FROM rf1"""
+
+INGEST_ERROR_SUMMARY_SQL = _SQL_RUN_FACTS + """
+SELECT run_id, NULLIF(left(concat_ws('; ',
+    CASE WHEN critical THEN 'critical_error' END,
+    CASE WHEN http_429_count > 0 THEN 'http_429=' || http_429_count END,
+    CASE WHEN http_5xx_count > 0 THEN 'http_5xx=' || http_5xx_count END,
+    CASE WHEN boundary THEN 'stop_reason=http_500_boundary_after_data' END,
+    CASE WHEN timeout_count > 0 THEN 'timeouts=' || timeout_count END,
+    CASE WHEN connection_error_count > 0 THEN 'connection_errors=' || connection_error_count END,
+    CASE WHEN parse_error_count > 0 THEN 'parse_errors=' || parse_error_count END,
+    CASE WHEN quarantined > 0 THEN 'quarantine_rows=' || quarantined END), 1000), '') AS error_summary
+FROM rf1"""
