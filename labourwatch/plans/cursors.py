@@ -126,3 +126,42 @@ SELECT source_system, entity_name, region_code, watermark_value AS window_from,
   greatest(watermark_value, TIMESTAMPTZ '2026-02-23 12:55:00+00') AS window_to,
   'scheduled__2026-02-23T13:00:00+00:00__region_' || region_code AS child_run_id
 FROM i"""
+
+
+def _advance_sql(complete_only: bool) -> str:
+    extra = " AND stop_reason IN ('empty_page', 'short_page')" if complete_only else ""
+    return J._SQL_RUN_FACTS + """,
+pw AS (SELECT run_id, source_system, region_code,
+         max(try_strptime(replace(request_params['modifiedTo'], 'Z', '+00:00'), '%Y-%m-%dT%H:%M:%S%z')) AS window_to
+       FROM api_pages GROUP BY run_id, source_system, region_code),
+fin AS (SELECT pw.* FROM pw JOIN rf1 USING (run_id) LEFT JOIN fd USING (run_id)
+        WHERE NOT rf1.critical AND pw.window_to IS NOT NULL""" + extra + """),
+tr AS (SELECT *, row_number() OVER (PARTITION BY source_system, region_code ORDER BY window_to DESC, run_id DESC) AS rn
+       FROM fin),
+tgt AS (SELECT source_system, 'vacancies' AS entity_name, region_code, window_to AS t, run_id AS by_run
+        FROM tr WHERE rn = 1),
+cur AS (SELECT DISTINCT source_system, entity_name, region_code, watermark_value, updated_by_run_id FROM cursor_state),
+adv AS (SELECT coalesce(cur.source_system, tgt.source_system) AS source_system,
+    coalesce(cur.entity_name, tgt.entity_name) AS entity_name, coalesce(cur.region_code, tgt.region_code) AS region_code,
+    cur.watermark_value AS old_value, cur.source_system IS NULL AS is_new,
+    CASE WHEN t IS NULL THEN cur.watermark_value WHEN cur.watermark_value IS NULL THEN t
+         ELSE greatest(cur.watermark_value, t) END AS watermark_value,
+    CASE WHEN t IS NULL THEN cur.updated_by_run_id ELSE by_run END AS updated_by_run_id, t IS NOT NULL AS has_run
+  FROM cur FULL OUTER JOIN tgt USING (source_system, entity_name, region_code))"""
+
+
+WATERMARK_ADVANCE_SQL = _advance_sql(False) + """
+SELECT source_system, entity_name, region_code, watermark_value, updated_by_run_id,
+  has_run AND (is_new OR watermark_value IS DISTINCT FROM old_value) AS moved
+FROM adv"""
+
+WATERMARK_ADVANCE_COMPLETE_SQL = _advance_sql(True) + """
+SELECT source_system, entity_name, region_code, watermark_value, updated_by_run_id,
+  has_run AND (is_new OR watermark_value IS DISTINCT FROM old_value) AS moved
+FROM adv"""
+
+WATERMARK_HISTORY_SQL = _advance_sql(False) + """
+SELECT source_system, entity_name, region_code, CASE WHEN is_new THEN NULL ELSE old_value END AS old_watermark_value,
+  watermark_value AS new_watermark_value, updated_by_run_id AS changed_by_run_id,
+  CASE WHEN is_new THEN 'insert' ELSE 'update' END AS change_source
+FROM adv WHERE is_new OR watermark_value IS DISTINCT FROM old_value"""
