@@ -26,7 +26,7 @@ from ..sinks.marts import EMPLOYER, MARKET, SNAPSHOT, MartStore
 from ..sources.tables import read_table
 from . import business as BZ
 from . import ingest as J
-from .common import DEFAULT_AS_OF, DEFAULT_DATE_FROM, DEFAULT_DATE_TO, mart_versions
+from .common import DEFAULT_AS_OF, DEFAULT_DATE_FROM, DEFAULT_DATE_TO, mart_versions, sql_market, sql_snapshot
 
 COUNTS_SCHEMA = "from_dt date, to_dt date, snapshot_rows bigint, market_rows bigint, employer_rows bigint"
 UNKNOWN_ROWS_THRESHOLD = 1
@@ -371,3 +371,21 @@ def stg_marts_run(spark: SparkSession, data_dir: str, date_from="2026-02-22", da
     return (record.join(spark.read.parquet(root + "/pipeline_runs").select("run_id"), "run_id", "left_semi")
             .select("run_id", "status", "quality_label", "items_extracted", "raw_rows_inserted", "quarantine_rows",
                     "error_summary"))
+
+
+# Reference SQL (DuckDB) of the row counts the refresh jobs write.
+def _refresh_counts_sql(snapshot_cte: str, from_sql: str, to_sql: str) -> str:
+    return sql_market(snapshot_cte) + f""",
+emp AS (SELECT DISTINCT dt, employer_key, region_norm FROM snap)
+SELECT {from_sql} AS from_dt, {to_sql} AS to_dt, (SELECT count(*) FROM snap) AS snapshot_rows,
+  (SELECT count(*) FROM market) AS market_rows, (SELECT count(*) FROM emp) AS employer_rows"""
+
+
+REFRESH_MARTS_SQL = _refresh_counts_sql(sql_snapshot(DEFAULT_DATE_FROM, DEFAULT_DATE_TO),
+                                        f"DATE '{DEFAULT_DATE_FROM}'", f"DATE '{DEFAULT_DATE_TO}'")
+
+FULL_MART_REBUILD_SQL = _refresh_counts_sql(BZ._full_span_snapshot_sql(), "(SELECT min(event_dt) FROM mv)",
+                                            "(SELECT max(event_dt) FROM mv)")
+
+RANGE_OVERWRITE_SQL = sql_market(sql_snapshot("2026-02-15", DEFAULT_DATE_TO)) + f"""
+SELECT DATE '2026-02-15' AS from_dt, DATE '{DEFAULT_DATE_TO}' AS to_dt, count(*) AS rows_written FROM market"""

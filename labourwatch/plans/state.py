@@ -215,3 +215,32 @@ UPSERT_COUNTS_SQL = _STG_MERGE_CTE + """
 SELECT count(c_id) AS processed, count(*) FILTER (WHERE c_id IS NOT NULL AND ins) AS inserted,
   count(*) FILTER (WHERE c_id IS NOT NULL AND take AND NOT ins) AS updated
 FROM j"""
+
+STG_RENORMALIZE_SQL = """WITH s AS (
+  SELECT v.*,
+    CASE WHEN json_valid(salary_raw) THEN json_extract_string(salary_raw, '$.salary_min') END AS smin,
+    CASE WHEN json_valid(salary_raw) THEN json_extract_string(salary_raw, '$.salary_max') END AS smax,
+    CASE WHEN json_valid(salary_raw) THEN json_extract_string(salary_raw, '$.currency') END AS cur
+  FROM vacancy_state v),
+b AS (SELECT s.*, """ + SQL_PARSE_SALARY.format(x="smin") + """ AS lo, """ + SQL_PARSE_SALARY.format(x="smax") + """ AS hi,
+    upper(regexp_replace(coalesce(cur, ''), '[^\\p{L}\\p{Nd}]', '', 'g')) AS cur_s,
+    trim(coalesce(region_raw, ''), ' ') AS region_s, trim(coalesce(profession_raw, ''), ' ') AS prof_s
+  FROM s),
+n AS (SELECT b.vacancy_id, coalesce(sm.status_norm, 'UNKNOWN') AS n_status, sm.is_active AS n_active,
+    CASE WHEN lo IS NOT NULL AND hi IS NOT NULL THEN least(lo, hi) ELSE lo END AS n_from,
+    CASE WHEN lo IS NOT NULL AND hi IS NOT NULL THEN greatest(lo, hi) ELSE hi END AS n_to,
+    CASE WHEN lo IS NOT NULL AND hi IS NOT NULL THEN CAST(round((lo + hi) * 0.5, 2) AS DECIMAL(14,2))
+         ELSE coalesce(lo, hi) END AS n_mid,
+    """ + SQL_CURRENCY.format(c="cur_s") + """ AS n_cur,
+    CASE WHEN b.region_norm <> '' THEN b.region_norm ELSE """ + SQL_REGION.format(s="region_s") + """ END AS n_region,
+    CASE WHEN b.profession_norm <> '' THEN b.profession_norm WHEN prof_s = '' THEN 'UNKNOWN' ELSE prof_s END AS n_prof,
+    b.status_norm, b.is_active, b.salary_from, b.salary_to, b.salary_mid, b.currency, b.region_norm, b.profession_norm
+  FROM b LEFT JOIN status_map sm
+    ON sm.status_raw_norm = lower(trim(coalesce(NULLIF(b.status_raw, ''), 'unknown'), ' ')))
+SELECT vacancy_id, n_status AS status_norm, n_active AS is_active, n_from AS salary_from, n_to AS salary_to,
+  n_mid AS salary_mid, n_cur AS currency, n_region AS region_norm, n_prof AS profession_norm,
+  n_status IS DISTINCT FROM status_norm OR n_active IS DISTINCT FROM is_active
+    OR n_from IS DISTINCT FROM salary_from OR n_to IS DISTINCT FROM salary_to OR n_mid IS DISTINCT FROM salary_mid
+    OR n_cur IS DISTINCT FROM currency OR n_region IS DISTINCT FROM region_norm
+    OR n_prof IS DISTINCT FROM profession_norm AS changed
+FROM n"""
