@@ -55,10 +55,19 @@ def existing_keys(log: DataFrame, candidates: DataFrame, max_broadcast_keys: int
 
     When the candidate key set is proven small it is broadcast and the log is
     filtered map-side (a broadcast semi-join: the log is scanned once and never
-    shuffled). Otherwise the plain shuffle join is left to the planner."""
+    shuffled). Otherwise the plain shuffle join is left to the planner. Only the
+    key columns of the log are read, and only within the candidates' range of
+    modification texts."""
     keys = candidates.select(*VERSION_KEY).distinct()
+    # Equal texts lie inside the candidates' text range: this range filter
+    # reaches the Parquet scan, so row groups of an append-only log whose
+    # modification texts lie outside the batch's range are skipped.
+    span = keys.agg(F.min("source_modified_at_raw").alias("lo"), F.max("source_modified_at_raw").alias("hi")).first()
+    if span["lo"] is None:
+        return log.select(*VERSION_KEY).limit(0)
+    scoped = log.filter(F.col("source_modified_at_raw").between(F.lit(span["lo"]), F.lit(span["hi"])))
     small = broadcast_if_bounded(keys, max_broadcast_keys)
-    return log.select(*VERSION_KEY).join(small, VERSION_KEY, "left_semi").distinct()
+    return scoped.select(*VERSION_KEY).join(small, VERSION_KEY, "left_semi").distinct()
 
 
 def first_arrivals(envelope: DataFrame) -> DataFrame:
