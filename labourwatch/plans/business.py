@@ -282,3 +282,40 @@ FROM g, tot ORDER BY a DESC, employer_key COLLATE "C", region_norm COLLATE "C" L
 DASHBOARD_SLICE_SQL = _DYN_SQL + """
 SELECT dt, active_cnt, active_drop_severity FROM dyn
 WHERE dt >= DATE '2026-02-23' - INTERVAL 30 DAY AND dt < DATE '2026-02-23' ORDER BY dt DESC LIMIT 100"""
+
+
+def _money_sql(q: str) -> str:
+    return f"CAST(CAST(round(CAST(round({q}, 4) AS DECIMAL(30,4)), 0) AS DECIMAL(30,0)) * 0.01 AS DECIMAL(14,2))"
+
+
+KPI_CARDS_SQL = _DYN_SQL + """,
+s AS (SELECT dt, count(*) AS a, count(salary_mid) AS w,
+        quantile_cont(CAST(salary_mid * 100 AS BIGINT), 0.25) AS q25,
+        quantile_cont(CAST(salary_mid * 100 AS BIGINT), 0.5) AS q50,
+        quantile_cont(CAST(salary_mid * 100 AS BIGINT), 0.75) AS q75
+      FROM snap WHERE is_active GROUP BY dt),
+d AS (SELECT coalesce((SELECT max(dt) FROM dyn), DATE '2026-02-23') AS dt)
+SELECT d.dt, coalesce(dyn.active_cnt, 0) AS active_vacancies_today, coalesce(dyn.new_cnt, 0) AS new_vacancies_today,
+  coalesce(dyn.closed_cnt, 0) AS closed_vacancies_today, coalesce(dyn.net_change, 0) AS net_change_today,
+  coalesce(""" + _pct_sql("s.w", "s.a") + """, CAST(0 AS DECIMAL(8,2))) AS salary_coverage_pct_today,
+  """ + _money_sql("s.q50") + """ AS median_salary_mid_today, """ + _money_sql("s.q25") + """ AS p25_salary_mid_today,
+  """ + _money_sql("s.q75") + """ AS p75_salary_mid_today, dyn.active_change_pct AS active_change_pct_dod,
+  coalesce(dyn.active_drop_severity, 'n/a') AS active_drop_severity, TIMESTAMPTZ '2026-02-23 06:00:00+00' AS checked_at
+FROM d LEFT JOIN dyn USING (dt) LEFT JOIN s USING (dt)"""
+
+RECENT_EXCEPTIONS_SQL = _DYN_SQL + """,
+lastd AS (SELECT * FROM dyn ORDER BY dt DESC LIMIT 7),
+r AS (
+  SELECT 0 AS o, CAST(NULL AS DATE) AS dt, CAST(NULL AS INTEGER) AS active_cnt, CAST(NULL AS INTEGER) AS active_cnt_prev,
+    CAST(NULL AS DECIMAL(8,2)) AS active_change_pct,
+    CASE WHEN (SELECT count(*) FROM dyn) > 0 THEN 'ok' ELSE 'no_data' END AS severity,
+    CASE WHEN (SELECT count(*) FROM dyn) > 0 THEN 'Marts hold data for the report'
+         ELSE 'Marts are empty: no data for the report' END AS comment
+  UNION ALL
+  SELECT 1, dt, active_cnt, active_cnt_prev, active_change_pct, active_drop_severity,
+    CASE active_drop_severity WHEN 'error' THEN 'Active vacancies dropped by 40% or more'
+         WHEN 'warning' THEN 'Active vacancies dropped by 25% or more' ELSE 'OK' END
+  FROM lastd)
+SELECT CAST(row_number() OVER (ORDER BY o, dt DESC) AS INTEGER) AS row_no, dt, active_cnt, active_cnt_prev,
+  active_change_pct, severity, comment
+FROM r"""

@@ -17,7 +17,7 @@ from ..operators import marts as M
 from ..operators import snapshot as SN
 from ..operators import state as S
 from ..sources.tables import read_table
-from .business import _full_span_snapshot_sql, snapshot_days
+from .business import _full_span_snapshot_sql, _pct_sql, snapshot_days
 from .common import DEFAULT_AS_OF, mart_versions, snapshot_tr, sql_market
 from .refresh import run_day
 
@@ -245,3 +245,20 @@ SELECT dt, raw_rows, stg_rows, mart_rows, raw_rows_prev, stg_rows_prev, mart_row
   """ + _sql_change("stg_rows", "stg_rows_prev") + """ AS stg_rows_diff_pct,
   """ + _sql_change("mart_rows", "mart_rows_prev") + """ AS mart_rows_diff_pct
 FROM lp"""
+
+DQ_CURRENT_SQL = _full_span_snapshot_sql() + """,
+q AS (SELECT dt, count(*) AS t, count(*) FILTER (WHERE region_norm = 'UNKNOWN') AS ur,
+        count(*) FILTER (WHERE profession_norm = 'UNKNOWN') AS up, count(*) FILTER (WHERE is_active) AS a,
+        count(*) FILTER (WHERE is_active AND salary_mid IS NULL) AS aw
+      FROM snap GROUP BY dt),
+s AS (SELECT count(*) FILTER (WHERE source_modified_at > TIMESTAMPTZ '2026-02-24 06:00:00+00') AS fut,
+        count(*) FILTER (WHERE source_modified_at IS NULL) AS nul,
+        count(*) FILTER (WHERE salary_from > salary_to) AS rng FROM vacancy_state),
+d AS (SELECT DATE '2026-02-23' AS dt)
+SELECT d.dt, CAST(coalesce(q.t, 0) AS INTEGER) AS total_rows,
+  coalesce(""" + _pct_sql("q.ur", "q.t") + """, CAST(0 AS DECIMAL(8,2))) AS unknown_region_pct,
+  coalesce(""" + _pct_sql("q.up", "q.t") + """, CAST(0 AS DECIMAL(8,2))) AS unknown_profession_pct,
+  coalesce(""" + _pct_sql("q.aw", "q.a") + """, CAST(0 AS DECIMAL(8,2))) AS active_without_salary_pct,
+  coalesce(q.t = 0, true) AS critical_emptiness, s.fut AS source_modified_at_future_rows,
+  s.nul AS source_modified_at_null_rows, s.rng AS salary_range_invalid_rows
+FROM d LEFT JOIN q USING (dt), s"""
