@@ -262,3 +262,24 @@ SELECT d.dt, CAST(coalesce(q.t, 0) AS INTEGER) AS total_rows,
   coalesce(q.t = 0, true) AS critical_emptiness, s.fut AS source_modified_at_future_rows,
   s.nul AS source_modified_at_null_rows, s.rng AS salary_range_invalid_rows
 FROM d LEFT JOIN q USING (dt), s"""
+
+STATUS_CARDS_SQL = "WITH fr AS (" + FRESHNESS_SQL + "), vol AS (" + VOLUMES_DAILY_SQL + "), dq AS (" + DQ_CURRENT_SQL + """),
+c AS (SELECT dq.dt, fr.*, dq.*, vol.raw_rows, vol.stg_rows, vol.mart_rows,
+        coalesce(vol.raw_rows_diff_pct, 0) AS rd, coalesce(vol.stg_rows_diff_pct, 0) AS sd,
+        coalesce(vol.mart_rows_diff_pct, 0) AS md,
+        greatest(coalesce(dq.unknown_region_pct, 0), coalesce(dq.unknown_profession_pct, 0)) AS u
+      FROM fr, dq LEFT JOIN vol ON vol.dt = dq.dt)
+SELECT dt, latest_run_id, latest_run_status, quality_label, freshness_delay_min,
+  CAST(coalesce(raw_rows, 0) AS INTEGER) AS raw_rows_today, CAST(coalesce(stg_rows, 0) AS INTEGER) AS stg_rows_today,
+  CAST(coalesce(mart_rows, 0) AS INTEGER) AS mart_rows_today,
+  CAST((freshness_severity = 'error')::INTEGER
+       + (rd <= -70 OR sd <= -70 OR md <= -70 OR u > 40 OR critical_emptiness
+          OR source_modified_at_future_rows > 0)::INTEGER AS INTEGER) AS dq_error_count,
+  CAST((freshness_severity = 'warning')::INTEGER
+       + (((rd <= -40 OR sd <= -40 OR md <= -40) AND NOT (rd <= -70 OR sd <= -70 OR md <= -70))
+          OR (u > 20 AND u <= 40))::INTEGER AS INTEGER) AS dq_warning_count,
+  freshness_severity, CAST(rd AS DECIMAL(8,2)) AS raw_rows_diff_pct, CAST(sd AS DECIMAL(8,2)) AS stg_rows_diff_pct,
+  CAST(md AS DECIMAL(8,2)) AS mart_rows_diff_pct, CAST(u AS DECIMAL(8,2)) AS dq_unknown_pct,
+  active_without_salary_pct AS dq_without_salary_pct, source_modified_at_future_rows,
+  TIMESTAMPTZ '2026-02-23 06:00:00+00' AS checked_at
+FROM c"""
