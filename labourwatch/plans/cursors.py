@@ -165,3 +165,17 @@ SELECT source_system, entity_name, region_code, CASE WHEN is_new THEN NULL ELSE
   watermark_value AS new_watermark_value, updated_by_run_id AS changed_by_run_id,
   CASE WHEN is_new THEN 'insert' ELSE 'update' END AS change_source
 FROM adv WHERE is_new OR watermark_value IS DISTINCT FROM old_value"""
+
+CURSOR_REPLAY_SQL = """WITH r AS (
+  SELECT source_system, NULLIF(regexp_extract(run_id, '__region_(.*?)(__|$)', 1), '') AS region_code, run_id,
+    started_at, window_to
+  FROM pipeline_runs WHERE dag_id IN ('ingest_region', 'ingest_backfill') AND status IN ('success', 'partial')
+    AND window_to IS NOT NULL),
+s AS (SELECT *, coalesce(max(window_to) OVER (PARTITION BY source_system, region_code ORDER BY started_at, run_id
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), TIMESTAMPTZ '2025-01-01 00:00:00+00') AS before
+      FROM r)
+SELECT source_system, region_code,
+  CASE WHEN max(window_to) > TIMESTAMPTZ '2025-01-01 00:00:00+00' THEN max(window_to)
+       ELSE TIMESTAMPTZ '2025-01-01 00:00:00+00' END AS watermark_value,
+  count(*) FILTER (WHERE window_to > greatest(before, TIMESTAMPTZ '2025-01-01 00:00:00+00')) AS changes
+FROM s GROUP BY source_system, region_code"""

@@ -502,3 +502,38 @@ SELECT run_id, NULLIF(left(concat_ws('; ',
     CASE WHEN parse_error_count > 0 THEN 'parse_errors=' || parse_error_count END,
     CASE WHEN quarantined > 0 THEN 'quarantine_rows=' || quarantined END), 1000), '') AS error_summary
 FROM rf1"""
+
+_SQL_PARAM_TIME = "try_strptime(replace(request_params['{k}'], 'Z', '+00:00'), '%Y-%m-%dT%H:%M:%S%z')"
+
+BACKFILL_DRY_RUN_SQL = "WITH " + _SQL_ITEMS + """,
+sel AS (SELECT page_uid, region_code FROM api_pages
+        WHERE """ + _SQL_PARAM_TIME.format(k="modifiedFrom") + """
+                BETWEEN TIMESTAMPTZ '2026-02-19 00:00:00+00' AND TIMESTAMPTZ '2026-02-24 00:00:00+00'
+          AND """ + _SQL_PARAM_TIME.format(k="modifiedTo") + """
+                BETWEEN TIMESTAMPTZ '2026-02-19 00:00:00+00' AND TIMESTAMPTZ '2026-02-24 00:00:00+00'),
+it AS (SELECT page_uid, count(*) AS n FROM u GROUP BY page_uid)
+SELECT sel.region_code, count(*) AS pages, CAST(coalesce(sum(n), 0) AS BIGINT) AS items
+FROM sel LEFT JOIN it USING (page_uid) GROUP BY sel.region_code"""
+
+_SQL_NEW_RUNS = _SQL_RUN_FACTS + """,
+nr AS (SELECT rf1.run_id,
+    CASE WHEN rf1.critical OR (rf1.errors AND NOT rf1.progress) THEN 'failed'
+         WHEN rf1.quarantined > 0 OR rf1.errors THEN 'partial' ELSE 'success' END AS status,
+    CAST(coalesce(bm.items, 0) AS INTEGER) AS items_extracted, CAST(rf1.inserted AS INTEGER) AS raw_rows_inserted,
+    CAST(rf1.skipped AS INTEGER) AS raw_rows_skipped_conflict, CAST(rf1.quarantined AS INTEGER) AS quarantine_rows,
+    CAST(rf1.requests_total AS INTEGER) AS requests_total, CAST(rf1.http_429_count AS INTEGER) AS http_429_count,
+    CAST(rf1.http_5xx_count AS INTEGER) AS http_5xx_count, CAST(rf1.parse_error_count AS INTEGER) AS parse_error_count,
+    (SELECT min(fetched_at) FROM api_pages p WHERE p.run_id = rf1.run_id) AS created_at
+  FROM rf1 LEFT JOIN bm USING (run_id) WHERE rf1.run_id IN (SELECT run_id FROM api_pages))"""
+
+INCREMENTAL_INGEST_SQL = _SQL_NEW_RUNS + """
+SELECT run_id, status, items_extracted, raw_rows_inserted, raw_rows_skipped_conflict, quarantine_rows,
+  requests_total, http_429_count, http_5xx_count, parse_error_count FROM nr"""
+
+RUN_LOG_UPSERT_SQL = _SQL_NEW_RUNS + """
+SELECT run_id, dag_id, status, created_at, items_extracted, raw_rows_inserted, quarantine_rows FROM pipeline_runs
+WHERE run_id NOT IN (SELECT run_id FROM nr)
+UNION ALL
+SELECT nr.run_id, 'ingest_region', nr.status, coalesce(pr.created_at, nr.created_at), nr.items_extracted,
+  nr.raw_rows_inserted, nr.quarantine_rows
+FROM nr LEFT JOIN pipeline_runs pr USING (run_id)"""

@@ -123,3 +123,14 @@ FROM d GROUP BY region_norm, profession_norm"""
 
 
 TIME_TO_CLOSE_SQL = _time_to_close_sql()
+
+MART_DQ_INPUTS_SQL = sql_market(sql_snapshot(DEFAULT_DATE_FROM, DEFAULT_DATE_TO)) + """
+SELECT count(*) FILTER (WHERE region_norm = 'UNKNOWN' OR profession_norm = 'UNKNOWN') AS unknown_bucket_rows,
+  coalesce(avg(CAST(salary_coverage_pct AS DOUBLE)), 0) AS avg_salary_coverage_pct
+FROM market"""
+
+REFRESH_BOUNDS_SQL = "WITH " + SQL_MART_VERSIONS + """,
+b AS (SELECT min(event_dt) AS lo, max(event_dt) AS hi FROM mv)
+SELECT 1 AS case_no, lo AS from_dt, hi AS to_dt, coalesce(lo > hi, true) AS is_empty FROM b
+UNION ALL SELECT 2, DATE '2026-02-10', hi, coalesce(DATE '2026-02-10' > hi, true) FROM b
+UNION ALL SELECT 3, DATE '2026-02-20', DATE '2026-02-10', true FROM b"""

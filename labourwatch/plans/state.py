@@ -244,3 +244,5 @@ SELECT vacancy_id, n_status AS status_norm, n_active AS is_active, n_from AS sal
     OR n_cur IS DISTINCT FROM currency OR n_region IS DISTINCT FROM region_norm
     OR n_prof IS DISTINCT FROM profession_norm AS changed
 FROM n"""
+
+STG_DQ_GATE_SQL = "WITH x AS (" + CHECK_CONSTRAINTS_SQL + ")\nSELECT rule, violations FROM x WHERE violations > 0"
