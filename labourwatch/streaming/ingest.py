@@ -78,3 +78,8 @@ def streaming_ingest(spark: SparkSession, data_dir: str, lake_root: str | None =
     root = lake_root or fresh_folder(spark, "stream-ingest")
     run_stream_ingest(spark, data_dir, root, checkpoint or root + "/_checkpoint")
     return appended_versions(spark, root)
+
+
+# Reference SQL (DuckDB): the stream appends exactly what one batch append over
+# all landed pages would.
+STREAMING_INGEST_SQL = J.RAW_APPEND_SQL

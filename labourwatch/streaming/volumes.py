@@ -14,6 +14,7 @@ from ..functions.timecols import BUSINESS_TZ, local_date
 from ..operators import versions as V
 from ..session import fresh_folder
 from ..sources.tables import table_path
+from ..plans.common import SQL_PAYLOAD_FIELDS, SQL_REGION
 from .ingest import stream_source_path
 
 
@@ -52,3 +53,11 @@ def streaming_raw_volumes(spark: SparkSession, data_dir: str, out_root: str | No
     root = out_root or fresh_folder(spark, "stream-volumes")
     run_volume_stream(spark, data_dir, root + "/volumes", root + "/_checkpoint", tz=tz)
     return spark.read.parquet(root + "/volumes")
+
+
+# Reference SQL (DuckDB): the same counts as a batch query over the log.
+STREAMING_RAW_VOLUMES_SQL = "WITH " + SQL_PAYLOAD_FIELDS + """,
+r AS (SELECT CAST(timezone('Europe/Moscow', ingested_at) AS DATE) AS ingest_dt,
+        trim(coalesce(region_code_raw, j_rcode, j_rname, ''), ' ') AS s FROM pf)
+SELECT ingest_dt, """ + SQL_REGION.format(s="s") + """ AS region_norm, count(*) AS rows FROM r
+GROUP BY ingest_dt, region_norm"""
