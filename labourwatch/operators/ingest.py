@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timecols import parse_source_time
+from ..session import ensure_checkpoint_dir
 from ..sources.pages import ENDPOINT_PREFIX, payload_sha256
 from .dims import broadcast_if_bounded
 
@@ -58,7 +59,10 @@ def existing_keys(log: DataFrame, candidates: DataFrame, max_broadcast_keys: int
     shuffled). Otherwise the plain shuffle join is left to the planner. Only the
     key columns of the log are read, and only within the candidates' range of
     modification texts."""
-    keys = candidates.select(*VERSION_KEY).distinct()
+    # The candidate keys are read three times (range, size check, join):
+    # checkpoint them once so the landed pages are parsed only once.
+    ensure_checkpoint_dir(candidates.sparkSession)
+    keys = candidates.select(*VERSION_KEY).distinct().checkpoint()
     # Equal texts lie inside the candidates' text range: this range filter
     # reaches the Parquet scan, so row groups of an append-only log whose
     # modification texts lie outside the batch's range are skipped.
