@@ -537,3 +537,17 @@ UNION ALL
 SELECT nr.run_id, 'ingest_region', nr.status, coalesce(pr.created_at, nr.created_at), nr.items_extracted,
   nr.raw_rows_inserted, nr.quarantine_rows
 FROM nr LEFT JOIN pipeline_runs pr USING (run_id)"""
+
+_SQL_BACKFILL_PAGES = """sel_pages AS (SELECT * FROM api_pages
+  WHERE """ + _SQL_PARAM_TIME.format(k="modifiedFrom") + """
+          BETWEEN TIMESTAMPTZ '2026-02-19 00:00:00+00' AND TIMESTAMPTZ '2026-02-24 00:00:00+00'
+    AND """ + _SQL_PARAM_TIME.format(k="modifiedTo") + """
+          BETWEEN TIMESTAMPTZ '2026-02-19 00:00:00+00' AND TIMESTAMPTZ '2026-02-24 00:00:00+00')"""
+
+BACKFILL_INGEST_SQL = "WITH " + _SQL_BACKFILL_PAGES + ", " + (
+    _SQL_BATCH.replace("FROM api_pages", "FROM sel_pages").replace("JOIN api_pages pg", "JOIN sel_pages pg")) + """,
+rs AS (SELECT DISTINCT run_id FROM sel_pages)
+SELECT rs.run_id, 'backfill' AS run_type, CAST(coalesce(items, 0) AS INTEGER) AS items_extracted,
+  CAST(coalesce(inserted, 0) AS INTEGER) AS raw_rows_inserted, CAST(coalesce(skipped, 0) AS INTEGER) AS raw_rows_skipped_conflict,
+  CAST(coalesce(quarantined, 0) AS INTEGER) AS quarantine_rows
+FROM rs LEFT JOIN bm USING (run_id)"""
