@@ -389,3 +389,27 @@ FULL_MART_REBUILD_SQL = _refresh_counts_sql(BZ._full_span_snapshot_sql(), "(SELE
 
 RANGE_OVERWRITE_SQL = sql_market(sql_snapshot("2026-02-15", DEFAULT_DATE_TO)) + f"""
 SELECT DATE '2026-02-15' AS from_dt, DATE '{DEFAULT_DATE_TO}' AS to_dt, count(*) AS rows_written FROM market"""
+
+
+def _quality_marker_sql() -> str:
+    run_day_sql = ("CAST(timezone('Europe/Moscow', coalesce(window_to, started_at, "
+                   "TIMESTAMPTZ '2026-02-23 06:00:00+00')) AS DATE)")
+    base = sql_snapshot("1900-01-01", "1900-01-01").replace(
+        "days AS (SELECT CAST(d AS DATE) AS dt FROM generate_series(DATE '1900-01-01', DATE '1900-01-01', INTERVAL 1 DAY) t(d))",
+        f"days AS (SELECT DISTINCT {run_day_sql} AS dt FROM pipeline_runs WHERE dag_id = 'marts_refresh')")
+    return sql_market(base) + f""",
+sc AS (SELECT dt, count(*) AS s FROM snap GROUP BY dt),
+mc AS (SELECT dt, count(*) AS m, count(*) FILTER (WHERE region_norm = 'UNKNOWN' OR profession_norm = 'UNKNOWN') AS u,
+         avg(CAST(salary_coverage_pct AS DOUBLE)) AS cov FROM market GROUP BY dt),
+ec AS (SELECT dt, count(*) AS e FROM (SELECT DISTINCT dt, employer_key, region_norm FROM snap) x GROUP BY dt),
+rd AS (SELECT run_id, {run_day_sql} AS d FROM pipeline_runs WHERE dag_id = 'marts_refresh')
+SELECT run_id, d AS date_from, d AS date_to,
+  CASE WHEN coalesce(s, 0) <= 0 OR coalesce(m, 0) <= 0 OR coalesce(e, 0) <= 0 THEN 'failed'
+       WHEN coalesce(u, 0) >= 1 OR coalesce(cov, 0) < 20 THEN 'warning' ELSE 'ok' END AS quality_label,
+  coalesce(s, 0) AS snapshot_rows, coalesce(m, 0) AS market_rows, coalesce(e, 0) AS employer_rows,
+  CASE WHEN coalesce(m, 0) = 0 THEN 'no_data' ELSE 'ok' END AS report_status,
+  CASE WHEN coalesce(m, 0) = 0 THEN 'EXCEL_NO_DATA' END AS warning_code
+FROM rd LEFT JOIN sc ON sc.dt = rd.d LEFT JOIN mc ON mc.dt = rd.d LEFT JOIN ec ON ec.dt = rd.d"""
+
+
+QUALITY_MARKER_SQL = _quality_marker_sql()
