@@ -413,3 +413,20 @@ FROM rd LEFT JOIN sc ON sc.dt = rd.d LEFT JOIN mc ON mc.dt = rd.d LEFT JOIN ec O
 
 
 QUALITY_MARKER_SQL = _quality_marker_sql()
+
+EVALUATE_QUALITY_SQL = sql_market(sql_snapshot(DEFAULT_DATE_FROM, DEFAULT_DATE_TO)) + """,
+c AS (SELECT (SELECT count(*) FROM snap) AS s, (SELECT count(*) FROM market) AS m,
+        (SELECT count(*) FROM (SELECT DISTINCT dt, employer_key, region_norm FROM snap) x) AS e,
+        (SELECT count(*) FILTER (WHERE region_norm = 'UNKNOWN' OR profession_norm = 'UNKNOWN') FROM market) AS u,
+        (SELECT coalesce(avg(CAST(salary_coverage_pct AS DOUBLE)), 0) FROM market) AS cov),
+k AS (SELECT *,
+    list_filter([CASE WHEN s <= 0 THEN 'error_code=DQ_CRITICAL_SNAPSHOT_EMPTY' END,
+                 CASE WHEN m <= 0 THEN 'error_code=DQ_CRITICAL_MARKET_EMPTY' END,
+                 CASE WHEN e <= 0 THEN 'error_code=DQ_CRITICAL_EMPLOYER_EMPTY' END], lambda x: x IS NOT NULL) AS crit,
+    list_filter([CASE WHEN u >= 1 THEN 'warning_code=DQ_UNKNOWN_BUCKET_PRESENT rows=' || u END,
+                 CASE WHEN cov < 20 THEN 'warning_code=DQ_LOW_SALARY_COVERAGE avg_salary_coverage_pct='
+                      || printf('%.2f', cov) END], lambda x: x IS NOT NULL) AS warn
+  FROM c)
+SELECT CASE WHEN len(crit) > 0 THEN 'failed' WHEN len(warn) > 0 THEN 'warning' ELSE 'ok' END AS quality_label,
+  crit AS critical_issues, warn AS warnings, u AS unknown_bucket_rows
+FROM k"""
