@@ -430,3 +430,14 @@ k AS (SELECT *,
 SELECT CASE WHEN len(crit) > 0 THEN 'failed' WHEN len(warn) > 0 THEN 'warning' ELSE 'ok' END AS quality_label,
   crit AS critical_issues, warn AS warnings, u AS unknown_bucket_rows
 FROM k"""
+
+BUSINESS_HEALTH_REPORT_SQL = ("WITH kc AS (" + BZ.KPI_CARDS_SQL + "), tr AS (" + BZ.TOP_REGIONS_SQL + "), tp AS ("
+                              + BZ.TOP_PROFESSIONS_SQL + "), te AS (" + BZ.TOP_EMPLOYERS_SQL + "), ex AS ("
+                              + BZ.RECENT_EXCEPTIONS_SQL + """)
+SELECT CASE WHEN (SELECT count(*) FROM vacancy_versions) > 0 THEN 'ok' ELSE 'no_data' END AS report_status,
+  kc.dt, kc.active_vacancies_today, kc.new_vacancies_today, kc.closed_vacancies_today, kc.net_change_today,
+  CAST((SELECT count(*) FROM tr) AS INTEGER) AS top_regions_rows,
+  CAST((SELECT count(*) FROM tp) AS INTEGER) AS top_professions_rows,
+  CAST((SELECT count(*) FROM te) AS INTEGER) AS top_employers_rows,
+  CAST((SELECT count(*) FROM ex) AS INTEGER) AS exceptions_rows
+FROM kc""")
