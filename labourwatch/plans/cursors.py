@@ -179,3 +179,12 @@ SELECT source_system, region_code,
        ELSE TIMESTAMPTZ '2025-01-01 00:00:00+00' END AS watermark_value,
   count(*) FILTER (WHERE window_to > greatest(before, TIMESTAMPTZ '2025-01-01 00:00:00+00')) AS changes
 FROM s GROUP BY source_system, region_code"""
+
+REGION_CURSOR_CYCLE_SQL = J._SQL_RUN_FACTS + """,
+i AS (""" + WATERMARK_INIT_SQL + """),
+bad AS (SELECT DISTINCT p.source_system, p.region_code FROM api_pages p JOIN rf1 USING (run_id) WHERE rf1.critical),
+okr AS (SELECT DISTINCT source_system, region_code FROM api_pages EXCEPT SELECT source_system, region_code FROM bad)
+SELECT i.source_system, i.entity_name, i.region_code,
+  CASE WHEN okr.region_code IS NOT NULL THEN greatest(i.watermark_value, TIMESTAMPTZ '2026-02-23 12:55:00+00')
+       ELSE i.watermark_value END AS watermark_value
+FROM i LEFT JOIN okr ON okr.source_system = i.source_system AND okr.region_code = i.region_code"""
