@@ -441,3 +441,34 @@ SELECT CASE WHEN (SELECT count(*) FROM vacancy_versions) > 0 THEN 'ok' ELSE 'no_
   CAST((SELECT count(*) FROM te) AS INTEGER) AS top_employers_rows,
   CAST((SELECT count(*) FROM ex) AS INTEGER) AS exceptions_rows
 FROM kc""")
+
+
+def _late_data_restatement_sql() -> str:
+    from . import ingest as IJ
+    parse = IJ._SQL_SOURCE_TIME.format(t="m.date_modify")
+    appended = IJ._SQL_ITEMS + """,
+cand AS (SELECT pg.source_system, m.vacancy_id, m.date_modify, m.region_code, m.page_uid, m.item_pos, pg.run_id,
+           pg.fetched_at, """ + parse + """ AS smt, CAST(d.doc AS VARCHAR) AS payload,
+           row_number() OVER (PARTITION BY pg.source_system, m.vacancy_id, m.date_modify
+                              ORDER BY pg.fetched_at, m.page_uid, m.item_pos) AS rn
+         FROM m JOIN api_pages pg USING (page_uid) JOIN d USING (page_uid, item_pos)
+         WHERE NOT (m_id OR m_dm OR m_rc)),
+appended AS (SELECT * FROM cand c WHERE rn = 1 AND NOT EXISTS (
+  SELECT 1 FROM vacancy_versions x WHERE x.source_system = c.source_system AND x.vacancy_id = c.vacancy_id
+    AND x.source_modified_at_raw = c.date_modify)),
+combined AS (
+  SELECT id, vacancy_id, run_id, ingested_at, source_modified_at, region_code_raw, payload FROM vacancy_versions
+  UNION ALL
+  SELECT (SELECT max(id) FROM vacancy_versions) + 1 + page_uid * 100000 + item_pos, vacancy_id, run_id, fetched_at,
+    smt, region_code, payload FROM appended),
+bounds AS (SELECT (SELECT min(CAST(timezone('Europe/Moscow', coalesce(smt, fetched_at)) AS DATE)) FROM appended) AS lo,
+  (SELECT max(CAST(timezone('Europe/Moscow', coalesce(source_modified_at, ingested_at)) AS DATE)) FROM combined) AS hi)"""
+    base = sql_snapshot("1900-01-01", "1900-01-01")
+    base = base.replace("FROM vacancy_versions v", "FROM combined v", 1).replace("WITH ", "WITH " + appended + ",\n", 1)
+    base = base.replace(
+        "days AS (SELECT CAST(d AS DATE) AS dt FROM generate_series(DATE '1900-01-01', DATE '1900-01-01', INTERVAL 1 DAY) t(d))",
+        "days AS (SELECT CAST(g AS DATE) AS dt FROM bounds, generate_series(bounds.lo, bounds.hi, INTERVAL 1 DAY) t(g))")
+    return _refresh_counts_sql(base, "(SELECT lo FROM bounds)", "(SELECT hi FROM bounds)")
+
+
+LATE_DATA_RESTATEMENT_SQL = _late_data_restatement_sql()
