@@ -246,3 +246,7 @@ SELECT vacancy_id, n_status AS status_norm, n_active AS is_active, n_from AS sal
 FROM n"""
 
 STG_DQ_GATE_SQL = "WITH x AS (" + CHECK_CONSTRAINTS_SQL + ")\nSELECT rule, violations FROM x WHERE violations > 0"
+
+# Run by run ends where one full load ends whenever ingest times differ.
+STG_STEPWISE_LOAD_SQL = "WITH full_load AS (" + STG_LOAD_SQL + """)
+SELECT vacancy_id, run_id, status_norm, is_active, salary_mid, source_modified_at, last_raw_ingested_at FROM full_load"""
