@@ -40,7 +40,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 class Transducer:
     """Encodes pieces of bytes under merge ranks (token bytes to rank, the rank being the identifier)."""
 
-    STATES = 400_000
+    STATES, PAIRS = 200_000, 400_000
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
@@ -63,10 +63,13 @@ class Transducer:
         self._forget()
 
     def _forget(self) -> None:
-        # A state: the last emitted token, and per open token those before it and its node.
-        self.states: list[tuple] = [(None, (((), 0),))]
+        # A state is a flat tuple, which keeps it small: the last emitted token, then per reading
+        # its open node, the number of tokens before it and these. The reading without an open
+        # token comes first. A move is the next state times two, plus one if it emits tokens.
+        self.states: list[tuple[int, ...]] = [(-1, 0, 0)]
         self.numbers = {self.states[0]: 0}
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.moves: dict[int, int] = {}
+        self.emitted: dict[int, tuple[int, ...]] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """Plain merging of a short piece, the definition that the transducer follows."""
@@ -81,44 +84,49 @@ class Transducer:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return [self.ranks[part] for part in parts]
 
-    def _fits(self, before: int | None, rank: int) -> bool:
+    def _fits(self, before: int, rank: int) -> bool:
         """Whether the token can follow the one before it."""
-        if before is None:
+        if before < 0:
             return True
         pair = before << 32 | rank
         known = self.pairs.get(pair)
         if known is None:
-            if len(self.pairs) >= 4 * self.STATES:
+            if len(self.pairs) >= self.PAIRS:
                 self.pairs.clear()
             known = self.pairs[pair] = self.merge(self.bytes_of[before] + self.bytes_of[rank]) == [before, rank]
         return known
 
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        last, opened = self.states[state]
+    def _move(self, step: int) -> int:
+        state = self.states[step >> 8]
+        last, byte, at = state[0], step & 255, 1
         after, ended = [], None
-        for tokens, node in opened:
+        while at < len(state):
+            node, count = state[at], state[at + 1]
+            tokens = state[at + 2:at + 2 + count]
+            at += 2 + count
             node = self.child.get(node << 8 | byte)
             if node is None:
                 continue
             if node in self.inner:
-                after.append((tokens, node))
+                after.append((node, tokens))
             rank = self.token[node]
             # Exactly one reading ends here, as the bytes so far have one encoding.
             if ended is None and rank >= 0 and self._fits(tokens[-1] if tokens else last, rank):
                 ended = (*tokens, rank)
-        after.append((ended, 0))
         shared = 0
-        while len(ended) > shared and after[0][0] and all(tokens[shared:shared + 1] == ended[shared:shared + 1] for tokens, _ in after):
+        while len(ended) > shared and all(tokens[shared:shared + 1] == ended[shared:shared + 1] for _, tokens in after):
             shared += 1
-        emitted = ended[:shared]
-        if shared:
-            last, after = emitted[-1], [(tokens[shared:], node) for tokens, node in after]
-        made = (last, tuple(after))
+        made = [ended[shared - 1] if shared else last, 0, len(ended) - shared, *ended[shared:]]
+        for node, tokens in after:
+            made += (node, len(tokens) - shared, *tokens[shared:])
+        made = tuple(made)
         number = self.numbers.get(made)
         if number is None:
             number = self.numbers[made] = len(self.states)
             self.states.append(made)
-        move = self.moves[state << 8 | byte] = number, emitted
+        if shared:
+            self.emitted[step] = ended[:shared]
+        move = self.moves[step] = number << 1 | (shared > 0)
         return move
 
     def encode(self, piece: bytes) -> list[int]:
@@ -130,20 +138,22 @@ class Transducer:
         out: list[int] = []
         state, moves = 0, self.moves
         for byte in piece:
-            move = moves.get(state << 8 | byte)
+            step = state << 8 | byte
+            move = moves.get(step)
             if move is None:
-                move = self._move(state, byte)
-            state = move[0]
-            if move[1]:
-                out += move[1]
-        # The reading without an open token, which stands last, is the encoding.
-        return out + list(self.states[state][1][-1][0])
+                move = self._move(step)
+            if move & 1:
+                out += self.emitted[step]
+            state = move >> 1
+        # The reading without an open token is the encoding.
+        last = self.states[state]
+        return out + list(last[3:3 + last[2]])
 
 
 class Encoding:
     """Encodes texts to identifiers and back. Identifiers are little-endian unsigned 32-bit integers."""
 
-    WORDS = 1_000_000
+    WORDS = 400_000
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
         self.transducer = Transducer(ranks)

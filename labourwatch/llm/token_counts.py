@@ -61,7 +61,7 @@ def count_symbols(chunk: str, ranks: dict[str, int]) -> int:
 class PieceCounter:
     """Counts the tokens of a piece model (BPE with byte fallback)."""
 
-    WORDS = 1_000_000
+    WORDS = 700_000
 
     def __init__(self, model: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
