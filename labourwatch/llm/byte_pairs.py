@@ -40,7 +40,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 class Transducer:
     """Encodes pieces of bytes under merge ranks (token bytes to rank, the rank being the identifier)."""
 
-    STATES, PAIRS = 200_000, 400_000
+    STATES, PAIRS = 400_000, 400_000
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
@@ -114,7 +114,7 @@ class Transducer:
             if ended is None and rank >= 0 and self._fits(tokens[-1] if tokens else last, rank):
                 ended = (*tokens, rank)
         shared = 0
-        while len(ended) > shared and all(tokens[shared:shared + 1] == ended[shared:shared + 1] for _, tokens in after):
+        while len(ended) > shared and (not after or after[0][1]) and all(tokens[shared:shared + 1] == ended[shared:shared + 1] for _, tokens in after):
             shared += 1
         made = [ended[shared - 1] if shared else last, 0, len(ended) - shared, *ended[shared:]]
         for node, tokens in after:
@@ -153,7 +153,7 @@ class Transducer:
 class Encoding:
     """Encodes texts to identifiers and back. Identifiers are little-endian unsigned 32-bit integers."""
 
-    WORDS = 400_000
+    WORDS = 700_000
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
         self.transducer = Transducer(ranks)
