@@ -46,7 +46,7 @@ def normalize_region_text(text) -> Column:
     """Region text -> two-digit code, upper-case name or UNKNOWN."""
     s = F.trim(F.coalesce(_col(text), F.lit("")))
     return (F.when(s == "", F.lit(UNKNOWN))
-            .when(s.rlike(r"^[0-9]{2,}$"), F.substring(s, 1, 2))
+            .when(s.rlike(r"^[0-9]{2,}\z"), F.substring(s, 1, 2))
             .otherwise(F.upper(s)))
 
 

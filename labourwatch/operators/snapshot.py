@@ -94,6 +94,9 @@ def daily_counts_from_intervals(intervals: DataFrame) -> DataFrame:
     starts = intervals.select(F.col("valid_from").alias("dt"), F.lit(1).alias("delta"))
     ends = intervals.select(F.date_add(F.col("valid_to"), 1).alias("dt"), F.lit(-1).alias("delta"))
     per_day = starts.unionByName(ends).groupBy("dt").agg(F.sum("delta").alias("delta"))
+    # Days without a change still have rows, so the sum runs over every day.
+    days = per_day.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi")).filter(F.col("lo").isNotNull())
+    per_day = days.select(F.explode(F.sequence("lo", "hi")).alias("dt")).join(per_day, "dt", "left")
     # One row per day: a single-partition running sum is bounded by the number of days.
     w = Window.orderBy("dt").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (per_day.withColumn("rows", F.sum("delta").over(w))

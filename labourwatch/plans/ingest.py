@@ -268,15 +268,17 @@ def ingest_into(spark: SparkSession, data_dir: str, lake_root: str, pages: DataF
     id_base = (log.agg(F.max("id")).first()[0] or 0) + 1
     envelope = I.raw_envelope(validated.filter(F.col("error_type").isNull()))
     appended = I.raw_append_rows(envelope, log, id_base)
-    lake.write_batch(VERSIONS, appended.select(*I.LOG_COLUMNS, "page_uid", "item_pos"), batch)
+    appended = appended.select(*I.LOG_COLUMNS, "page_uid", "item_pos")
+    lake.write_batch(VERSIONS, appended, batch)
     rejects = validated.filter(F.col("error_type").isNotNull())
     lake.write_batch(QUARANTINE, I.quarantine_rows(rejects), batch)
 
-    stored = lake.read(VERSIONS).filter(F.col("batch_id") == batch)
+    stored = lake.read_batch(VERSIONS, appended, batch)
     metrics = I.batch_write_metrics(validated, stored)
     records = run_records(pages, _attempts(spark, data_dir), metrics, dag_id, run_type)
-    lake.write_batch(RUNS, records.withColumn("recorded_at", F.current_timestamp()), batch)
-    written = lake.read(RUNS).filter(F.col("batch_id") == batch)
+    records = records.withColumn("recorded_at", F.current_timestamp())
+    lake.write_batch(RUNS, records, batch)
+    written = lake.read_batch(RUNS, records, batch)
 
     if advance_cursors:
         finished = (written.filter(~F.col("critical"))

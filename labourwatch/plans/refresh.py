@@ -225,7 +225,8 @@ def _parsed_mart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = F.coalesce(F.col("error_summary"), F.lit(""))
     steps = F.regexp_extract(summary, r"upstream_failed_tasks=([^;]*)", 1)
     label = F.nullif(F.regexp_extract(summary, r"quality_label=([a-z]+)", 1), F.lit(""))
-    return runs.select("run_id", "status", "error_summary",
+    notes = F.filter(F.split(summary, "; *"), lambda part: ~part.rlike("^(quality_label=|upstream_failed_tasks=|$)"))
+    return runs.select("run_id", "status", "error_summary", notes.alias("notes"),
                        F.when(steps != "", F.split(steps, ",")).otherwise(F.array().cast("array<string>")).alias("failed_steps"),
                        F.coalesce(label, F.when(F.col("status") == "success", F.lit("ok"))).alias("quality_label"))
 
@@ -243,14 +244,14 @@ def pipeline_status(failed_steps: F.Column, quality_label: F.Column) -> F.Column
 def mart_run_summary(failed_steps: F.Column, issues: F.Column, warnings: F.Column, label: F.Column,
                      outputs: F.Column) -> F.Column:
     """'; '-joined summary: label (unless ok), failed steps, issues, warnings and
-    output paths; NULL when the run was clean; cut to 1000 characters."""
+    output paths; NULL when the run was clean."""
     head = F.array(F.when(label != "ok", F.concat(F.lit("quality_label="), label)),
                    F.when(F.size(failed_steps) > 0,
                           F.concat(F.lit("upstream_failed_tasks="), F.array_join(failed_steps, ","))))
     parts = F.array_compact(F.concat(head, issues, warnings))
     text = F.array_join(F.concat(parts, F.when(F.size(parts) > 0, outputs).otherwise(F.array().cast("array<string>"))),
                         "; ")
-    return F.when(F.size(parts) > 0, F.substring(text, 1, 1000))
+    return F.when(F.size(parts) > 0, text)
 
 
 def mart_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,10 +262,10 @@ def mart_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_run_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recomposed error summary of each stored mart run."""
+    """Recomposed error summary of each stored mart run, with the issues and warnings it noted."""
     p = _parsed_mart_runs(spark, data_dir)
     empty = F.array().cast("array<string>")
-    return p.select("run_id", mart_run_summary(F.col("failed_steps"), empty, empty,
+    return p.select("run_id", mart_run_summary(F.col("failed_steps"), F.col("notes"), empty,
                                                F.coalesce(F.col("quality_label"), F.lit("failed")), empty)
                     .alias("error_summary"))
 

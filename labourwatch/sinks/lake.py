@@ -45,6 +45,13 @@ class Lake:
             return self.spark.createDataFrame([], schema + ", batch_id string")
         return df
 
+    def read_batch(self, table: str, like: DataFrame, batch_id: str) -> DataFrame:
+        """The rows of one batch; empty, with the columns of ``like``, when nothing was ever written."""
+        df = self.read(table)
+        if df is None:
+            df = self.spark.createDataFrame([], like.schema).withColumn("batch_id", F.lit(batch_id))
+        return df.filter(F.col("batch_id") == batch_id)
+
     def write_batch(self, table: str, df: DataFrame, batch_id: str) -> None:
         """Replace the partition ``batch_id`` of ``table`` with ``df``."""
         (df.withColumn("batch_id", F.lit(batch_id))

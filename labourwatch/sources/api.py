@@ -29,8 +29,6 @@ ATTEMPT_SCHEMA = ("run_id string, source_system string, region_code string, page
                   "request_url string, body string, stop_reason string")
 
 PAGE_LIMIT = 100
-MAX_PAGES = 500
-MAX_ITEMS = 50_000
 MAX_ATTEMPTS = 5
 RETRYABLE = {429, 500, 502, 503, 504}
 
@@ -88,7 +86,8 @@ class VacancyApiReader(DataSourceReader):
         spec = partition.spec
         get = _load(o.get("transport", "labourwatch.sources.api:http_transport"))(o)
         limit = int(o.get("limit", PAGE_LIMIT))
-        max_pages, max_items = int(o.get("max_pages", MAX_PAGES)), int(o.get("max_items", MAX_ITEMS))
+        # Without limits a window is read to its end.
+        max_pages, max_items = float(o.get("max_pages", "inf")), float(o.get("max_items", "inf"))
         timeout, base = float(o.get("timeout_sec", 30)), float(o.get("backoff_base_sec", 0.5))
         url0 = (f"{o['base_url'].rstrip('/')}/api/v1/vacancies/region/{spec['region_code']}"
                 f"?limit={limit}&modifiedFrom={spec['window_from']}&modifiedTo={spec['window_to']}")
@@ -98,7 +97,8 @@ class VacancyApiReader(DataSourceReader):
         if max_pages < 1 or max_items < 1:
             return
         while stop is None:
-            url = f"{url0}&offset={(page_no - 1) * limit}"
+            # The API counts pages from 0, not items.
+            url = f"{url0}&offset={page_no - 1}"
             items = None
             for attempt in range(1, MAX_ATTEMPTS + 1):
                 started = _dt.datetime.now(_dt.timezone.utc)

@@ -39,7 +39,7 @@ def page_stream(spark: SparkSession, path: str, files_per_trigger: int | None =
 
 def run_stream_ingest(spark: SparkSession, data_dir: str, lake_root: str, checkpoint: str,
                       pages_path: str | None = None, files_per_trigger: int | None = None,
-                      timeout_sec: int = 3600) -> None:
+                      timeout_sec: int | None = None) -> None:
     """Ingest every page available now, micro-batch by micro-batch, then stop.
     Calling it again with the same checkpoint resumes where it stopped."""
 
@@ -56,9 +56,11 @@ def run_stream_ingest(spark: SparkSession, data_dir: str, lake_root: str, checkp
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
-    query.awaitTermination(timeout_sec)
-    if query.isActive:
+    if timeout_sec is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_sec):
         query.stop()
+        raise TimeoutError(f"the stream did not finish within {timeout_sec} s; a restart resumes it")
     if query.exception() is not None:
         raise query.exception()
 

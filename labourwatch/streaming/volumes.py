@@ -28,7 +28,7 @@ def volume_counts(log_rows: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
 
 def run_volume_stream(spark: SparkSession, data_dir: str, out_path: str, checkpoint: str,
                       log_path: str | None = None, files_per_trigger: int | None = None,
-                      tz: str = BUSINESS_TZ, timeout_sec: int = 3600) -> None:
+                      tz: str = BUSINESS_TZ, timeout_sec: int | None = None) -> None:
     """Count every log row available now, then stop; resumable from ``checkpoint``."""
     src = spark.readStream.schema(spark.read.parquet(table_path(data_dir, "vacancy_versions")).schema)
     if files_per_trigger:
@@ -40,9 +40,11 @@ def run_volume_stream(spark: SparkSession, data_dir: str, out_path: str, checkpo
 
     query = (volume_counts(stream, tz).writeStream.outputMode("complete").foreachBatch(write_result)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination(timeout_sec)
-    if query.isActive:
+    if timeout_sec is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_sec):
         query.stop()
+        raise TimeoutError(f"the stream did not finish within {timeout_sec} s; a restart resumes it")
     if query.exception() is not None:
         raise query.exception()
 

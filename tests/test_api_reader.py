@@ -29,7 +29,7 @@ def scripted_transport(options):
         u = urlparse(url)
         region = u.path.rsplit("/", 1)[1]
         q = parse_qs(u.query)
-        page = int(q["offset"][0]) // int(q["limit"][0]) + 1
+        page = int(q["offset"][0]) + 1
         n = calls.get((region, page), 0)
         calls[(region, page)] = n + 1
         answers = script[region].get(page, [(200, 0)])
