@@ -41,9 +41,12 @@ def learn(rows: list[np.ndarray], labels: np.ndarray, passes: int = PASSES, rate
           l1: float = 4.0, l2: float = 0.1) -> np.ndarray:
     """FTRL-proximal over rows of binary features: the weight of every bucket."""
     z, n = np.zeros(1 << BITS), np.zeros(1 << BITS)
+    # Bucket 0 is the intercept, which the penalty spares.
+    penalty = np.full(1 << BITS, l1)
+    penalty[0] = 0
 
     def weights(at):
-        return np.where(np.abs(z[at]) <= l1, 0.0, (np.sign(z[at]) * l1 - z[at]) / ((smooth + np.sqrt(n[at])) / rate + l2))
+        return np.where(np.abs(z[at]) <= penalty[at], 0.0, (np.sign(z[at]) * penalty[at] - z[at]) / ((smooth + np.sqrt(n[at])) / rate + l2))
 
     for _ in range(passes):
         for at, label in zip(rows, labels):

@@ -140,9 +140,9 @@ def test_page_text(spark):
 
 
 def test_toxicity_learns_words_and_ignores_the_rest(spark):
-    made = [(k, _sentence(k, 30) + (" vile" if k % 4 == 0 else "")) for k in range(3000)]
+    made = [(k, _sentence(k, 30) + (" vile" if k % 10 == 0 else "")) for k in range(3000)]
     docs = spark.createDataFrame(made, "doc_id long, text string")
-    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(3000)] + [(None, 1), (5, None)], "doc_id long, toxic int")
+    labels = spark.createDataFrame([(k, int(k % 10 == 0)) for k in range(3000)] + [(None, 1), (5, None)], "doc_id long, toxic int")
     score = toxicity.scorer(spark, toxicity.train(docs, labels))
     tests = spark.createDataFrame([("abc vile def",), ("abc def",), (None,), ("",)], "text string")
     bad, good, null, empty = (r[0] for r in tests.coalesce(1).select(score("text")).collect())
