@@ -298,7 +298,8 @@ def coders(spark: SparkSession, ranks_path: str):
     def decode(ids: pd.Series) -> pd.Series:
         return ids.map(lambda x: "".join(_encoding(content.value).decode(x)))
 
-    return encode, decode
+    # Spark copies a deterministic function into each of its uses, so texts would be encoded again to be decoded.
+    return encode.asNondeterministic(), decode
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
