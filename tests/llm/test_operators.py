@@ -161,3 +161,11 @@ def test_short_contexts_are_a_distribution():
     short = text_likelihood.ShortContexts({b"\xffab": 3, b"\xffac": 1, b"ab\xff": 2})
     for before in (b"", b"a", b"\xffa", b"zz"):
         assert sum(10 ** short.log(before + bytes((b,))) for b in range(256)) == pytest.approx(1)
+
+
+def test_words_that_follow_each_other_are_likelier(spark):
+    made = [(k, "one two three four " * 5 if k % 2 else _sentence(k)) for k in range(60)]
+    docs = spark.createDataFrame([*made, (100, "one two three four"), (101, "four three two one")], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in text_likelihood.text_scores(docs, F.col("doc_id") < 100).collect()}
+    assert found[100]["base_score"] == pytest.approx(found[101]["base_score"])
+    assert found[100]["score"] > found[101]["score"] + 1
