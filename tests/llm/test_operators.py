@@ -169,3 +169,13 @@ def test_words_that_follow_each_other_are_likelier(spark):
     found = {r["doc_id"]: r for r in text_likelihood.text_scores(docs, F.col("doc_id") < 100).collect()}
     assert found[100]["base_score"] == pytest.approx(found[101]["base_score"])
     assert found[100]["score"] > found[101]["score"] + 1
+
+
+def test_rare_passages_keep_their_word_order(spark, monkeypatch):
+    monkeypatch.setattr(text_likelihood, "FREQUENT", 0.01)
+    passage = [f"w{k}" for k in range(40)]
+    made = [(k, _sentence(k, 400)) for k in range(60)] + [(k, " ".join(passage)) for k in (60, 61, 62)]
+    docs = spark.createDataFrame([*made, (100, " ".join(passage)), (101, " ".join(passage[::-1]))], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in text_likelihood.text_scores(docs, F.col("doc_id") < 100).collect()}
+    assert found[100]["base_score"] == pytest.approx(found[101]["base_score"])
+    assert found[100]["score"] > found[101]["score"] + 40
