@@ -179,3 +179,17 @@ def test_rare_passages_keep_their_word_order(spark, monkeypatch):
     found = {r["doc_id"]: r for r in text_likelihood.text_scores(docs, F.col("doc_id") < 100).collect()}
     assert found[100]["base_score"] == pytest.approx(found[101]["base_score"])
     assert found[100]["score"] > found[101]["score"] + 40
+
+
+def test_words_that_begin_alike_are_dealt_out(spark, monkeypatch):
+    links = [f"https://www.{'long-name-' * (k % 2)}{k % 7}.example/{k}" for k in range(400)]
+    made = [(k, f"{link} {_sentence(k, 9)} {links[k // 2]}") for k, link in enumerate(links)] + [(900, "https://www.new.example/ httq")]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    scores = []
+    for crowd in (20_000, 30):
+        monkeypatch.setattr(text_likelihood, "CROWD", crowd)
+        model = text_likelihood.Model(docs, F.col("doc_id") < 900)
+        scores.append({bytes(r["word"]): r["score"] for r in model.word_scores().collect()})
+    groups = Counter(model.heads.value.group(link.encode() + b"\xff") for link in links)
+    assert max(groups.values()) <= 60
+    assert scores[0] == pytest.approx(scores[1])
