@@ -2,11 +2,11 @@
 
 Every vector is projected on many random lines. Two vectors at the similarity threshold
 lie close on almost every line, two unrelated ones only on some. Vectors are sorted along
-the first line; for each query only the window around it is looked at, the lines on which
-a pair lies within a query-centred window are counted, and pairs that reach a count are
-verified by their cosine in double precision. The window (twice the distance at the
-threshold) and the count are calibrated so that a pair at the threshold is missed with a
-probability under 1 in a million.
+the first line; for each query only those within reach of it are looked at, the lines on
+which a pair lies within a query-centred window are counted, and pairs that reach a count are
+verified by their cosine in double precision. The window is twice the distance at the
+threshold. The reach, over five times that distance, and the count are calibrated so that
+together they miss a pair at the threshold with a probability under 1 in a million.
 
 Only vectors with equal labels and dimensions meet. Labels with more vectors than CELL
 are first cut into cells by the signs of further projections, repeated over enough tables
@@ -21,6 +21,7 @@ label link with nothing; they are their own component. Repeated rows are separat
 from __future__ import annotations
 
 from math import acos, ceil, comb, erf, log, pi, sqrt
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -35,14 +36,19 @@ MISS = 1e-6
 CELL, BLOCK = 65_536, 2_048
 
 
-def calibrate(cosine: float, lines: int = LINES, miss: float = MISS) -> tuple[float, int]:
-    """Half-width of the window, and the number of collisions that pairs at the threshold reach."""
+def calibrate(cosine: float, lines: int = LINES, miss: float = MISS) -> tuple[float, float, int]:
+    """Reach on the first line, half-width of the window, and the collisions that pairs at the threshold have.
+
+    A tenth of the misses is left to the reach, as nothing makes up for a pair outside it.
+    """
+    apart = sqrt(2 - 2 * cosine)
+    reach = apart * NormalDist().inv_cdf(1 - miss / 20)
     near = erf(2 / sqrt(2))
     below, least = 0.0, 0
     while True:
         below += comb(lines, least) * near**least * (1 - near) ** (lines - least)
-        if below > miss:
-            return 2 * sqrt(2 - 2 * cosine), least
+        if below > 0.9 * miss:
+            return reach, 2 * apart, least
         least += 1
 
 
@@ -74,7 +80,7 @@ def _cells(bits: int, tables: int):
 
 
 def _count(cosine: float, lines: int):
-    width, least = calibrate(cosine, lines)
+    reach, width, least = calibrate(cosine, lines)
 
     def count(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.reset_index(drop=True)
@@ -87,7 +93,7 @@ def _count(cosine: float, lines: int):
         links, label = np.zeros(len(frame), np.int64), np.arange(len(frame))
         for first in range(0, len(a), 256):
             query = a[first:first + 256]
-            low, high = np.searchsorted(on[b, 0], [on[query[0], 0] - width, on[query[-1], 0] + width])
+            low, high = np.searchsorted(on[b, 0], [on[query[0], 0] - reach, on[query[-1], 0] + reach])
             window = b[low:high]
             if not len(window):
                 continue

@@ -86,6 +86,25 @@ def test_embeddings(spark, tmp_path, cell):
     assert {r["vec_id"]: r["n_links"] for r in found} == {**dict(enumerate(linked.sum(axis=1))), **dict.fromkeys(range(200, 205), 0)}
 
 
+def test_embeddings_at_the_threshold_in_full_blocks(spark, tmp_path):
+    draw = np.random.default_rng(4)
+    centre, one, other = draw.standard_normal(64), draw.standard_normal((3000, 64)), draw.standard_normal((3000, 64))
+    # A dense group: all lie near one centre, and each has a partner at a cosine just over the threshold.
+    one = centre + 0.3 * one
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    vectors = np.concatenate([one, 0.9801 * one + np.sqrt(1 - 0.9801**2) * other]).astype(np.float32)
+    made = [(k, v.tolist(), 1) for k, v in enumerate(vectors)]
+    spark.createDataFrame(made, "vec_id long, embedding array<float>, label int").write.parquet(str(tmp_path / "v"))
+    found = embedding_dedup.near_embeddings(spark.read.parquet(str(tmp_path / "v"))).collect()
+    unit = vectors.astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    assert links.min() >= 1
+    assert {r["vec_id"]: r["n_links"] for r in found} == dict(enumerate(links))
+
+
 def test_mixing(docs, none, spark):
     made = [(k, "w " * (k % 50 + 1), "en", f"s{k % 4}", None, None) for k in range(4000)]
     sized = mixing.sizes(spark.createDataFrame(made, SCHEMA))
