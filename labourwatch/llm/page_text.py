@@ -6,7 +6,9 @@ paths are generalised (tag and class words, without numbers), so that pages of o
 template agree. Spark adds the votes per host, and every page is then extracted again from
 the container on its host's winning path, or from its own best one if it has no such path.
 
-The text of a container leaves out boilerplate inside it. Character references are decoded,
+Words of a class or id that mark boilerplate also occur in the names of wrappers. An element
+so named is kept if it holds the main element, or if more text stands directly under that name
+than outside all such names. The text of a container leaves out boilerplate inside it. Character references are decoded,
 white space inside a block becomes one space, blocks are joined by one space in page order.
 Null, empty and text-free pages give an empty text. Pages without a host vote together.
 Repeated rows give equal rows. Unclosed and stray tags are tolerated: an end tag closes
@@ -18,6 +20,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +34,8 @@ _MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _NAME = re.compile(r"[a-z]+")
+#: Says what a page has or lacks beside the element, as in has-sidebar.
+_BESIDE = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_][a-z]+")
 
 #: Tags that stand inside a line of text; all others start a new block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -45,29 +50,65 @@ ad ads advert adverts advertisement advertising banner sponsor sponsored promo p
 header masthead footer sidebar aside related widget cookie cookies consent gdpr notice notices popup modal newsletter subscribe signup login
 share sharing social comment comments disqus reply replies form search
 """.split())
+#: Those of them that mark what readers wrote, which is often longer than the main text.
+READER_WORDS = frozenset("comment comments disqus reply replies".split())
+
+
+class Block(NamedTuple):
+    """A text block: the paths of the containers around it, whether it is a link's, whether it is boilerplate."""
+
+    text: str
+    paths: tuple[str, ...]
+    linked: bool
+    hidden: bool
 
 
 def _is_boilerplate(tag: str, attributes: dict[str, str], inside_article: bool) -> bool:
-    if tag in BOILERPLATE_TAGS or tag == "header" and not inside_article or attributes.get("role", "").lower() in BOILERPLATE_ROLES:
-        return True
+    return tag in BOILERPLATE_TAGS or tag == "header" and not inside_article or attributes.get("role", "").lower() in BOILERPLATE_ROLES
+
+
+def _boilerplate_words(tag: str, attributes: dict[str, str], inside_article: bool) -> frozenset[str]:
+    """Words for boilerplate in class or id; the header of an article is its headline."""
     if tag in ("body", "html", "main", "article") or not attributes:
-        return False
-    return not BOILERPLATE_WORDS.isdisjoint(_NAME.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}".lower()))
+        return frozenset()
+    words = BOILERPLATE_WORDS.intersection(_NAME.findall(_BESIDE.sub(" ", f"{attributes.get('class', '')} {attributes.get('id', '')}".lower())))
+    return words - {"header"} if inside_article else words
 
 
-def blocks(html: str) -> list[tuple[str, tuple[str, ...], bool]]:
-    """The text blocks of a page outside boilerplate: text, paths of the containers around it, whether it is a link's."""
-    out, stack, run = [], [], []
-    at, hidden, linked = 0, 0, 0
+def _is_marked(path: str) -> bool:
+    return path.rpartition("/")[2].partition(".")[0] in ("article", "main")
+
+
+def _wrappers(found: list[tuple[Block, tuple[int, ...]]], kept: set[int], readers: set[int]) -> set[int]:
+    """Add to kept the named elements around most of the text.
+
+    Text in an article or main element counts twice, that of readers a tenth.
+    """
+    under: dict[tuple[int, ...], float] = defaultdict(float)
+    for block, named in found:
+        if not block.linked and not block.hidden:
+            under[() if kept.issuperset(named) else named] += len(block.text) * (
+                2 if any(map(_is_marked, block.paths)) else 1) * (1 if readers.isdisjoint(named) else 0.1)
+    most = max(under, key=under.get, default=())
+    return kept.union(most) if under[most] > under[()] else kept
+
+
+def blocks(html: str) -> list[Block]:
+    """The text blocks of a page."""
+    found, stack, run = [], [], []
+    at, hidden, linked, elements = 0, 0, 0, 0
+    kept: set[int] = set()
+    readers: set[int] = set()
 
     def close() -> None:
         text = " ".join(unescape("".join(run)).split())
         if text:
-            out.append((text, tuple(path for _, path, _ in stack if path), bool(linked)))
+            found.append((Block(text, tuple(path for _, path, _, _ in stack if path), bool(linked), bool(hidden)),
+                          tuple(named for _, _, _, named in stack if named)))
         run.clear()
 
     for tag in _MARKUP.finditer(html):
-        if not hidden and tag.start() > at:
+        if tag.start() > at:
             run.append(html[at:tag.start()])
         at = tag.end()
         name = (tag[3] or "").lower()
@@ -80,9 +121,9 @@ def blocks(html: str) -> list[tuple[str, tuple[str, ...], bool]]:
         if name in VOID:
             continue
         if tag[2]:
-            if any(name == opened for opened, _, _ in stack):
+            if any(name == opened for opened, _, _, _ in stack):
                 while True:
-                    opened, _, off = stack.pop()
+                    opened, _, off, _ = stack.pop()
                     hidden -= off
                     if opened == name:
                         break
@@ -91,29 +132,37 @@ def blocks(html: str) -> list[tuple[str, tuple[str, ...], bool]]:
             if stack and stack[-1][0] == "p":
                 hidden -= stack.pop()[2]
         attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(tag[4])} if tag[4] else {}
-        off = _is_boilerplate(name, attributes, any(opened in ("article", "main") for opened, _, _ in stack))
+        inside_article = any(opened in ("article", "main") for opened, _, _, _ in stack)
+        off = _is_boilerplate(name, attributes, inside_article)
+        elements += 1
+        marks = _boilerplate_words(name, attributes, inside_article)
+        named = elements if marks else 0
+        if not READER_WORDS.isdisjoint(marks):
+            readers.add(named)
+        if name == "main":
+            kept.update(around for _, _, _, around in stack if around)
         path = None
         if name in CONTAINERS:
             words = sorted(set(_NAME.findall(attributes.get("class", "").lower())))
-            path = "/".join([*[path for _, path, _ in stack if path][-1:], ".".join([name, *words])])
-        stack.append((name, path, off))
+            path = "/".join([*[path for _, path, _, _ in stack if path][-1:], ".".join([name, *words])])
+        stack.append((name, path, off, named))
         hidden += off
-    if not hidden:
-        run.append(html[at:])
+    run.append(html[at:])
     close()
-    return out
+    kept = _wrappers(found, kept, readers)
+    return [block._replace(hidden=block.hidden or not kept.issuperset(named)) for block, named in found]
 
 
-def scores(found: list[tuple[str, tuple[str, ...], bool]]) -> dict[str, float]:
+def scores(found: list[Block]) -> dict[str, float]:
     """Score per container path: characters outside links that it holds, less for every level further out.
 
     An article or main element is worth more than a plain container of the same text.
     """
     out: dict[str, float] = defaultdict(float)
-    for text, paths, linked in found:
+    for text, paths, linked, hidden in found:
         for depth, path in enumerate(reversed(paths)):
-            marked = path.rpartition("/")[2].partition(".")[0] in ("article", "main")
-            out[path] += (0.0 if linked else len(text)) * (2 if marked else 0.9**depth)
+            if not hidden:
+                out[path] += (0.0 if linked else len(text)) * (2 if _is_marked(path) else 0.9**depth)
     return out
 
 
@@ -130,11 +179,12 @@ def _votes(frames):
 
 def extract(html: str, path: str | None) -> str:
     """The text of the containers on a path, or of the page's best container if there is none."""
-    found = blocks(html)
-    if not any(path in paths for _, paths, _ in found):
-        own = scores(found)
+    every = blocks(html)
+    found = [block for block in every if not block.hidden]
+    if not any(path in block.paths for block in found):
+        own = scores(every)
         path = max(sorted(own), key=own.get) if own else None
-    return " ".join(text for text, paths, _ in found if path is None or path in paths)
+    return " ".join(block.text for block in found if path is None or path in block.paths)
 
 
 def _extracted(html: pd.Series, path: pd.Series) -> pd.Series:

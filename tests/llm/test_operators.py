@@ -159,6 +159,15 @@ def test_page_text(spark):
     assert {r["page_id"]: r["text"] for r in found} == {1: "A & B one two three four", 2: "", 3: "", 4: "plain text"}
 
 
+@pytest.mark.parametrize("wrapper", ["site has-sidebar", "no-sidebar", "search-layout"])
+def test_wrappers_named_after_boilerplate_keep_their_text(wrapper):
+    page = (f"<body><div class='{wrapper}'><article><header class='entry-header'><h1>Head</h1></header><p>the text of the article</article>"
+            "<div class=sidebar>more to read</div><div id=comments><p>a reader<p>and another</div></div><div>imprint</div></body>")
+    assert page_text.extract(page, None) == "Head the text of the article"
+    assert page_text.extract("<div class='widget'><main>short</main></div><p>outside of it", None) == "short"
+    assert page_text.extract("<div>the text</div><div id=comments><p>much longer than that<p>and another</div>", None) == "the text"
+
+
 def test_toxicity_learns_words_and_ignores_the_rest(spark):
     made = [(k, _sentence(k, 30) + (" vile" if k % 10 == 0 else "")) for k in range(3000)]
     docs = spark.createDataFrame(made, "doc_id long, text string")
