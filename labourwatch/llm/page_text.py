@@ -1,7 +1,7 @@
 """Main text of web pages, with containers agreed on per host.
 
 Every page scores its containers: the text they hold outside links, menus, adverts and
-other boilerplate. Each page votes, with that score, for the path of its best container;
+other boilerplate, less the links and boilerplate. Each page votes, with that score, for the path of its best container;
 paths are generalised (tag and class words, without numbers), so that pages of one
 template agree. Spark adds the votes per host, and every page is then extracted again from
 the container on its host's winning path, or from its own best one if it has no such path.
@@ -55,11 +55,11 @@ READER_WORDS = frozenset("comment comments disqus reply replies".split())
 
 
 class Block(NamedTuple):
-    """A text block: the paths of the containers around it, whether it is a link's, whether it is boilerplate."""
+    """A text block: the paths of the containers around it, how many of its characters are links, whether it is boilerplate."""
 
     text: str
     paths: tuple[str, ...]
-    linked: bool
+    linked: int
     hidden: bool
 
 
@@ -82,40 +82,44 @@ def _is_marked(path: str) -> bool:
 def _wrappers(found: list[tuple[Block, tuple[int, ...]]], kept: set[int], readers: set[int]) -> set[int]:
     """Add to kept the named elements around most of the text.
 
-    Text in an article or main element counts twice, that of readers a tenth.
+    Text in an article or main element counts ten times, that of readers a tenth.
     """
     under: dict[tuple[int, ...], float] = defaultdict(float)
     for block, named in found:
-        if not block.linked and not block.hidden:
-            under[() if kept.issuperset(named) else named] += len(block.text) * (
-                2 if any(map(_is_marked, block.paths)) else 1) * (1 if readers.isdisjoint(named) else 0.1)
+        if not block.hidden:
+            under[() if kept.issuperset(named) else named] += (len(block.text) - block.linked) * (
+                10 if any(map(_is_marked, block.paths)) else 1) * (1 if readers.isdisjoint(named) else 0.1)
     most = max(under, key=under.get, default=())
     return kept.union(most) if under[most] > under[()] else kept
 
 
 def blocks(html: str) -> list[Block]:
-    """The text blocks of a page."""
+    """The text blocks of a page, without those of its readers."""
     found, stack, run = [], [], []
-    at, hidden, linked, elements = 0, 0, 0, 0
+    at, hidden, linked, elements, in_links = 0, 0, False, 0, 0
     kept: set[int] = set()
     readers: set[int] = set()
 
     def close() -> None:
+        nonlocal in_links
         text = " ".join(unescape("".join(run)).split())
         if text:
-            found.append((Block(text, tuple(path for _, path, _, _ in stack if path), bool(linked), bool(hidden)),
+            found.append((Block(text, tuple(path for _, path, _, _ in stack if path), min(in_links, len(text)), bool(hidden)),
                           tuple(named for _, _, _, named in stack if named)))
         run.clear()
+        in_links = 0
 
     for tag in _MARKUP.finditer(html):
         if tag.start() > at:
             run.append(html[at:tag.start()])
+            if linked:
+                in_links += len(" ".join(unescape(run[-1]).split()))
         at = tag.end()
         name = (tag[3] or "").lower()
         if not name or name in INLINE and name != "a":
             continue
         if name == "a":
-            linked = 0 if tag[2] else 1
+            linked = not tag[2]
             continue
         close()
         if name in VOID:
@@ -150,29 +154,39 @@ def blocks(html: str) -> list[Block]:
     run.append(html[at:])
     close()
     kept = _wrappers(found, kept, readers)
-    return [block._replace(hidden=block.hidden or not kept.issuperset(named)) for block, named in found]
+    # What readers wrote goes with the main text, so it doesn't tell the frame of a page from its text.
+    return [block._replace(hidden=block.hidden or not kept.issuperset(named)) for block, named in found
+            if kept.issuperset(readers.intersection(named))]
 
 
 def scores(found: list[Block]) -> dict[str, float]:
-    """Score per container path: characters outside links that it holds, less for every level further out.
+    """Score per container path: characters of text that it holds, less those of links and boilerplate.
 
-    An article or main element is worth more than a plain container of the same text.
+    So text beside the largest container counts for the one around both, while the frame of a page
+    counts against it. An article or main element is worth twice its text, whatever else it holds.
     """
     out: dict[str, float] = defaultdict(float)
     for text, paths, linked, hidden in found:
-        for depth, path in enumerate(reversed(paths)):
-            if not hidden:
-                out[path] += (0.0 if linked else len(text)) * (2 if _is_marked(path) else 0.9**depth)
+        for path in paths:
+            if not _is_marked(path):
+                out[path] += -len(text) if hidden else len(text) - 2 * linked
+            elif not hidden:
+                out[path] += 2 * (len(text) - linked)
     return out
 
 
+def best(found: dict[str, float]) -> str | None:
+    """The path with the highest score, the innermost of equals."""
+    return max(found, key=lambda path: (found[path], path), default=None)
+
+
 def _votes(frames):
     for frame in frames:
         votes: dict[tuple[str, str], float] = defaultdict(float)
         for host, html in zip(frame["host"], frame["html"]):
             found = scores(blocks(html))
-            if found:
-                path = max(sorted(found), key=found.get)
+            path = best(found)
+            if path is not None and found[path] > 0:
                 votes[host, path] += found[path]
         yield pd.DataFrame([(*key, value) for key, value in votes.items()], columns=["host", "path", "votes"])
 
@@ -182,8 +196,7 @@ def extract(html: str, path: str | None) -> str:
     every = blocks(html)
     found = [block for block in every if not block.hidden]
     if not any(path in block.paths for block in found):
-        own = scores(every)
-        path = max(sorted(own), key=own.get) if own else None
+        path = best(scores(every))
     return " ".join(block.text for block in found if path is None or path in block.paths)
 
 

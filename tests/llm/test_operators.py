@@ -166,6 +166,16 @@ def test_wrappers_named_after_boilerplate_keep_their_text(wrapper):
     assert page_text.extract(page, None) == "Head the text of the article"
     assert page_text.extract("<div class='widget'><main>short</main></div><p>outside of it", None) == "short"
     assert page_text.extract("<div>the text</div><div id=comments><p>much longer than that<p>and another</div>", None) == "the text"
+    assert page_text.extract("<div class=ad>longer than the article</div><article>the text</article>", None) == "the text"
+
+
+def test_text_beside_the_largest_container_stays(spark):
+    page = ("<body><div id=top><a href=/>home</a><a href=/news>all the news</a></div><div class=post><h1>Head</h1><p>lead</p>"
+            f"<div class=post-body>{'long text ' * 40}</div><div class=comments>{'a reader ' * 40}</div></div>"
+            "<div>imprint</div><footer>address and telephone</footer></body>")
+    made = [(k, f"http://a.example/{k}", page) for k in range(3)]
+    found = page_text.main_text(spark.createDataFrame(made, "page_id long, url string, html string")).collect()
+    assert {r["text"] for r in found} == {("Head lead " + "long text " * 40).strip()}
 
 
 def test_toxicity_learns_words_and_ignores_the_rest(spark):
