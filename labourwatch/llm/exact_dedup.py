@@ -4,10 +4,10 @@ Texts are equal when they are identical after every run of white space became on
 space. The index entries (hash, text digest, normalised text, row) are written to the
 shared folder. A directory maps the leading bits of a hash to a bucket: starting from
 one bucket, it doubles as long as a bucket holds more distinct hashes than its
-capacity, and only buckets that are too full split. Each bucket is then the key range
-of one owner task, which chains entries of equal hash and compares their bytes.
-Equal texts are merged before they are sent to the owner, so a text that a third of
-the rows share arrives as one entry per writing task.
+capacity, and only buckets that are too full split. Entries of equal bucket, hash and
+digest are then chained and their bytes compared. Spark deals the chains out by all of
+these keys, so those of one bucket are spread over tasks. Equal texts are merged before
+they are sent, so a text that a third of the rows share arrives as one entry per writing task.
 
 Null texts count as empty, and empty texts are equal to each other. Repeated rows are
 separate members of their group. Of equal rows with the least id the first stays;
@@ -80,7 +80,7 @@ def duplicate_groups(docs: DataFrame, capacity: int = CAPACITY, max_depth: int =
     entries = stored(index_entries(docs), "hash-index")
     buckets = stored(directory(entries, capacity, max_depth), "hash-directory")
     first = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_id")
-    # Chains: partial groups per writing task, then the owner of the bucket compares bytes.
+    # Chains: partial groups per writing task, then one task per chain compares bytes.
     chains = (
         entries.withColumn("slot", _prefix(max_depth)).join(F.broadcast(buckets), "slot")
         .groupBy("depth", "bucket", "hash", "digest", "body").agg(F.min(first).alias("first"), F.count("*").alias("group_size"))
