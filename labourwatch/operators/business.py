@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import cents_percentiles, cents_to_money, change_pct, money_cents, safe_pct
+from ..session import stored
 
 DYNAMICS_COLUMNS = ["dt", "active_cnt", "new_cnt", "closed_cnt", "net_change", "active_cnt_prev",
                     "active_change_pct", "active_drop_severity"]
@@ -75,7 +76,8 @@ def top_k(day_rows: DataFrame, keys: list[str], measures: dict, rank_measure: st
     aggs = [F.sum(src).cast("int").alias(name) for name, src in measures.items()]
     if flag:
         aggs.append(F.bool_or(flag).alias(flag))
-    grouped = day_rows.groupBy("dt", *keys).agg(*aggs)
+    # The total and the cut both read these rows.
+    grouped = stored(day_rows.groupBy("dt", *keys).agg(*aggs), "ranking")
     total = grouped.agg(F.sum(rank_measure).alias("t")).first()["t"] or 0
     order = [F.col(rank_measure).desc()] + [F.col(c).asc() for c in keys]
     top = grouped.orderBy(*order).limit(k)

@@ -17,6 +17,8 @@ CURSOR_KEY = ["source_system", "entity_name", "region_code"]
 ENTITY = "vacancies"
 # Where a region's first cursor starts.
 DEFAULT_START = "2025-01-01T00:00:00Z"
+# Note of a cursor that a finished run set.
+ADVANCED = "advanced by a finished run"
 
 
 def distinct_cursors(cursors: DataFrame) -> DataFrame:
@@ -78,7 +80,8 @@ def advance(cursors: DataFrame, finished: DataFrame, as_of: str) -> DataFrame:
         *CURSOR_KEY, new_value.alias("watermark_value"),
         F.when(has_run, instant(as_of)).otherwise(F.col("updated_at")).alias("updated_at"),
         F.when(has_run, F.col("_by")).otherwise(F.col("updated_by_run_id")).alias("updated_by_run_id"),
-        F.col("notes"), F.col("watermark_value").alias("old_watermark_value"),
+        F.when(has_run, F.lit(ADVANCED)).otherwise(F.col("notes")).alias("notes"),
+        F.col("watermark_value").alias("old_watermark_value"),
         F.col("_exists").isNull().alias("is_new"), moved.alias("moved"))
 
 
@@ -113,3 +116,46 @@ def replay(runs: DataFrame, start: str = DEFAULT_START) -> DataFrame:
     return steps.groupBy("source_system", "region_code").agg(
         F.greatest(F.max("window_to"), instant(start)).alias("watermark_value"),
         F.count_if(F.col("_raise")).cast("bigint").alias("changes"))
+
+
+# A page is given up after five server errors, so a run with that many may have left data unread.
+PAGE_TRIES = 5
+
+
+def unread_windows(cursors: DataFrame, runs: DataFrame) -> DataFrame:
+    """Windows per region that its cursor has passed though no run read them in full: gap_from, gap_to, runs_tried.
+
+    A region is looked at from its first run's window to its watermark. Sorted by their start, the windows that were
+    read leave a gap where one starts after the greatest end before it. Runs that tried a gap are all that start before
+    its end but those that end by its start, two running counts, so no run is paired with a gap."""
+    source = ["source_system", "region_code"]
+    asked = (runs.where(F.col("dag_id").isin("ingest_region", "ingest_backfill") & (F.col("window_from") < F.col("window_to")))
+             .select("source_system", region_of_run(F.col("run_id")).alias("region_code"), "window_from", "window_to",
+                     (F.col("status").isin("success", "partial") & (F.col("http_5xx_count") < PAGE_TRIES)).alias("read")))
+    spans = (distinct_cursors(cursors).where(F.col("entity_name") == ENTITY).select(*source, "watermark_value")
+             .join(asked.groupBy(*source).agg(F.min("window_from").alias("first")), source)
+             .where(F.col("first") < F.col("watermark_value")))
+    # The ends of the span count as read instants, so gaps at its start and end show as well.
+    ends = spans.select(*source, F.explode(F.array("first", "watermark_value")).alias("low")).withColumn("high", F.col("low"))
+    read = (asked.where("read").join(spans, source).where(F.col("window_from") < F.col("watermark_value"))
+            .select(*source, F.col("window_from").alias("low"), F.least("window_to", "watermark_value").alias("high")))
+    w = Window.partitionBy(*source).orderBy("low", "high")
+    covered = F.max("high").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    gaps = (ends.unionByName(read).withColumn("gap_from", covered).where(F.col("gap_from") < F.col("low"))
+            .select(*source, "gap_from", F.col("low").alias("gap_to")))
+
+    # In order of time: a gap's end counts starts before it, its start counts ends up to it.
+    tried = asked.where("not read")
+    marks = [tried.select(*source, F.col("window_from").alias("at"), F.lit(1).alias("step"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+             tried.select(*source, F.col("window_to").alias("at"), F.lit(1).alias("step"), F.lit(0).alias("starts"), F.lit(1).alias("ends")),
+             gaps.select(*source, F.col("gap_to").alias("at"), F.lit(0).alias("step"), F.lit(0).alias("starts"), F.lit(0).alias("ends"), "gap_from"),
+             gaps.select(*source, F.col("gap_from").alias("at"), F.lit(2).alias("step"), F.lit(0).alias("starts"), F.lit(0).alias("ends"), "gap_from")]
+    timeline = marks[0]
+    for more in marks[1:]:
+        timeline = timeline.unionByName(more, allowMissingColumns=True)
+    so_far = Window.partitionBy(*source).orderBy("at", "step").rowsBetween(Window.unboundedPreceding, 0)
+    counted = timeline.withColumn("starts", F.sum("starts").over(so_far)).withColumn("ends", F.sum("ends").over(so_far)).where("gap_from is not null")
+    at_end = F.col("step") == 0
+    return counted.groupBy(*source, "gap_from").agg(
+        F.max(F.when(at_end, F.col("at"))).alias("gap_to"),
+        (F.max(F.when(at_end, F.col("starts"))) - F.max(F.when(~at_end, F.col("ends")))).alias("runs_tried"))

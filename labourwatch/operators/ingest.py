@@ -13,8 +13,6 @@ from .dims import broadcast_if_bounded
 
 VERSION_KEY = ["source_system", "vacancy_id", "source_modified_at_raw"]
 ARRIVAL_ORDER = ["fetched_at", "page_uid", "item_pos"]
-# Appended rows get id = base + page_uid * ITEMS_PER_PAGE_SLOT + item_pos.
-ITEMS_PER_PAGE_SLOT = 100_000
 
 LOG_COLUMNS = ["id", "run_id", "ingested_at", "source_system", "endpoint", "request_params", "http_status",
                "payload", "vacancy_id", "source_modified_at_raw", "source_modified_at", "region_code_raw",
@@ -85,12 +83,17 @@ def first_arrivals(envelope: DataFrame) -> DataFrame:
                     .select(*VERSION_KEY, "_first.*"))
 
 
-def raw_append_rows(envelope: DataFrame, log: DataFrame, id_base: int) -> DataFrame:
-    """Candidates to append: first arrival of its key and key absent from the log.
-    Rows get deterministic ids above ``id_base`` in page and item order."""
+def raw_append_rows(envelope: DataFrame, log: DataFrame) -> DataFrame:
+    """Candidates to append: first arrival of its key and key absent from the log."""
     firsts = first_arrivals(envelope)
-    new = firsts.join(existing_keys(log, firsts), VERSION_KEY, "left_anti")
-    return new.withColumn("id", F.lit(id_base) + F.col("page_uid") * F.lit(ITEMS_PER_PAGE_SLOT) + F.col("item_pos"))
+    return firsts.join(existing_keys(log, firsts), VERSION_KEY, "left_anti")
+
+
+def with_arrival_ids(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """Add ids above all of the log that grow in order of arrival (with gaps between partitions)."""
+    last = log.agg(F.coalesce(F.max("id"), F.lit(0)).alias("last")).first()["last"]
+    ordered = rows.repartitionByRange(*ARRIVAL_ORDER).sortWithinPartitions(*ARRIVAL_ORDER)
+    return ordered.withColumn("id", F.lit(last + 1) + F.monotonically_increasing_id())
 
 
 def quarantine_rows(rejects: DataFrame) -> DataFrame:

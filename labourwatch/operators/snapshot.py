@@ -59,6 +59,22 @@ def version_intervals(mart_versions: DataFrame, date_from, date_to) -> DataFrame
     return iv.drop("_next_dt")
 
 
+STATE = ["employer_key", "region_norm", "profession_norm", "is_active", "salary_mid", "currency"]
+
+
+def state_periods(intervals: DataFrame, last_day) -> DataFrame:
+    """Longest periods in which a vacancy's state stays the same: neighbouring intervals with equal STATE are merged.
+
+    The intervals of a vacancy follow each other without gaps, so a period ends on the day before the next change.
+    No day is exploded, and both windows use one shuffle."""
+    w = Window.partitionBy("vacancy_id").orderBy("valid_from")
+    state = F.struct(*STATE)
+    changed = F.lag("valid_from").over(w).isNull() | ~F.lag(state).over(w).eqNullSafe(state)
+    return (intervals.withColumn("_changed", changed).filter("_changed")
+            .withColumn("valid_to", F.coalesce(F.date_sub(F.lead("valid_from").over(w), 1), _d(last_day)))
+            .select("vacancy_id", "valid_from", "valid_to", *STATE, (F.col("valid_to") == _d(last_day)).alias("is_current")))
+
+
 def expand_intervals(intervals: DataFrame) -> DataFrame:
     """Explode each interval into its days (narrow, no shuffle)."""
     return (intervals

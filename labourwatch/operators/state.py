@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions import normalize as N
 from ..functions import salary as S
 from ..functions.timecols import event_ts, instant
+from ..session import stored
 from .dims import status_lookup
 from .versions import stg_normalize
 
@@ -83,20 +84,29 @@ def merge_plan(existing: DataFrame, cands: DataFrame) -> DataFrame:
     return j.withColumn("_action", action).withColumn("_has_cand", F.col("c.vacancy_id").isNotNull())
 
 
-def merge(existing: DataFrame, cands: DataFrame) -> DataFrame:
-    """The table after the merge: inserted and replaced rows from the candidate,
-    all other rows as stored."""
-    plan = merge_plan(existing, cands)
+def merged(plan: DataFrame) -> DataFrame:
+    """The table after a planned merge: inserted and replaced rows from the candidate, all other rows as stored.
+    The decisions (_action, _has_cand) stay beside the table's columns."""
     take_c = F.col("_action").isNotNull()
-    return plan.select(*[F.when(take_c, F.col(f"c.{n}")).otherwise(F.col(f"e.{n}")).alias(n) for n in TABLE_COLUMNS])
+    return plan.select(*[F.when(take_c, F.col(f"c.{n}")).otherwise(F.col(f"e.{n}")).alias(n) for n in TABLE_COLUMNS],
+                       "_action", "_has_cand")
+
+
+def merge(existing: DataFrame, cands: DataFrame) -> DataFrame:
+    """The table after the merge."""
+    return merged(merge_plan(existing, cands)).select(*TABLE_COLUMNS)
+
+
+def plan_counts() -> list[Column]:
+    """processed, inserted and updated of a planned merge, as aggregates over its rows."""
+    return [F.count_if(F.col("_has_cand")).cast("bigint").alias("processed"),
+            F.count_if(F.col("_action") == "insert").cast("bigint").alias("inserted"),
+            F.count_if(F.col("_action") == "update").cast("bigint").alias("updated")]
 
 
 def merge_counts(existing: DataFrame, cands: DataFrame) -> DataFrame:
     """processed, inserted and updated of one merge (one aggregate row)."""
-    plan = merge_plan(existing, cands)
-    return plan.agg(F.count_if(F.col("_has_cand")).cast("bigint").alias("processed"),
-                    F.count_if(F.col("_action") == "insert").cast("bigint").alias("inserted"),
-                    F.count_if(F.col("_action") == "update").cast("bigint").alias("updated"))
+    return merge_plan(existing, cands).agg(*plan_counts())
 
 
 def stepwise_result(existing: DataFrame, per_run_cands: DataFrame) -> DataFrame:
@@ -216,3 +226,36 @@ def check_constraints(state: DataFrame, runs: DataFrame, as_of: str) -> DataFram
                  _n(~F.col("run_type").isin(*RUN_TYPE_ENUM)).alias("run_type_enum"))
     return (s.unpivot([], STATE_RULES, "rule", "violations")
              .unionByName(r.unpivot([], RUN_RULES, "rule", "violations")))
+
+
+# Ranges of vacancy ids that are compared as a whole first.
+SYNC_RANGES = 4_096
+
+
+def out_of_step(versions: DataFrame, state: DataFrame, ranges: int = SYNC_RANGES) -> DataFrame:
+    """Vacancies whose current-state row and latest version differ in time (whole seconds), or that one side lacks:
+    vacancy_id, issue, log_event_ts, state_event_ts.
+
+    Both sides are digested per range of ids. Only rows of ranges whose digests differ are joined, so a comparison
+    after a clean load costs little more than reading the two time columns."""
+    key = F.pmod(F.xxhash64("vacancy_id"), F.lit(ranges)).cast("int").alias("range")
+    log = stored(versions.groupBy("vacancy_id").agg(F.max(event_ts("source_modified_at", "ingested_at")).alias("ts")).select("vacancy_id", "ts", key), "latest-times")
+    held = state.select("vacancy_id", F.col("source_modified_at").alias("ts"), key)
+    differing = F.broadcast(stored(differing_ranges(log, held), "differing-ranges"))
+    log, held = (side.join(differing, "range", "left_semi").select("vacancy_id", F.col("ts").alias(name), F.lit(True).alias(f"in_{name}"))
+                 for side, name in ((log, "log_event_ts"), (held, "state_event_ts")))
+    second = {name: F.date_trunc("second", name) for name in ("log_event_ts", "state_event_ts")}
+    issue = (F.when(F.col("in_state_event_ts").isNull(), "missing").when(F.col("in_log_event_ts").isNull(), "orphan")
+             .when(F.col("state_event_ts").isNull() | (second["log_event_ts"] > second["state_event_ts"]), "stale")
+             .when(second["state_event_ts"] > second["log_event_ts"], "ahead"))
+    return log.join(held, "vacancy_id", "full_outer").withColumn("issue", issue).where("issue is not null").select(
+        "vacancy_id", "issue", "log_event_ts", "state_event_ts")
+
+
+def differing_ranges(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Ranges (column range) in which two tables differ in vacancy_id or ts, seen by the number of rows and a digest."""
+    def digests(side: DataFrame) -> DataFrame:
+        row = F.xxhash64("vacancy_id", F.coalesce(F.date_trunc("second", "ts").cast("string"), F.lit("none")))
+        return side.groupBy("range").agg(F.struct(F.count("*"), F.bit_xor(row)).alias("digest"))
+    joined = digests(one).join(digests(other).withColumnRenamed("digest", "other"), "range", "full_outer")
+    return joined.where(~F.col("digest").eqNullSafe(F.col("other"))).select("range")

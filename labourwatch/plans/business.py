@@ -73,8 +73,9 @@ def dynamics_daily(spark: SparkSession, data_dir: str, tz: str = BUSINESS_TZ) ->
     return B.dynamics_daily(M.market_daily_kpis(snap, tz))
 
 
-def _latest_market(spark, data_dir, tz, days_back: int = 0):
-    """Market rows of the last ``days_back + 1`` days (whole-history values)."""
+def latest_days(spark, data_dir, tz, days_back: int = 0):
+    """The snapshot of the last ``days_back + 1`` days (whole-history values) and the last day. The views below
+    take it as ``recent``, so that a job with several of them builds it once."""
     resolved = span(spark, data_dir, tz)
     mv, f, t, empty = resolved
     if empty:
@@ -83,33 +84,33 @@ def _latest_market(spark, data_dir, tz, days_back: int = 0):
     return snap, t
 
 
-def top_regions(spark: SparkSession, data_dir: str, k: int = 10, tz: str = BUSINESS_TZ) -> DataFrame:
+def top_regions(spark: SparkSession, data_dir: str, k: int = 10, tz: str = BUSINESS_TZ, recent=None) -> DataFrame:
     """Top regions by active vacancies on the latest day, with their share."""
-    snap, t = _latest_market(spark, data_dir, tz)
+    snap, t = recent or latest_days(spark, data_dir, tz)
     if snap is None:
         return _empty(spark, "dt date, rank_no int, region_norm string, active_vacancies int, active_share_pct decimal(8,2)")
-    m = M.market_daily_kpis(snap, tz).filter(F.col("dt") == F.lit(t))
+    m = M.market_daily_kpis(snap.filter(F.col("dt") == F.lit(t)), tz)
     out = B.top_k(m, ["region_norm"], {"active_vacancies": "active_vacancies"}, "active_vacancies", k)
     return out.select("dt", "rank_no", "region_norm", "active_vacancies", "active_share_pct")
 
 
-def top_professions(spark: SparkSession, data_dir: str, k: int = 10, tz: str = BUSINESS_TZ) -> DataFrame:
+def top_professions(spark: SparkSession, data_dir: str, k: int = 10, tz: str = BUSINESS_TZ, recent=None) -> DataFrame:
     """Top professions by active vacancies on the latest day, with their share."""
-    snap, t = _latest_market(spark, data_dir, tz)
+    snap, t = recent or latest_days(spark, data_dir, tz)
     if snap is None:
         return _empty(spark, "dt date, rank_no int, profession_norm string, active_vacancies int, active_share_pct decimal(8,2)")
-    m = M.market_daily_kpis(snap, tz).filter(F.col("dt") == F.lit(t))
+    m = M.market_daily_kpis(snap.filter(F.col("dt") == F.lit(t)), tz)
     out = B.top_k(m, ["profession_norm"], {"active_vacancies": "active_vacancies"}, "active_vacancies", k)
     return out.select("dt", "rank_no", "profession_norm", "active_vacancies", "active_share_pct")
 
 
-def top_employers(spark: SparkSession, data_dir: str, k: int = 10, tz: str = BUSINESS_TZ) -> DataFrame:
+def top_employers(spark: SparkSession, data_dir: str, k: int = 10, tz: str = BUSINESS_TZ, recent=None) -> DataFrame:
     """Top (employer, region) pairs by active vacancies on the latest day."""
-    snap, t = _latest_market(spark, data_dir, tz)
+    snap, t = recent or latest_days(spark, data_dir, tz)
     if snap is None:
         return _empty(spark, "dt date, rank_no int, employer_key string, region_norm string, unknown_employer_flag boolean, "
                              "active_vacancies int, new_vacancies int, closed_vacancies int, active_share_pct decimal(8,2)")
-    e = M.employer_activity(snap, tz).filter(F.col("dt") == F.lit(t))
+    e = M.employer_activity(snap.filter(F.col("dt") == F.lit(t)), tz)
     out = B.top_k(e, ["employer_key", "region_norm"],
                   {"active_vacancies": "active_vacancies", "new_vacancies": "new_vacancies",
                    "closed_vacancies": "closed_vacancies"}, "active_vacancies", k, flag="unknown_employer_flag")
@@ -127,11 +128,11 @@ KPI_SCHEMA = StructType([
 ])
 
 
-def kpi_values(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, tz: str = BUSINESS_TZ) -> dict:
+def kpi_values(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, tz: str = BUSINESS_TZ, recent=None) -> dict:
     """The KPI card as a dict. Only the one-row results of two small aggregates
     over the last two days reach the driver."""
     from decimal import Decimal
-    snap, t = _latest_market(spark, data_dir, tz, days_back=1)
+    snap, t = recent or latest_days(spark, data_dir, tz, days_back=1)
     card = {f.name: None for f in KPI_SCHEMA.fields}
     card.update(active_vacancies_today=0, new_vacancies_today=0, closed_vacancies_today=0, net_change_today=0,
                 salary_coverage_pct_today=Decimal("0.00"), active_drop_severity="n/a",
@@ -160,13 +161,16 @@ def kpi_values(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, t
 
 def kpi_cards(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, tz: str = BUSINESS_TZ) -> DataFrame:
     """One-row business KPI card for the latest day."""
-    card = kpi_values(spark, data_dir, as_of, tz)
+    return kpi_frame(spark, kpi_values(spark, data_dir, as_of, tz))
+
+
+def kpi_frame(spark: SparkSession, card: dict) -> DataFrame:
     return spark.createDataFrame([tuple(card[f.name] for f in KPI_SCHEMA.fields)], KPI_SCHEMA)
 
 
-def recent_exceptions(spark: SparkSession, data_dir: str, n: int = 7, tz: str = BUSINESS_TZ) -> DataFrame:
+def recent_exceptions(spark: SparkSession, data_dir: str, n: int = 7, tz: str = BUSINESS_TZ, recent=None) -> DataFrame:
     """The report-status row and the last ``n`` days of activity changes."""
-    snap, t = _latest_market(spark, data_dir, tz, days_back=n)
+    snap, t = recent or latest_days(spark, data_dir, tz, days_back=n)
     if snap is None:
         dyn = _empty(spark, ", ".join(f"{c} {ty}" for c, ty in zip(
             B.DYNAMICS_COLUMNS, ["date", "int", "int", "int", "int", "int", "decimal(8,2)", "string"])))

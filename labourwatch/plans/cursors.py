@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ..functions.timecols import instant
 from ..operators import cursors as C
 from ..operators import runs as R
-from ..session import fresh_folder
-from ..sinks.lake import CURSOR_HISTORY, Lake
+from ..session import fresh_folder, stored
+from ..sinks.tables import CURSOR_HISTORY, CURSORS, Tables
 from ..sources.tables import read_table
 from . import ingest as J
 
@@ -19,25 +19,27 @@ PARENT_RUN = "scheduled__2026-02-23T13:00:00+00:00"
 SOURCE = "jobs_portal"
 
 
-def _cursors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "cursor_state")
+def _tables(spark: SparkSession, data_dir: str, root: str | None) -> Tables:
+    return Tables(spark, root or fresh_folder(spark, "cursors"), data_dir)
 
 
-def _init(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
-    pages = J.read_pages(spark, data_dir)
-    return C.watermark_init(_cursors(spark, data_dir), pages,
-                            updated_at=instant(as_of) if as_of else None)
+def _init(spark: SparkSession, cursors: DataFrame, data_dir: str, as_of: str | None = None) -> DataFrame:
+    return C.watermark_init(cursors, J.read_pages(spark, data_dir), updated_at=instant(as_of) if as_of else None)
 
 
-def watermark_init(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cursors after creating the missing ones at the default start."""
-    return _init(spark, data_dir).select(*C.CURSOR_KEY, "watermark_value", "is_new")
+def watermark_init(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Create the missing cursors at the default start, write the cursor table and return it."""
+    tables = _tables(spark, data_dir, root)
+    created = stored(_init(spark, tables.read(CURSORS), data_dir), "cursors")
+    tables.replace(CURSORS, created.drop("is_new"))
+    tables.commit()
+    return created.select(*C.CURSOR_KEY, "watermark_value", "is_new")
 
 
 def next_window(spark: SparkSession, data_dir: str, as_of: str = NEXT_WINDOW_AS_OF,
                 safety_lag_sec: int = SAFETY_LAG_SEC, parent_run_id: str = PARENT_RUN) -> DataFrame:
     """Each region's next extraction window and child run id."""
-    return C.next_window(_init(spark, data_dir, as_of), as_of, safety_lag_sec, parent_run_id)
+    return C.next_window(_init(spark, read_table(spark, data_dir, CURSORS), data_dir, as_of), as_of, safety_lag_sec, parent_run_id)
 
 
 def finished_runs(spark: SparkSession, data_dir: str, complete_only: bool = False) -> DataFrame:
@@ -52,28 +54,39 @@ def finished_runs(spark: SparkSession, data_dir: str, complete_only: bool = Fals
     return C.page_run_windows(pages).join(ok.select("run_id"), "run_id", "left_semi")
 
 
-def _advanced(spark: SparkSession, data_dir: str, as_of: str, complete_only: bool = False) -> DataFrame:
-    return C.advance(_cursors(spark, data_dir), finished_runs(spark, data_dir, complete_only), as_of)
+def _advance(spark: SparkSession, data_dir: str, as_of: str, root: str | None, complete_only: bool = False) -> tuple[DataFrame, Tables, str]:
+    """Advance the cursors and write them with their history: the advanced cursors, the tables and the history's new part."""
+    tables = _tables(spark, data_dir, root)
+    advanced = stored(C.advance(tables.read(CURSORS), finished_runs(spark, data_dir, complete_only), as_of), "cursors")
+    part = J.write_cursors(tables, advanced, "advance")
+    tables.commit()
+    return advanced, tables, part
 
 
-def watermark_advance(spark: SparkSession, data_dir: str, as_of: str = J.DEFAULT_ADVANCE_AS_OF) -> DataFrame:
-    """Cursors moved to the end of their finished runs' windows, never back."""
-    return _advanced(spark, data_dir, as_of).select(*C.CURSOR_KEY, "watermark_value", "updated_by_run_id", "moved")
+def watermark_advance(spark: SparkSession, data_dir: str, as_of: str = J.DEFAULT_ADVANCE_AS_OF, root: str | None = None) -> DataFrame:
+    """Move the cursors to the end of their finished runs' windows, never back; write the cursor table and return it."""
+    return _advance(spark, data_dir, as_of, root)[0].select(*C.CURSOR_KEY, "watermark_value", "updated_by_run_id", "moved")
 
 
-def watermark_advance_complete(spark: SparkSession, data_dir: str,
-                               as_of: str = J.DEFAULT_ADVANCE_AS_OF) -> DataFrame:
+def watermark_advance_complete(spark: SparkSession, data_dir: str, as_of: str = J.DEFAULT_ADVANCE_AS_OF,
+                               root: str | None = None) -> DataFrame:
     """As watermark_advance, counting only runs that read their whole window."""
-    return _advanced(spark, data_dir, as_of, complete_only=True).select(
+    return _advance(spark, data_dir, as_of, root, complete_only=True)[0].select(
         *C.CURSOR_KEY, "watermark_value", "updated_by_run_id", "moved")
 
 
-def watermark_history(spark: SparkSession, data_dir: str, as_of: str = J.DEFAULT_ADVANCE_AS_OF) -> DataFrame:
-    """Audit rows of the advance: new cursors and real changes."""
-    return C.history_rows(_advanced(spark, data_dir, as_of)).select(
+def watermark_history(spark: SparkSession, data_dir: str, as_of: str = J.DEFAULT_ADVANCE_AS_OF, root: str | None = None) -> DataFrame:
+    """Advance the cursors and return the audit rows that this adds to their history: new cursors and real changes."""
+    _, tables, part = _advance(spark, data_dir, as_of, root)
+    return tables.read(CURSOR_HISTORY, lambda p: p == part).select(
         *C.CURSOR_KEY, "old_watermark_value", "new_watermark_value", "changed_by_run_id", "change_source")
 
 
+def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modification windows per region that the cursor has passed though no run read them in full, as input for backfills."""
+    return C.unread_windows(read_table(spark, data_dir, CURSORS), read_table(spark, data_dir, "pipeline_runs"))
+
+
 def cursor_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final cursor and number of real changes per region over the run log."""
     runs = read_table(spark, data_dir, "pipeline_runs").filter(
@@ -83,15 +96,16 @@ def cursor_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_cursor_cycle(spark: SparkSession, data_dir: str, as_of: str = NEXT_WINDOW_AS_OF,
-                        safety_lag_sec: int = SAFETY_LAG_SEC, lake_root: str | None = None) -> DataFrame:
+                        safety_lag_sec: int = SAFETY_LAG_SEC, root: str | None = None) -> DataFrame:
     """One scheduled cycle: create cursors, plan windows, ingest the landed
     pages, move each region whose run was not critical to its planned window
-    end, audit the changes, and write the cursor table last."""
-    lake = Lake(spark, lake_root or fresh_folder(spark, "cycle"))
+    end and audit the changes. All tables change together."""
     pages = J.read_pages(spark, data_dir)
-    created = C.watermark_init(_cursors(spark, data_dir), pages, updated_at=instant(as_of))
+    batch = J.batch_id_of(pages)
+    tables = Tables(spark, root or fresh_folder(spark, "cycle"), data_dir, job=f"cycle-{batch}")
+    created = stored(_init(spark, tables.read(CURSORS), data_dir, as_of), "cursors")
     plan = C.next_window(created, as_of, safety_lag_sec, PARENT_RUN)
-    records = J.ingest_into(spark, data_dir, lake.root, pages, advance_cursors=False)
+    records = J.ingest_pages(tables, pages, J._attempts(spark, data_dir), "ingest_region", "scheduled", batch)
     bad_regions = records.filter(F.col("critical")).select("source_system", "region_code").distinct()
     regions = pages.select("source_system", "region_code").distinct()
     ok = regions.join(bad_regions, ["source_system", "region_code"], "left_anti")
@@ -105,11 +119,9 @@ def region_cursor_cycle(spark: SparkSession, data_dir: str, as_of: str = NEXT_WI
                             .otherwise(F.col("old_watermark_value")))
                 .withColumn("is_new", F.col("is_new") | F.coalesce(F.col("_created"), F.lit(False)))
                 .drop("_created"))
-    batch = J.batch_id_of(pages)
-    lake.write_batch(CURSOR_HISTORY, C.history_rows(advanced), batch)
-    table = lake.replace_small("cursor_state", advanced.select(
-        *C.CURSOR_KEY, "watermark_value", "updated_at", "updated_by_run_id", "notes"))
-    return table.select(*C.CURSOR_KEY, "watermark_value")
+    J.write_cursors(tables, stored(advanced, "cursors"), batch)
+    tables.commit()
+    return tables.read(CURSORS).select(*C.CURSOR_KEY, "watermark_value")
 
 
 # Reference SQL (DuckDB).

@@ -2,11 +2,10 @@
 records and region cursors.
 
 Pure steps (page_scan ... run_log_upsert) return DataFrames over the stored
-tables. The jobs that write (``ingest_into``, ``incremental_ingest``,
-``backfill_ingest``) keep their output in a :class:`~labourwatch.sinks.lake.Lake`
-folder; every write of a batch is keyed by a batch id derived from the input
-pages, so a replay or a restart after a stop rewrites the same partitions and
-never appends twice.
+tables. Every job that changes tables writes them to a folder of
+:class:`~labourwatch.sinks.tables.Tables` (a new one unless it is given) and commits
+all its changes at once. The parts of an ingest are named after its input pages, so a
+replay puts the same rows in their place and never appends twice.
 """
 
 from __future__ import annotations
@@ -18,8 +17,8 @@ from ..functions.timecols import instant, parse_source_time as parse_time
 from ..operators import cursors as C
 from ..operators import ingest as I
 from ..operators import runs as R
-from ..session import fresh_folder
-from ..sinks.lake import CURSOR_HISTORY, CURSORS, QUARANTINE, RUNS, VERSIONS, Lake
+from ..session import fresh_folder, stored
+from ..sinks.tables import CURSOR_HISTORY, CURSORS, QUARANTINE, RUNS, VERSIONS, Tables
 from ..sources import pages as P
 from ..sources.tables import read_table, table_path
 
@@ -83,17 +82,24 @@ def raw_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
         "vacancy_id", "source_modified_at_raw", "source_modified_at", "region_code_raw", "request_url")
 
 
-def raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Versions the log does not hold yet; the first arrival of a key wins.
-    (``ingest_into`` appends them.)"""
-    rows = I.raw_append_rows(_envelope(read_pages(spark, data_dir)), _log(spark, data_dir), 0)
-    return rows.select(*I.VERSION_KEY, "page_uid", "item_pos")
+def raw_append(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Append the landed versions that the log does not hold yet and return them; the first arrival of a key wins."""
+    tables = Tables(spark, root or fresh_folder(spark, "tables"), data_dir)
+    pages = read_pages(spark, data_dir)
+    part = f"{batch_id_of(pages)}-{tables.version}"
+    append_versions(tables, _envelope(pages), part)
+    tables.commit()
+    return tables.read(VERSIONS, lambda p: p == part).select(*I.VERSION_KEY, "page_uid", "item_pos")
 
 
-def quarantine_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rejected item with its context. (``ingest_into`` appends them.)"""
-    rejects = validated_items(read_pages(spark, data_dir)).filter(F.col("error_type").isNotNull())
-    return I.quarantine_rows(rejects).select(
+def quarantine_append(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store every rejected landed item with its context in the quarantine and return them."""
+    tables = Tables(spark, root or fresh_folder(spark, "tables"), data_dir)
+    pages = read_pages(spark, data_dir)
+    part = batch_id_of(pages)
+    tables.append(QUARANTINE, I.quarantine_rows(validated_items(pages).filter(F.col("error_type").isNotNull())), part)
+    tables.commit()
+    return tables.read(QUARANTINE, lambda p: p == part).select(
         "page_uid", "item_pos", "run_id", "source_system", "ingested_at", "error_type", "error_reason",
         "vacancy_id_raw")
 
@@ -115,7 +121,7 @@ def parse_source_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def _batch(pages: DataFrame, log: DataFrame) -> DataFrame:
     validated = validated_items(pages)
     envelope = I.raw_envelope(validated.filter(F.col("error_type").isNull()))
-    appended = I.raw_append_rows(envelope, log, 0)
+    appended = I.raw_append_rows(envelope, log)
     return I.batch_write_metrics(validated, appended)
 
 
@@ -199,14 +205,15 @@ def merge_run_log(existing: DataFrame, new: DataFrame) -> DataFrame:
     return kept.unionByName(updated)
 
 
-def run_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run log merged with the records of an ingest over the landed pages."""
+def run_log_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the records of an ingest over the landed pages into the run log, write it and return it."""
+    tables = Tables(spark, root or fresh_folder(spark, "tables"), data_dir)
     pages = read_pages(spark, data_dir)
-    new = run_records(pages, _attempts(spark, data_dir), _batch(pages, _log(spark, data_dir)),
-                      "ingest_region", "scheduled")
-    merged = merge_run_log(read_table(spark, data_dir, "pipeline_runs"), new)
-    return merged.select("run_id", "dag_id", "status", "created_at", "items_extracted", "raw_rows_inserted",
-                         "quarantine_rows")
+    new = run_records(pages, _attempts(spark, data_dir), _batch(pages, tables.read(VERSIONS)), "ingest_region", "scheduled")
+    tables.replace(RUNS, merge_run_log(tables.read(RUNS), stored(new, "run-records")))
+    tables.commit()
+    return tables.read(RUNS).select("run_id", "dag_id", "status", "created_at", "items_extracted", "raw_rows_inserted",
+                                    "quarantine_rows")
 
 
 # ---------------------------------------------------------------- writing jobs
@@ -218,84 +225,60 @@ def batch_id_of(pages: DataFrame) -> str:
     return f"p{r['n']}-{r['lo']}-{r['hi']}-{str(r['h']).replace('-', 'm')}"
 
 
-def version_log(spark: SparkSession, data_dir: str, lake: Lake, exclude_batch: str | None = None) -> DataFrame:
-    """Stored versions plus those appended in the lake (optionally without one batch)."""
-    base = _log(spark, data_dir).select(*I.LOG_COLUMNS)
-    appended = lake.read(VERSIONS)
-    if appended is None:
-        return base
-    if exclude_batch is not None:
-        appended = appended.filter(F.col("batch_id") != exclude_batch)
-    return base.unionByName(appended.select(*I.LOG_COLUMNS))
+def append_versions(tables: Tables, envelope: DataFrame, part: str) -> int:
+    """Append the versions of the envelope that no other part of the log holds. Returns their number."""
+    log = tables.read(VERSIONS, lambda p: p != part)
+    new = I.with_arrival_ids(I.raw_append_rows(envelope, log), log)
+    return tables.append(VERSIONS, new.select(*I.LOG_COLUMNS, "page_uid", "item_pos"), part)
+
+
+def ingest_pages(tables: Tables, pages: DataFrame, attempts: DataFrame, dag_id: str, run_type: str, part: str) -> DataFrame:
+    """Ingest landed pages: new versions, rejects and run records. Returns the records, with two columns more:
+    critical and region_code. part names the versions; an earlier part of that name is replaced."""
+    # The bodies are parsed once, for the append, the quarantine and the counters.
+    validated = stored(validated_items(pages), "items")
+    append_versions(tables, I.raw_envelope(validated.filter(F.col("error_type").isNull())), part)
+    tables.append(QUARANTINE, I.quarantine_rows(validated.filter(F.col("error_type").isNotNull())), batch_id_of(pages))
+    metrics = I.batch_write_metrics(validated, tables.read(VERSIONS, lambda p: p == part))
+    records = stored(run_records(pages, attempts, metrics, dag_id, run_type), "run-records")
+    tables.replace(RUNS, merge_run_log(tables.read(RUNS), records))
+    return records
 
 
-def current_cursors(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
-    written = lake.read(CURSORS)
-    return written if written is not None else read_table(spark, data_dir, "cursor_state")
+def finished_windows(records: DataFrame) -> DataFrame:
+    """The windows of runs that were not critical, which cursors may move to."""
+    return records.filter(~F.col("critical")).select("run_id", "source_system", "region_code", "window_to")
 
 
-def current_run_log(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
-    """Stored run log merged with the run records written in the lake (the
-    latest written record of a run wins; the first creation time stays)."""
-    base = read_table(spark, data_dir, "pipeline_runs").select(*RUN_RECORD_COLUMNS)
-    written = lake.read(RUNS)
-    if written is None:
-        return base
-    latest = written.groupBy("run_id").agg(F.max_by(F.struct(*RUN_RECORD_COLUMNS), F.col("recorded_at")).alias("r"),
-                                           F.min("created_at").alias("_first"))
-    new = latest.select("r.*", "_first").withColumn("created_at", F.least("created_at", "_first")).drop("_first")
-    return merge_run_log(base, new.select(*RUN_RECORD_COLUMNS))
+def write_cursors(tables: Tables, advanced: DataFrame, cause: str) -> str:
+    """Write advanced (and stored) cursors, and their changes to the history; returns the history's new part."""
+    part = f"{cause}-{tables.version}"
+    tables.append(CURSOR_HISTORY, C.history_rows(advanced), part)
+    tables.replace(CURSORS, advanced.select(*C.CURSOR_KEY, "watermark_value", "updated_at", "updated_by_run_id", "notes"))
+    return part
 
 
-def ingest_into(spark: SparkSession, data_dir: str, lake_root: str, pages: DataFrame | None = None,
+def ingest_into(spark: SparkSession, data_dir: str, root: str, pages: DataFrame | None = None,
                 dag_id: str = "ingest_region", run_type: str = "scheduled", advance_cursors: bool = True,
                 as_of: str = DEFAULT_ADVANCE_AS_OF) -> DataFrame:
-    """Ingest landed pages into the lake and return the batch's run records.
+    """Ingest landed pages into the tables under root and return the batch's run records.
 
-    Order of writes: versions, quarantine, run records, cursor history, and the
-    cursor table last, so a cursor never covers data that is not stored."""
-    lake = Lake(spark, lake_root)
+    Versions, quarantine, run log, cursors and their history change together, so a
+    cursor never covers data that is not stored."""
     pages = pages if pages is not None else read_pages(spark, data_dir)
     batch = batch_id_of(pages)
-    log = version_log(spark, data_dir, lake, exclude_batch=batch)
-
-    # Parse the bodies once; the staged items feed the append, the quarantine
-    # and the counters, and the write cuts the lineage.
-    staged = f"{lake.root}/_staging/items-{batch}"
-    validated_items(pages).write.mode("overwrite").parquet(staged)
-    validated = spark.read.parquet(staged)
+    tables = Tables(spark, root, data_dir, job=f"{dag_id}-{batch}")
+    records = ingest_pages(tables, pages, _attempts(spark, data_dir), dag_id, run_type, batch)
+    if advance_cursors:
+        write_cursors(tables, stored(C.advance(tables.read(CURSORS), finished_windows(records), as_of), "cursors"), batch)
+    tables.commit()
+    return records
 
-    id_base = (log.agg(F.max("id")).first()[0] or 0) + 1
-    envelope = I.raw_envelope(validated.filter(F.col("error_type").isNull()))
-    appended = I.raw_append_rows(envelope, log, id_base)
-    appended = appended.select(*I.LOG_COLUMNS, "page_uid", "item_pos")
-    lake.write_batch(VERSIONS, appended, batch)
-    rejects = validated.filter(F.col("error_type").isNotNull())
-    lake.write_batch(QUARANTINE, I.quarantine_rows(rejects), batch)
-
-    stored = lake.read_batch(VERSIONS, appended, batch)
-    metrics = I.batch_write_metrics(validated, stored)
-    records = run_records(pages, _attempts(spark, data_dir), metrics, dag_id, run_type)
-    records = records.withColumn("recorded_at", F.current_timestamp())
-    lake.write_batch(RUNS, records, batch)
-    written = lake.read_batch(RUNS, records, batch)
 
-    if advance_cursors:
-        finished = (written.filter(~F.col("critical"))
-                    .select("run_id", "source_system", "region_code", "window_to"))
-        old = current_cursors(spark, data_dir, lake)
-        advanced = C.advance(old, finished, as_of)
-        lake.write_batch(CURSOR_HISTORY, C.history_rows(advanced), batch)
-        lake.replace_small(CURSORS, advanced.select(*C.CURSOR_KEY, "watermark_value", "updated_at",
-                                                    "updated_by_run_id", "notes"))
-    return written
-
-
-def incremental_ingest(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Ingest all landed pages (a fresh lake folder unless one is given) and
+def incremental_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest all landed pages into the tables under root (a new folder by default) and
     return one run row per run."""
-    root = lake_root or fresh_folder(spark, "ingest")
-    rows = ingest_into(spark, data_dir, root)
+    rows = ingest_into(spark, data_dir, root or fresh_folder(spark, "ingest"))
     return rows.select("run_id", "status", "items_extracted", "raw_rows_inserted", "raw_rows_skipped_conflict",
                        "quarantine_rows", "requests_total", "http_429_count", "http_5xx_count", "parse_error_count")
 
@@ -317,11 +300,10 @@ def backfill_pages(pages: DataFrame, window_from: str, window_to: str, region: s
 
 def backfill_ingest(spark: SparkSession, data_dir: str, window_from: str = BACKFILL_FROM,
                     window_to: str = BACKFILL_TO, region: str | None = None,
-                    lake_root: str | None = None) -> DataFrame:
+                    root: str | None = None) -> DataFrame:
     """Load a modification window as backfill runs; cursors are not touched."""
-    root = lake_root or fresh_folder(spark, "backfill")
     pages = backfill_pages(read_pages(spark, data_dir), window_from, window_to, region)
-    rows = ingest_into(spark, data_dir, root, pages, dag_id="ingest_backfill", run_type="backfill",
+    rows = ingest_into(spark, data_dir, root or fresh_folder(spark, "backfill"), pages, dag_id="ingest_backfill", run_type="backfill",
                        advance_cursors=False)
     return rows.select("run_id", "run_type", "items_extracted", "raw_rows_inserted", "raw_rows_skipped_conflict",
                        "quarantine_rows")

@@ -11,6 +11,8 @@ from ..functions.timecols import BUSINESS_TZ
 from ..operators import marts as M
 from ..operators import snapshot as SN
 from ..operators import versions as V
+from ..session import fresh_folder
+from ..sinks.tables import Tables
 from ..sources.tables import read_table
 from .common import (DEFAULT_DATE_FROM, DEFAULT_DATE_TO, SQL_MART_VERSIONS, mart_versions, snapshot_tr,
                      sql_market, sql_snapshot)
@@ -30,6 +32,19 @@ def state_transitions(spark: SparkSession, data_dir: str, date_from=DEFAULT_DATE
     return snap.select("dt", "vacancy_id", "prev_is_active", "is_closed")
 
 
+def vacancy_history(spark: SparkSession, data_dir: str, root: str | None = None, tz: str = BUSINESS_TZ) -> DataFrame:
+    """Write the compact history of every vacancy, one row per period without a change of its state, and return it.
+    Spread over its days it equals the daily snapshot of the whole span."""
+    tables = Tables(spark, root or fresh_folder(spark, "history"), data_dir)
+    mv = mart_versions(spark, tables, tz)
+    first, last, empty = M.resolve_bounds(mv)
+    if empty:
+        mv, first, last = mv.limit(0), "1970-01-01", "1970-01-01"
+    tables.replace("vacancy_history", SN.state_periods(SN.version_intervals(mv, first, last), last))
+    tables.commit()
+    return tables.read("vacancy_history")
+
+
 def first_seen(spark: SparkSession, data_dir: str, tz: str = BUSINESS_TZ) -> DataFrame:
     """First business day each vacancy appeared, over its whole history."""
     return V.first_seen(read_table(spark, data_dir, "vacancy_versions"), tz)

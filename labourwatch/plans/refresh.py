@@ -2,10 +2,10 @@
 data restatement, the quality gate, per-run quality markers and the daily mart
 run that ties them together.
 
-A refresh builds the snapshot once, writes it by day, and computes the market
-and employer marts from the written days (the write cuts the lineage, so the
-snapshot is never recomputed). Only one-row results (row counts, the quality
-label) reach the driver.
+A refresh computes the validity intervals of its range once and stores them; each of
+the three marts spreads them over their days, which needs no shuffle. All tables of
+a job change together (see sinks.tables). Only one-row results (row counts, the
+quality label) reach the driver.
 """
 
 from __future__ import annotations
@@ -15,17 +15,18 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timecols import BUSINESS_TZ, local_date, local_midnight_utc
+from ..functions.timecols import BUSINESS_TZ, instant, local_date, local_midnight_utc
 from ..operators import marts as M
 from ..operators import versions as V
 from ..operators.dims import broadcast_if_bounded
-from ..operators.snapshot import daily_snapshot_with_transitions
-from ..session import fresh_folder
-from ..sinks.lake import Lake
-from ..sinks.marts import EMPLOYER, MARKET, SNAPSHOT, MartStore
+from ..operators import cursors as C
+from ..operators.snapshot import SNAPSHOT_COLUMNS, daily_snapshot_with_transitions, expand_intervals, version_intervals
+from ..session import fresh_folder, stored
+from ..sinks.tables import CURSORS, EMPLOYER, MARKET, RUNS, SNAPSHOT, VERSIONS, Tables
 from ..sources.tables import read_table
 from . import business as BZ
 from . import ingest as J
+from . import state as ST
 from .common import DEFAULT_AS_OF, DEFAULT_DATE_FROM, DEFAULT_DATE_TO, mart_versions, sql_market, sql_snapshot
 
 COUNTS_SCHEMA = "from_dt date, to_dt date, snapshot_rows bigint, market_rows bigint, employer_rows bigint"
@@ -39,19 +40,17 @@ def _as_date(v):
     return _dt.date.fromisoformat(v) if isinstance(v, str) else v
 
 
-def refresh_range(spark: SparkSession, mv: DataFrame, store: MartStore, date_from=None, date_to=None,
-                  tz: str = BUSINESS_TZ) -> dict:
-    """Refresh the three marts of ``store`` for a range of the normalised versions
-    ``mv`` (NULL bounds resolve to the data's span). Returns the counts."""
+def refresh_range(tables: Tables, mv: DataFrame, date_from=None, date_to=None, tz: str = BUSINESS_TZ) -> dict:
+    """Refresh the three marts for a range of the normalised versions ``mv`` (NULL
+    bounds resolve to the data's span). Returns the range and the rows written."""
     f, t, empty = M.resolve_bounds(mv, _as_date(date_from), _as_date(date_to))
     counts = {"from_dt": f, "to_dt": t, "snapshot_rows": 0, "market_rows": 0, "employer_rows": 0}
     if empty:
         return counts
-    snap = daily_snapshot_with_transitions(mv, f, t)
-    counts["snapshot_rows"] = store.overwrite_days(SNAPSHOT, snap, f, t)
-    stored = store.read(SNAPSHOT).filter(F.col("dt").between(F.lit(f), F.lit(t)))
-    counts["market_rows"] = store.overwrite_days(MARKET, M.market_daily_kpis(stored, tz), f, t)
-    counts["employer_rows"] = store.overwrite_days(EMPLOYER, M.employer_activity(stored, tz), f, t)
+    snap = expand_intervals(stored(version_intervals(mv, f, t), "intervals"))
+    counts["snapshot_rows"] = tables.replace_days(SNAPSHOT, snap.select(*SNAPSHOT_COLUMNS), f, t)
+    counts["market_rows"] = tables.replace_days(MARKET, M.market_daily_kpis(snap, tz), f, t)
+    counts["employer_rows"] = tables.replace_days(EMPLOYER, M.employer_activity(snap, tz), f, t)
     return counts
 
 
@@ -61,97 +60,89 @@ def _counts_frame(spark: SparkSession, counts: dict) -> DataFrame:
 
 
 def range_overwrite(spark: SparkSession, data_dir: str, setup_from=DEFAULT_DATE_FROM, setup_to=DEFAULT_DATE_TO,
-                    date_from="2026-02-15", date_to=DEFAULT_DATE_TO, store_root: str | None = None,
+                    date_from="2026-02-15", date_to=DEFAULT_DATE_TO, root: str | None = None,
                     tz: str = BUSINESS_TZ) -> DataFrame:
     """Write the market mart for a setup range, then replace a sub-range with the
     mart computed for that sub-range alone; report the rows written."""
-    store = MartStore(spark, store_root or fresh_folder(spark, "marts"))
-    mv = mart_versions(spark, data_dir, tz)
-    store.overwrite_days(MARKET, M.market_daily_kpis(daily_snapshot_with_transitions(mv, setup_from, setup_to), tz),
-                         setup_from, setup_to)
+    tables = Tables(spark, root or fresh_folder(spark, "marts"), data_dir)
+    mv = mart_versions(spark, tables, tz)
     f, t = _as_date(date_from), _as_date(date_to)
-    written = store.overwrite_days(MARKET, M.market_daily_kpis(daily_snapshot_with_transitions(mv, f, t), tz), f, t)
+    for low, high in ((_as_date(setup_from), _as_date(setup_to)), (f, t)):
+        written = tables.replace_days(MARKET, M.market_daily_kpis(daily_snapshot_with_transitions(mv, low, high), tz), low, high)
+    tables.commit()
     return spark.createDataFrame([(f, t, written)], "from_dt date, to_dt date, rows_written bigint")
 
 
 def refresh_marts(spark: SparkSession, data_dir: str, date_from=DEFAULT_DATE_FROM, date_to=DEFAULT_DATE_TO,
-                  store_root: str | None = None, tz: str = BUSINESS_TZ) -> DataFrame:
+                  root: str | None = None, tz: str = BUSINESS_TZ) -> DataFrame:
     """Refresh the snapshot, market and employer marts for a range."""
-    store = MartStore(spark, store_root or fresh_folder(spark, "marts"))
-    return _counts_frame(spark, refresh_range(spark, mart_versions(spark, data_dir, tz), store, date_from, date_to, tz))
+    tables = Tables(spark, root or fresh_folder(spark, "marts"), data_dir)
+    counts = refresh_range(tables, mart_versions(spark, tables, tz), date_from, date_to, tz)
+    tables.commit()
+    return _counts_frame(spark, counts)
 
 
-def full_mart_rebuild(spark: SparkSession, data_dir: str, store_root: str | None = None,
-                      tz: str = BUSINESS_TZ) -> DataFrame:
+def full_mart_rebuild(spark: SparkSession, data_dir: str, root: str | None = None, tz: str = BUSINESS_TZ) -> DataFrame:
     """Rebuild the three marts over the whole history."""
-    return refresh_marts(spark, data_dir, None, None, store_root, tz)
+    return refresh_marts(spark, data_dir, None, None, root, tz)
 
 
-def late_data_restatement(spark: SparkSession, data_dir: str, lake_root: str | None = None,
-                          tz: str = BUSINESS_TZ) -> DataFrame:
+def late_data_restatement(spark: SparkSession, data_dir: str, root: str | None = None, tz: str = BUSINESS_TZ) -> DataFrame:
     """Ingest the landed pages, then restate the marts from the earliest business
     day the new versions touch to the last day of the combined log."""
-    lake = Lake(spark, lake_root or fresh_folder(spark, "restate"))
-    J.ingest_into(spark, data_dir, lake.root, advance_cursors=False)
-    status_map = read_table(spark, data_dir, "status_map")
-    combined = J.version_log(spark, data_dir, lake)
-    mv = V.mart_versions(combined, status_map, tz)
-    appended = lake.read("vacancy_versions")
-    first_touched = None
-    if appended is not None:
-        row = V.with_event_time(appended.select("source_modified_at", "ingested_at"), tz).agg(
-            F.min("event_dt").alias("d")).first()
-        first_touched = row["d"]
-    if first_touched is None:
-        return spark.createDataFrame([(None, None, 0, 0, 0)], COUNTS_SCHEMA)
-    store = MartStore(spark, lake.root + "/marts")
-    return _counts_frame(spark, refresh_range(spark, mv, store, first_touched, None, tz))
+    pages = J.read_pages(spark, data_dir)
+    batch = J.batch_id_of(pages)
+    tables = Tables(spark, root or fresh_folder(spark, "restate"), data_dir, job=f"restate-{batch}")
+    J.ingest_pages(tables, pages, J._attempts(spark, data_dir), "ingest_region", "scheduled", batch)
+    appended = V.with_event_time(tables.read(VERSIONS, lambda part: part == batch), tz)
+    first_touched = appended.agg(F.min("event_dt").alias("d")).first()["d"]
+    counts = {"from_dt": None, "to_dt": None, "snapshot_rows": 0, "market_rows": 0, "employer_rows": 0}
+    if first_touched is not None:
+        counts = refresh_range(tables, mart_versions(spark, tables, tz), first_touched, None, tz)
+    tables.commit()
+    return _counts_frame(spark, counts)
 
 
 # ---------------------------------------------------------------- quality gate
 
-def quality_of(counts: dict, unknown_rows: int, avg_coverage: float,
-               unknown_threshold: int = UNKNOWN_ROWS_THRESHOLD, coverage_threshold: float = COVERAGE_THRESHOLD):
-    """(label, critical issues, warnings) of one refresh from its counts and gate inputs."""
-    critical = []
-    for key, code in (("snapshot_rows", "SNAPSHOT"), ("market_rows", "MARKET"), ("employer_rows", "EMPLOYER")):
-        if counts[key] <= 0:
-            critical.append(f"error_code=DQ_CRITICAL_{code}_EMPTY")
-    warnings = []
-    if unknown_rows >= unknown_threshold:
-        warnings.append(f"warning_code=DQ_UNKNOWN_BUCKET_PRESENT rows={unknown_rows}")
-    if avg_coverage < coverage_threshold:
-        warnings.append(f"warning_code=DQ_LOW_SALARY_COVERAGE avg_salary_coverage_pct={avg_coverage:.2f}")
-    label = "failed" if critical else "warning" if warnings else "ok"
-    return label, critical, warnings
-
-
-def gate_inputs(store: MartStore, date_from, date_to) -> tuple[int, float]:
-    """Unknown-bucket rows and mean coverage of the stored market mart in a range."""
-    market = store.read(MARKET)
-    if market is None:
-        return 0, 0.0
-    row = M.mart_dq_inputs(market.filter(F.col("dt").between(F.lit(date_from), F.lit(date_to)))).first()
-    return int(row["unknown_bucket_rows"]), float(row["avg_salary_coverage_pct"])
+def judged(refreshed: DataFrame, unknown_threshold: int = UNKNOWN_ROWS_THRESHOLD,
+           coverage_threshold: float = COVERAGE_THRESHOLD) -> DataFrame:
+    """Label refreshes ok, warning or failed: adds quality_label, critical_issues and warnings (coded texts).
+
+    refreshed: snapshot_rows, market_rows, employer_rows, unknown_bucket_rows and avg_salary_coverage_pct."""
+    critical = F.array_compact(F.array(*[
+        F.when(F.col(f"{mart}_rows") <= 0, F.lit(f"error_code=DQ_CRITICAL_{mart.upper()}_EMPTY"))
+        for mart in ("snapshot", "market", "employer")]))
+    warnings = F.array_compact(F.array(
+        F.when(F.col("unknown_bucket_rows") >= unknown_threshold,
+               F.format_string("warning_code=DQ_UNKNOWN_BUCKET_PRESENT rows=%d", "unknown_bucket_rows")),
+        F.when(F.col("avg_salary_coverage_pct") < coverage_threshold,
+               F.format_string("warning_code=DQ_LOW_SALARY_COVERAGE avg_salary_coverage_pct=%.2f", "avg_salary_coverage_pct"))))
+    return refreshed.withColumns({"critical_issues": critical, "warnings": warnings}).withColumn(
+        "quality_label", F.when(F.size("critical_issues") > 0, "failed").when(F.size("warnings") > 0, "warning").otherwise("ok"))
+
+
+def judge(tables: Tables, counts: dict) -> DataFrame:
+    """One judged row: the counts of a refresh and the gate inputs of its days in the market mart."""
+    frame = _counts_frame(tables.spark, counts)
+    if not counts["market_rows"]:
+        return judged(frame.withColumns({"unknown_bucket_rows": F.lit(0).cast("bigint"), "avg_salary_coverage_pct": F.lit(0.0)}))
+    return judged(frame.crossJoin(M.mart_dq_inputs(tables.read_days(MARKET, counts["from_dt"], counts["to_dt"]))))
 
 
 def evaluate_quality(spark: SparkSession, data_dir: str, date_from=DEFAULT_DATE_FROM, date_to=DEFAULT_DATE_TO,
-                     store_root: str | None = None, tz: str = BUSINESS_TZ) -> DataFrame:
+                     root: str | None = None, tz: str = BUSINESS_TZ) -> DataFrame:
     """Refresh a range and label it ok / warning / failed with coded messages."""
-    store = MartStore(spark, store_root or fresh_folder(spark, "marts"))
-    counts = refresh_range(spark, mart_versions(spark, data_dir, tz), store, date_from, date_to, tz)
-    unknown, coverage = (0, 0.0) if counts["snapshot_rows"] == 0 else gate_inputs(store, counts["from_dt"], counts["to_dt"])
-    label, critical, warnings = quality_of(counts, unknown, coverage)
-    return spark.createDataFrame([(label, critical, warnings, unknown)],
-                                 "quality_label string, critical_issues array<string>, warnings array<string>, "
-                                 "unknown_bucket_rows bigint")
+    tables = Tables(spark, root or fresh_folder(spark, "marts"), data_dir)
+    counts = refresh_range(tables, mart_versions(spark, tables, tz), date_from, date_to, tz)
+    tables.commit()
+    return judge(tables, counts).select("quality_label", "critical_issues", "warnings", "unknown_bucket_rows")
 
 
 # ---------------------------------------------------------------- per-run markers
 
 def run_day(runs: DataFrame, as_of: str = DEFAULT_AS_OF, tz: str = BUSINESS_TZ) -> DataFrame:
     """The business day each run refreshes and its UTC bounds."""
-    from ..functions.timecols import instant
     day = local_date(F.coalesce(F.col("window_to"), F.col("started_at"), instant(as_of)), tz)
     return runs.select("run_id", day.alias("date_from"), day.alias("date_to"),
                        local_midnight_utc(day, tz).alias("utc_from"),
@@ -183,37 +174,31 @@ def one_day_counts(mv: DataFrame, days: DataFrame, tz: str = BUSINESS_TZ) -> Dat
     return out.withColumn("avg_salary_coverage_pct", F.coalesce("avg_salary_coverage_pct", F.lit(0.0)))
 
 
-def quality_label_column() -> F.Column:
-    """The label of :func:`quality_of` as a Column over count columns."""
-    critical = (F.col("snapshot_rows") <= 0) | (F.col("market_rows") <= 0) | (F.col("employer_rows") <= 0)
-    warning = ((F.col("unknown_bucket_rows") >= UNKNOWN_ROWS_THRESHOLD)
-               | (F.col("avg_salary_coverage_pct") < COVERAGE_THRESHOLD))
-    return F.when(critical, F.lit("failed")).when(warning, F.lit("warning")).otherwise(F.lit("ok"))
+MARKER_COLUMNS = ["run_id", "date_from", "date_to", "quality_label", "snapshot_rows", "market_rows", "employer_rows",
+                  "report_status", "warning_code", "critical_issues", "warnings"]
 
 
-def quality_markers(spark: SparkSession, data_dir: str, tz: str = BUSINESS_TZ) -> DataFrame:
-    """One quality marker row per mart run."""
-    runs = read_table(spark, data_dir, "pipeline_runs").filter(F.col("dag_id") == "marts_refresh")
-    windows = run_day(runs, tz=tz)
-    counts = one_day_counts(mart_versions(spark, data_dir, tz), windows.select(F.col("date_from").alias("dt")), tz)
-    j = windows.join(counts, windows["date_from"] == counts["dt"], "left")
+def markers_of(judged_runs: DataFrame) -> DataFrame:
+    """Quality markers of judged refreshes (run_id, date_from, date_to and the columns of ``judged``)."""
     status = F.when(F.col("market_rows") == 0, F.lit("no_data")).otherwise(F.lit("ok"))
-    return j.select("run_id", "date_from", "date_to", quality_label_column().alias("quality_label"),
-                    "snapshot_rows", "market_rows", "employer_rows", status.alias("report_status"),
-                    F.when(status == "no_data", F.lit("EXCEL_NO_DATA")).alias("warning_code"))
+    return judged_runs.withColumn("report_status", status).withColumn(
+        "warning_code", F.when(F.col("report_status") == "no_data", F.lit("EXCEL_NO_DATA"))).select(*MARKER_COLUMNS)
+
+
+def write_markers(markers: DataFrame, root: str) -> DataFrame:
+    """Write one JSON document per run, in a folder named after it, and read them back."""
+    markers.repartition("run_id").write.mode("overwrite").partitionBy("run_id").json(root)
+    return markers.sparkSession.read.schema(markers.schema).json(root).select(*MARKER_COLUMNS)
 
 
 def quality_marker(spark: SparkSession, data_dir: str, marker_root: str | None = None,
                    tz: str = BUSINESS_TZ) -> DataFrame:
-    """Write one JSON marker per mart run (a folder per run_id) and return them."""
-    markers = quality_markers(spark, data_dir, tz)
-    root = marker_root or fresh_folder(spark, "quality-markers")
-    markers.repartition("run_id").write.mode("overwrite").partitionBy("run_id").json(root)
-    return spark.read.schema("date_from date, date_to date, quality_label string, snapshot_rows bigint, "
-                             "market_rows bigint, employer_rows bigint, report_status string, "
-                             "warning_code string, run_id string").json(root).select(
-        "run_id", "date_from", "date_to", "quality_label", "snapshot_rows", "market_rows", "employer_rows",
-        "report_status", "warning_code")
+    """Write one JSON marker per mart run: its day, label, issues, warnings, row counts and report status."""
+    runs = read_table(spark, data_dir, "pipeline_runs").filter(F.col("dag_id") == "marts_refresh")
+    windows = run_day(runs, tz=tz)
+    counts = one_day_counts(mart_versions(spark, data_dir, tz), windows.select(F.col("date_from").alias("dt")), tz)
+    markers = markers_of(judged(windows.join(counts, windows["date_from"] == counts["dt"], "left")))
+    return write_markers(markers, marker_root or fresh_folder(spark, "quality-markers")).drop("critical_issues", "warnings")
 
 
 # ---------------------------------------------------------------- run status of mart runs
@@ -272,106 +257,119 @@ def mart_run_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the daily mart run
 
-def business_report(spark: SparkSession, data_dir: str, out_root: str, as_of: str = DEFAULT_AS_OF,
-                    tz: str = BUSINESS_TZ) -> DataFrame:
-    """Write the business report tables (summary, three top-10 lists, exceptions)
-    under ``out_root`` and return the one-row report card."""
-    card = BZ.kpi_values(spark, data_dir, as_of, tz)
-    mv, f, t, empty = BZ.span(spark, data_dir, tz)
-    status = "no_data" if empty else "ok"
-    lists = {"top_regions": BZ.top_regions(spark, data_dir, tz=tz),
-             "top_professions": BZ.top_professions(spark, data_dir, tz=tz),
-             "top_employers": BZ.top_employers(spark, data_dir, tz=tz),
-             "exceptions": BZ.recent_exceptions(spark, data_dir, tz=tz)}
-    counts = {}
-    for name, df in lists.items():
-        df.write.mode("overwrite").parquet(f"{out_root}/{name}")
-        counts[name] = spark.read.parquet(f"{out_root}/{name}").count()
-    summary = BZ.kpi_cards(spark, data_dir, as_of, tz).withColumn("report_status", F.lit(status))
-    summary.write.mode("overwrite").parquet(f"{out_root}/summary")
+def business_report(tables: Tables, as_of: str = DEFAULT_AS_OF, tz: str = BUSINESS_TZ) -> DataFrame:
+    """Write the business report tables (summary, three top-10 lists, exceptions) and return the one-row report card.
+
+    All of them read one stored snapshot of the last eight days."""
+    spark = tables.spark
+    snap, day = BZ.latest_days(spark, tables, tz, days_back=7)
+    status = "no_data" if snap is None else "ok"
+    recent = (None if snap is None else stored(snap, "recent-days"), day)
+    card = BZ.kpi_values(spark, tables, as_of, tz, recent)
+    rows = {name: tables.replace(f"report_{name}", view(spark, tables, tz=tz, recent=recent)) for name, view in (
+        ("top_regions", BZ.top_regions), ("top_professions", BZ.top_professions), ("top_employers", BZ.top_employers),
+        ("exceptions", BZ.recent_exceptions))}
+    tables.replace("report_summary", BZ.kpi_frame(spark, card).withColumn("report_status", F.lit(status)))
     row = (status, card["dt"], card["active_vacancies_today"], card["new_vacancies_today"],
-           card["closed_vacancies_today"], card["net_change_today"], counts["top_regions"],
-           counts["top_professions"], counts["top_employers"], counts["exceptions"])
+           card["closed_vacancies_today"], card["net_change_today"], *rows.values())
     return spark.createDataFrame([row], "report_status string, dt date, active_vacancies_today int, "
                                         "new_vacancies_today int, closed_vacancies_today int, net_change_today int, "
                                         "top_regions_rows int, top_professions_rows int, top_employers_rows int, "
                                         "exceptions_rows int")
 
 
-def business_health_report(spark: SparkSession, data_dir: str, out_root: str | None = None,
+def business_health_report(spark: SparkSession, data_dir: str, root: str | None = None,
                            as_of: str = DEFAULT_AS_OF, tz: str = BUSINESS_TZ) -> DataFrame:
     """Build and write the business report tables."""
-    return business_report(spark, data_dir, out_root or fresh_folder(spark, "report"), as_of, tz)
+    tables = Tables(spark, root or fresh_folder(spark, "report"), data_dir)
+    report = business_report(tables, as_of, tz)
+    tables.commit()
+    return report
 
 
-def stg_marts_run(spark: SparkSession, data_dir: str, date_from="2026-02-22", date_to="2026-02-22",
-                  run_id: str = "marts__check", out_root: str | None = None, tz: str = BUSINESS_TZ) -> DataFrame:
-    """The daily mart job: refresh the day, gate on quality, write the report
-    (unless failed), write the quality marker and upsert the run record."""
-    root = out_root or fresh_folder(spark, "marts-run")
-    store = MartStore(spark, root + "/marts")
-    started = _dt.datetime.now(_dt.timezone.utc)
-    failed_steps: list[str] = []
-    counts = {"from_dt": _as_date(date_from), "to_dt": _as_date(date_to),
-              "snapshot_rows": 0, "market_rows": 0, "employer_rows": 0}
+def _cause(step: str, error: Exception) -> str:
+    return f"{step}: {type(error).__name__}: {str(error).splitlines()[0] if str(error) else ''}"
+
+
+def run_marts(tables: Tables, date_from, date_to, run_id: str, as_of: str = DEFAULT_AS_OF, tz: str = BUSINESS_TZ) -> dict:
+    """Refresh the marts of the days, judge them, write the report unless the label is 'failed', the quality marker
+    and the run record. A failed step ends up in the record with its cause. Returns the record's main fields."""
+    spark, started = tables.spark, _dt.datetime.now(_dt.timezone.utc)
+    failed: dict[str, str] = {}
+    counts = {"from_dt": _as_date(date_from), "to_dt": _as_date(date_to), "snapshot_rows": 0, "market_rows": 0, "employer_rows": 0}
     try:
-        counts = refresh_range(spark, mart_versions(spark, data_dir, tz), store, date_from, date_to, tz)
-    except Exception:
-        failed_steps.append("refresh_marts")
-    unknown, coverage = (0, 0.0)
-    if not failed_steps and counts["snapshot_rows"] > 0:
-        unknown, coverage = gate_inputs(store, counts["from_dt"], counts["to_dt"])
-    label, critical, warnings = quality_of(counts, unknown, coverage)
-    if failed_steps:
-        label = "failed"
-    report_path = root + "/report"
+        counts = refresh_range(tables, mart_versions(spark, tables, tz), date_from, date_to, tz)
+    except Exception as error:
+        failed["refresh_marts"] = _cause("refresh_marts", error)
+    verdict = judge(tables, counts).first()
+    label = "failed" if failed else verdict["quality_label"]
     if label != "failed":
         try:
-            business_report(spark, data_dir, report_path, tz=tz)
-        except Exception:
-            failed_steps.append("business_health_report")
-    report_status = "no_data" if counts["market_rows"] == 0 else "ok"
-    marker = spark.createDataFrame(
-        [(run_id, counts["from_dt"], counts["to_dt"], label, critical, warnings, counts["snapshot_rows"],
-          counts["market_rows"], counts["employer_rows"], report_status,
-          "EXCEL_NO_DATA" if report_status == "no_data" else None)],
-        "run_id string, date_from date, date_to date, quality_label string, critical_issues array<string>, "
-        "warnings array<string>, snapshot_rows bigint, market_rows bigint, employer_rows bigint, "
-        "report_status string, warning_code string")
-    marker_path = f"{root}/quality_marker/{run_id}"
-    marker.coalesce(1).write.mode("overwrite").json(marker_path)
-    finished = _dt.datetime.now(_dt.timezone.utc)
-    record = spark.createDataFrame(
-        [(run_id, failed_steps, label, critical, warnings, counts["snapshot_rows"], counts["market_rows"],
-          counts["employer_rows"], started, finished, [f"report={report_path}", f"marker={marker_path}"])],
-        "run_id string, failed_steps array<string>, quality_label string, issues array<string>, "
-        "warnings array<string>, snapshot_rows bigint, market_rows bigint, employer_rows bigint, "
-        "started_at timestamp, finished_at timestamp, outputs array<string>")
-    record = record.select(
-        "run_id", pipeline_status(F.col("failed_steps"), F.col("quality_label")).alias("status"), "quality_label",
-        F.col("snapshot_rows").cast("int").alias("items_extracted"),
-        F.col("market_rows").cast("int").alias("raw_rows_inserted"),
-        F.col("employer_rows").cast("int").alias("quarantine_rows"),
-        mart_run_summary(F.col("failed_steps"), F.col("issues"), F.col("warnings"), F.col("quality_label"),
-                         F.col("outputs")).alias("error_summary"),
-        "started_at", "finished_at")
-    existing = read_table(spark, data_dir, "pipeline_runs")
-    new = record.select(
-        "run_id", F.lit("marts_refresh").alias("dag_id"), F.lit("scheduled").alias("run_type"), "status",
-        F.lit("jobs_portal").alias("source_system"), "started_at", F.col("started_at").alias("created_at"),
-        "finished_at", local_midnight_utc(F.lit(counts["from_dt"]), tz).alias("window_from"),
-        local_midnight_utc(F.lit(counts["to_dt"]), tz, LAST_MICRO_OF_DAY).alias("window_to"),
-        F.lit(None).cast("timestamp").alias("max_source_modified_at"),
-        F.lit(None).cast("timestamp").alias("max_ingested_at"),
+            business_report(tables, as_of, tz)
+        except Exception as error:
+            failed["business_health_report"] = _cause("business_health_report", error)
+    schema = ("run_id string, date_from date, date_to date, quality_label string, critical_issues array<string>, warnings array<string>, "
+              "snapshot_rows bigint, market_rows bigint, employer_rows bigint, failed_steps array<string>, outputs array<string>, "
+              "started_at timestamp, finished_at timestamp")
+    marker_root = f"{tables.root}/quality_markers/{run_id}"
+    outputs = [f"marker={marker_root}"] + ([] if label == "failed" else [f"report={tables.root}"])
+    run = spark.createDataFrame([(
+        run_id, counts["from_dt"], counts["to_dt"], label, verdict["critical_issues"] + list(failed.values()), verdict["warnings"],
+        counts["snapshot_rows"], counts["market_rows"], counts["employer_rows"], list(failed), outputs, started,
+        _dt.datetime.now(_dt.timezone.utc))], schema)
+    write_markers(markers_of(run), marker_root)
+    record = run.select(
+        "run_id", F.lit("marts_refresh").alias("dag_id"), F.lit("scheduled").alias("run_type"),
+        pipeline_status(F.col("failed_steps"), F.col("quality_label")).alias("status"), F.lit("jobs_portal").alias("source_system"),
+        "started_at", F.col("started_at").alias("created_at"), "finished_at",
+        local_midnight_utc(F.col("date_from"), tz).alias("window_from"),
+        local_midnight_utc(F.col("date_to"), tz, LAST_MICRO_OF_DAY).alias("window_to"),
+        *[F.lit(None).cast("timestamp").alias(c) for c in ("max_source_modified_at", "max_ingested_at")],
         (F.unix_seconds("finished_at") - F.unix_seconds("started_at")).cast("int").alias("duration_sec"),
         *[F.lit(0).alias(c) for c in ("requests_total", "requests_success", "http_429_count", "http_5xx_count",
                                       "parse_error_count", "raw_rows_skipped_conflict")],
-        "items_extracted", "raw_rows_inserted", "quarantine_rows", "error_summary")
-    merged = J.merge_run_log(existing.select(*J.RUN_RECORD_COLUMNS), new.select(*J.RUN_RECORD_COLUMNS))
-    merged.write.mode("overwrite").parquet(root + "/pipeline_runs")
-    return (record.join(spark.read.parquet(root + "/pipeline_runs").select("run_id"), "run_id", "left_semi")
-            .select("run_id", "status", "quality_label", "items_extracted", "raw_rows_inserted", "quarantine_rows",
-                    "error_summary"))
+        F.col("snapshot_rows").cast("int").alias("items_extracted"), F.col("market_rows").cast("int").alias("raw_rows_inserted"),
+        F.col("employer_rows").cast("int").alias("quarantine_rows"),
+        mart_run_summary(F.col("failed_steps"), F.col("critical_issues"), F.col("warnings"), F.col("quality_label"),
+                         F.col("outputs")).alias("error_summary"))
+    tables.replace(RUNS, J.merge_run_log(tables.read(RUNS), record))
+    return record.first().asDict() | {"quality_label": label, "from_dt": counts["from_dt"]}
+
+
+def stg_marts_run(spark: SparkSession, data_dir: str, date_from="2026-02-22", date_to="2026-02-22",
+                  run_id: str = "marts__check", root: str | None = None, tz: str = BUSINESS_TZ) -> DataFrame:
+    """The daily mart job: refresh the day, gate on quality, write the report
+    (unless failed), write the quality marker and upsert the run record."""
+    tables = Tables(spark, root or fresh_folder(spark, "marts-run"), data_dir)
+    label = run_marts(tables, date_from, date_to, run_id, tz=tz)["quality_label"]
+    tables.commit()
+    return tables.read(RUNS).filter(F.col("run_id") == run_id).select(
+        "run_id", "status", F.lit(label).alias("quality_label"), "items_extracted", "raw_rows_inserted", "quarantine_rows", "error_summary")
+
+
+def scheduled_cycle(spark: SparkSession, data_dir: str, as_of: str = J.DEFAULT_ADVANCE_AS_OF, root: str | None = None,
+                    tz: str = BUSINESS_TZ) -> DataFrame:
+    """The whole scheduled job: ingest the landed pages, load the current state, refresh and judge the marts of the
+    pages' last day, build the report and advance the cursors.
+
+    All tables change with one commit. A job that stops before it leaves the old state, and continues from its last
+    finished write when it is started again."""
+    pages = J.read_pages(spark, data_dir)
+    batch = J.batch_id_of(pages)
+    tables = Tables(spark, root or fresh_folder(spark, "scheduled"), data_dir, job=f"scheduled-{batch}")
+    records = J.ingest_pages(tables, pages, J._attempts(spark, data_dir), "ingest_region", "scheduled", f"{batch}-{tables.version}")
+    done = records.agg(F.coalesce(F.sum("raw_rows_inserted"), F.lit(0)), F.coalesce(F.sum("quarantine_rows"), F.lit(0)),
+                       F.max("window_to").alias("last")).select(
+        "*", local_date(F.coalesce("last", instant(as_of)), tz).alias("day")).first()
+    state = ST.load_state(tables)
+    marts = run_marts(tables, done["day"], done["day"], f"marts__{batch}", as_of, tz)
+    J.write_cursors(tables, stored(C.advance(tables.read(CURSORS), J.finished_windows(records), as_of), "cursors"), batch)
+    tables.commit()
+    return spark.createDataFrame(
+        [(done["day"], done[0], done[1], state["inserted"], state["updated"], marts["items_extracted"], marts["raw_rows_inserted"],
+          marts["quarantine_rows"], marts["quality_label"], marts["status"])],
+        "dt date, versions_inserted bigint, items_quarantined bigint, state_inserted bigint, state_updated bigint, "
+        "snapshot_rows bigint, market_rows bigint, employer_rows bigint, quality_label string, status string")
 
 
 # Reference SQL (DuckDB) of the row counts the refresh jobs write.

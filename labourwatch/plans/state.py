@@ -3,14 +3,13 @@ upsert, quality summary, rule checks and the write gate."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import dims as D
 from ..operators import state as S
-from ..session import fresh_folder
+from ..session import fresh_folder, stored
+from ..sinks.tables import STATE, STATUS_MAP, Tables
 from ..sources.tables import read_table
 from .common import DEFAULT_AS_OF, SQL_CURRENCY, SQL_PARSE_SALARY, SQL_PAYLOAD_FIELDS, SQL_REGION
 
@@ -20,27 +19,32 @@ def _inputs(spark: SparkSession, data_dir: str):
             read_table(spark, data_dir, "status_map"))
 
 
-def write_table(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
-    """Write a new version of a table that ``df`` may read from: the rows go to a
-    staging folder first (cutting the lineage), then replace the target."""
-    staging = f"{target.rstrip('/')}.__staging-{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+LOADS = "vacancy_state_loads"
 
 
-def load_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current-state table after merging the latest version of every vacancy."""
-    versions, state, status_map = _inputs(spark, data_dir)
-    return S.merge(state, S.candidates(versions, status_map))
+def _tables(spark: SparkSession, data_dir: str, root: str | None) -> Tables:
+    return Tables(spark, root or fresh_folder(spark, "state"), data_dir)
+
+
+def load_state(tables: Tables) -> dict:
+    """Merge the latest version of every vacancy into the current-state table; write the table and the
+    load's counts (processed, inserted, updated), and return these."""
+    spark = tables.spark
+    versions, state, status_map = _inputs(spark, tables)
+    # Merged once; the table and the counts both read it.
+    merged = stored(S.merged(S.merge_plan(state, S.candidates(versions, status_map))), "merged-state")
+    tables.replace(STATE, merged.select(*S.TABLE_COLUMNS))
+    counts = merged.agg(*S.plan_counts())
+    tables.append(LOADS, counts, f"load-{tables.version}")
+    return counts.first().asDict()
 
 
-def stg_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the latest versions into the current-state table, write it to
-    ``target`` (a fresh folder by default) and return the listed columns."""
-    merged = load_state(spark, data_dir)
-    written = write_table(spark, merged, target or fresh_folder(spark, "vacancy_state"))
-    return written.select(*S.STATE_COLUMNS)
+def stg_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the latest versions into the current-state table and return its main columns."""
+    tables = _tables(spark, data_dir, root)
+    load_state(tables)
+    tables.commit()
+    return tables.read(STATE).select(*S.STATE_COLUMNS)
 
 
 def upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,28 +53,26 @@ def upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.merge_counts(state, S.candidates(versions, status_map))
 
 
-def stg_fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Legacy rows with the documented defaults filled in."""
-    filled = S.fill_defaults(read_table(spark, data_dir, "vacancy_state"))
-    return filled.select("vacancy_id", "source_system", "run_id", "source_modified_at", "last_raw_ingested_at",
-                         "stg_updated_at", "region_raw", "status_raw", "employer_key")
+def stg_fill_defaults(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Fill the documented defaults into legacy rows, rewrite the table and return the columns that can have changed."""
+    tables = _tables(spark, data_dir, root)
+    tables.replace(STATE, S.fill_defaults(tables.read(STATE)))
+    tables.commit()
+    return tables.read(STATE).select(
+        "vacancy_id", "source_system", "run_id", "source_modified_at", "last_raw_ingested_at",
+        "stg_updated_at", "region_raw", "status_raw", "employer_key")
 
 
-def stg_renormalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status, salary and currency recomputed from the stored raw columns."""
-    _, state, status_map = _inputs(spark, data_dir)
-    return S.renormalize(state, status_map).select("vacancy_id", *S.RENORMALIZED, "changed")
-
-
-def renormalize_table(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    """Write the table with only the changed rows replaced (unchanged rows are
-    copied as stored)."""
-    _, state, status_map = _inputs(spark, data_dir)
-    r = S.renormalize(state, status_map)
-    stored = state.select(*S.TABLE_COLUMNS)
-    out = (r.filter(F.col("changed")).select(*S.TABLE_COLUMNS)
-           .unionByName(stored.join(r.filter(~F.col("changed")).select("vacancy_id"), "vacancy_id", "left_semi")))
-    return write_table(spark, out, target)
+def stg_renormalize(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Recompute status, salary and currency from the stored raw columns; rows that change are replaced, all others
+    stay as stored. Returns every row with the recomputed values and whether it changed."""
+    tables = _tables(spark, data_dir, root)
+    found = stored(S.renormalize(tables.read(STATE), tables.read(STATUS_MAP)), "renormalized")
+    # Unchanged rows hold their recomputed values already, so one read gives the whole table.
+    if not found.filter("changed").isEmpty():
+        tables.replace(STATE, found.select(*S.TABLE_COLUMNS))
+    tables.commit()
+    return found.select("vacancy_id", *S.RENORMALIZED, "changed")
 
 
 # Dictionary overrides: (raw status as normalised, status, active flag).
@@ -81,10 +83,13 @@ STATUS_OVERRIDES = [
 ]
 
 
-def status_map_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status dictionary with the override rows applied."""
+def status_map_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Apply the override rows to the status dictionary, write it and return it."""
+    tables = _tables(spark, data_dir, root)
     overrides = spark.createDataFrame(STATUS_OVERRIDES, "status_raw_norm string, status_norm string, is_active boolean")
-    return D.status_map_upsert(read_table(spark, data_dir, "status_map"), overrides)
+    tables.replace(STATUS_MAP, D.status_map_upsert(tables.read(STATUS_MAP), overrides))
+    tables.commit()
+    return tables.read(STATUS_MAP)
 
 
 def stg_dq_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -98,21 +103,26 @@ def check_constraints(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
                                read_table(spark, data_dir, "pipeline_runs"), as_of)
 
 
-def gated_write(spark: SparkSession, state: DataFrame, runs: DataFrame, target: str,
-                as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Write ``state`` to ``target`` only when no rule is broken; return the broken
+def gated_write(tables: Tables, state: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Make ``state`` the current-state table only when no rule is broken; return the broken
     rules (empty when written). The rule counts are seven rows."""
-    broken = S.check_constraints(state, runs, as_of).filter(F.col("violations") > 0)
-    rows = broken.collect()
+    spark = tables.spark
+    rows = S.check_constraints(state, tables.read("pipeline_runs"), as_of).filter(F.col("violations") > 0).collect()
     if not rows:
-        write_table(spark, state, target)
+        tables.replace(STATE, state)
+        tables.commit()
     return spark.createDataFrame(rows, "rule string, violations bigint")
 
 
-def stg_dq_gate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stg_dq_gate(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Gate the write of the current-state table on the rules."""
-    return gated_write(spark, read_table(spark, data_dir, "vacancy_state"),
-                       read_table(spark, data_dir, "pipeline_runs"), target or fresh_folder(spark, "vacancy_state"))
+    tables = _tables(spark, data_dir, root)
+    return gated_write(tables, tables.read(STATE))
+
+
+def state_sync_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vacancies whose current-state row is missing, outdated, ahead of the version log or without any version there."""
+    return S.out_of_step(read_table(spark, data_dir, "vacancy_versions"), read_table(spark, data_dir, STATE))
 
 
 def stg_stepwise_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,13 +59,16 @@ def backoff_seconds(attempt_no: int, base: float) -> float:
 
 
 def count_items(body: str | None):
-    """Number of elements of results.vacancies, or None when the body is unusable."""
+    """Number of objects in results.vacancies, 0 without such a list, or None when the body is no JSON object."""
     try:
         doc = json.loads(body)
-        items = doc["results"]["vacancies"]
-        return len(items) if isinstance(items, list) else None
-    except (TypeError, ValueError, KeyError):
+    except (TypeError, ValueError):
         return None
+    if not isinstance(doc, dict):
+        return None
+    results = doc.get("results")
+    items = results.get("vacancies") if isinstance(results, dict) else None
+    return sum(isinstance(item, dict) for item in items) if isinstance(items, list) else 0
 
 
 class RegionWindow(InputPartition):

@@ -1,9 +1,9 @@
 """The ingest job over landed pages read as a stream.
 
 Each micro-batch runs the batch ingest (``plans.ingest.ingest_into``) against
-everything appended before it. Its writes are keyed by a batch id derived from
-the micro-batch's pages, so a micro-batch retried after a failure rewrites the
-same partitions instead of appending twice; the checkpoint makes a restarted
+everything appended before it. Its versions form a part named after the
+micro-batch's pages, so a micro-batch retried after a failure replaces that
+part instead of appending twice; the checkpoint makes a restarted
 query resume after the last committed micro-batch. Version uniqueness is
 unbounded, so it is enforced with an anti-join against the stored log rather
 than with watermark-limited streaming deduplication.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..operators import ingest as I
 from ..plans import ingest as J
 from ..session import fresh_folder
-from ..sinks.lake import VERSIONS, Lake
+from ..sinks.tables import VERSIONS, Tables
 from ..sources.pages import PAGE_SCHEMA
 from ..sources.tables import table_path
 
@@ -37,7 +37,7 @@ def page_stream(spark: SparkSession, path: str, files_per_trigger: int | None =
     return reader.parquet(stream_source_path(path))
 
 
-def run_stream_ingest(spark: SparkSession, data_dir: str, lake_root: str, checkpoint: str,
+def run_stream_ingest(spark: SparkSession, data_dir: str, root: str, checkpoint: str,
                       pages_path: str | None = None, files_per_trigger: int | None = None,
                       timeout_sec: int | None = None) -> None:
     """Ingest every page available now, micro-batch by micro-batch, then stop.
@@ -47,7 +47,7 @@ def run_stream_ingest(spark: SparkSession, data_dir: str, lake_root: str, checkp
         pages = batch.persist()
         try:
             if not pages.isEmpty():
-                J.ingest_into(spark, data_dir, lake_root, pages, advance_cursors=False)
+                J.ingest_into(spark, data_dir, root, pages, advance_cursors=False)
         finally:
             pages.unpersist()
 
@@ -65,19 +65,20 @@ def run_stream_ingest(spark: SparkSession, data_dir: str, lake_root: str, checkp
         raise query.exception()
 
 
-def appended_versions(spark: SparkSession, lake_root: str) -> DataFrame:
+def appended_versions(spark: SparkSession, root: str) -> DataFrame:
     """The versions the stream appended, with the raw_append columns."""
-    rows = Lake(spark, lake_root).read(VERSIONS)
-    if rows is None:
+    tables = Tables(spark, root)
+    if not tables.has(VERSIONS):
         return spark.createDataFrame([], "source_system string, vacancy_id string, source_modified_at_raw string, "
                                          "page_uid bigint, item_pos int")
+    rows = tables.read(VERSIONS, lambda part: part != "stored")
     return rows.select(*I.VERSION_KEY, "page_uid", F.col("item_pos").cast("int"))
 
 
-def streaming_ingest(spark: SparkSession, data_dir: str, lake_root: str | None = None,
+def streaming_ingest(spark: SparkSession, data_dir: str, root: str | None = None,
                      checkpoint: str | None = None) -> DataFrame:
     """Run the streaming ingest over the landed pages and return the appended versions."""
-    root = lake_root or fresh_folder(spark, "stream-ingest")
+    root = root or fresh_folder(spark, "stream-ingest")
     run_stream_ingest(spark, data_dir, root, checkpoint or root + "/_checkpoint")
     return appended_versions(spark, root)
 

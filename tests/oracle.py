@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("vacancy_versions", "api_pages", "http_attempts", "vacancy_state", "status_map",
-          "pipeline_runs", "cursor_state")
+          "pipeline_runs", "cursor_state", "recorded_responses", "documents")
 
 
 def duck(data_dir: str):

@@ -1,6 +1,6 @@
 """Laws and brute-force checks for jobs whose result has no simple SQL form:
 replay safety of the ingest, the one-pass stepwise load against a run-by-run
-fold, day-range overwrite, cursor replay, content hashes and cursor monotony."""
+fold, cursor replay, content hashes and cursor monotony."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from labourwatch.operators import state as S
 from labourwatch.plans import cursors, ingest
-from labourwatch.sinks.marts import MartStore
+from labourwatch.sinks.tables import Tables
 from labourwatch.sources.tables import read_table
 
 
@@ -32,27 +32,34 @@ def _scratch(prefix):
 
 
 def test_ingest_replay_inserts_nothing_new(spark, sf001):
-    lake = _scratch("lake-")
-    first = {r["run_id"]: r.asDict() for r in ingest.incremental_ingest(spark, sf001, lake).collect()}
-    stored = spark.read.parquet(f"{lake}/vacancy_versions").count()
-    quarantined = spark.read.parquet(f"{lake}/quarantine").count()
-    second = {r["run_id"]: r.asDict() for r in ingest.incremental_ingest(spark, sf001, lake).collect()}
+    root = _scratch("ingest-")
+
+    def counts():
+        tables = Tables(spark, root)
+        return [tables.read(name).count() for name in ("vacancy_versions", "quarantine", "pipeline_runs", "cursor_state", "cursor_history")]
+    before = read_table(spark, sf001, "vacancy_versions").count()
+    first = {r["run_id"]: r.asDict() for r in ingest.incremental_ingest(spark, sf001, root).collect()}
+    stored = counts()
+    second = {r["run_id"]: r.asDict() for r in ingest.incremental_ingest(spark, sf001, root).collect()}
     assert first == second
-    assert spark.read.parquet(f"{lake}/vacancy_versions").count() == stored
-    assert spark.read.parquet(f"{lake}/quarantine").count() == quarantined
+    assert counts() == stored
     for r in first.values():
         assert r["items_extracted"] == r["raw_rows_inserted"] + r["raw_rows_skipped_conflict"] + r["quarantine_rows"]
-    assert stored == ingest.raw_append(spark, sf001).count()
+    assert stored[0] - before == ingest.raw_append(spark, sf001).count()
 
 
 def test_appended_versions_are_then_known(spark, odd):
-    lake = _scratch("lake-")
-    ingest.ingest_into(spark, odd, lake, advance_cursors=False)
-    from labourwatch.sinks.lake import Lake
-    log = ingest.version_log(spark, odd, Lake(spark, lake))
-    from labourwatch.operators import ingest as I
-    again = I.raw_append_rows(ingest._envelope(ingest.read_pages(spark, odd)), log, 0)
-    assert again.count() == 0
+    root = _scratch("append-")
+    old = read_table(spark, odd, "vacancy_versions")
+    assert ingest.raw_append(spark, odd, root).count() > 0
+    log = Tables(spark, root).read("vacancy_versions")
+    new = log.join(old.select("id").distinct(), "id", "left_anti")
+    # Ids are above all older ones and grow in order of arrival.
+    assert new.agg(F.min("id")).first()[0] > old.agg(F.max("id")).first()[0]
+    arrived = [tuple(r) for r in new.orderBy("id").select("ingested_at", "page_uid", "item_pos").collect()]
+    assert arrived == sorted(arrived)
+    assert ingest.raw_append(spark, odd, root).count() == 0
+    assert Tables(spark, root).read("vacancy_versions").count() == log.count()
 
 
 def _key(r):
@@ -103,20 +110,6 @@ def test_load_rerun_changes_nothing(spark, odd):
     assert c["inserted"] + c["updated"] <= c["processed"]
 
 
-def test_range_overwrite_touches_only_its_days(spark):
-    store = MartStore(spark, _scratch("marts-"))
-    d = dt.date
-    # Made-up mart rows for the test: three days, then a restatement of the last
-    # two where one day has become empty.
-    old = spark.createDataFrame([(d(2026, 2, 1), "a", 1), (d(2026, 2, 2), "a", 2), (d(2026, 2, 2), "b", 3),
-                                 (d(2026, 2, 3), "a", 4)], "dt date, k string, v int")
-    assert store.overwrite_days("m", old, "2026-02-01", "2026-02-03") == 4
-    new = spark.createDataFrame([(d(2026, 2, 3), "z", 9)], "dt date, k string, v int")
-    assert store.overwrite_days("m", new, "2026-02-02", "2026-02-03") == 1
-    rows = sorted((r["dt"], r["k"], r["v"]) for r in store.read("m").collect())
-    assert rows == [(d(2026, 2, 1), "a", 1), (d(2026, 2, 3), "z", 9)]
-
-
 def test_cursor_replay_equals_fold(spark, sf001):
     runs = read_table(spark, sf001, "pipeline_runs").filter(
         F.col("dag_id").isin("ingest_region", "ingest_backfill") & F.col("status").isin("success", "partial")

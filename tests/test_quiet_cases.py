@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from labourwatch.plans import health, ingest, marts
 from labourwatch.streaming import ingest as stream_ingest
@@ -20,12 +19,6 @@ def test_backfill_of_an_unknown_region_is_empty(spark, sf0001):
     assert ingest.backfill_ingest(spark, sf0001, region="no such region").count() == 0
 
 
-def test_second_ingest_adds_nothing(spark, sf0001, tmp_path):
-    ingest.incremental_ingest(spark, sf0001, str(tmp_path)).count()
-    again = ingest.incremental_ingest(spark, sf0001, str(tmp_path))
-    assert again.agg(F.count("*")).first()[0] > 0
-
-
 def test_stream_that_runs_out_of_time_raises(spark, sf0001, tmp_path):
     with pytest.raises(TimeoutError):
         stream_ingest.run_stream_ingest(spark, sf0001, str(tmp_path / "lake"), str(tmp_path / "state"), timeout_sec=1)

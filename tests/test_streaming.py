@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from labourwatch.plans import ingest
+from labourwatch.sinks.tables import Tables
 from labourwatch.sources.tables import read_table
 from labourwatch.streaming import ingest as SI
 from labourwatch.streaming import volumes as SV
@@ -42,7 +43,7 @@ def test_stream_ingest_equals_batch_across_restart(spark, sf001):
     got = _keys(SI.appended_versions(spark, lake).collect())
     want = _keys(ingest.raw_append(spark, sf001).collect())
     assert got == want
-    quarantined = spark.read.parquet(f"{lake}/quarantine").count()
+    quarantined = Tables(spark, lake).read("quarantine").count()
     assert quarantined == ingest.quarantine_append(spark, sf001).count()
 
 
