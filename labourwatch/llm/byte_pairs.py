@@ -265,6 +265,11 @@ class Encoding:
                 some, size = [], 0
         return out + self._encode_together(some)
 
+    def forget(self) -> None:
+        """Free the memories of words and token pairs."""
+        self.known.clear()
+        self.transducer.pairs, self.transducer.fits = self.transducer.pairs[:1].copy(), self.transducer.fits[:1].copy()
+
     def decode(self, ids: bytes, part: int = 65_536) -> Iterator[str]:
         """Text of the identifiers, piece by piece; invalid bytes become replacement characters."""
         decoder = codecs.getincrementaldecoder("utf-8")("replace")
@@ -281,7 +286,7 @@ def read_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
 
 @lru_cache(maxsize=2)
 def _encoding(content: bytes) -> Encoding:
-    """One encoding per worker process and rank file, so that its memories serve all tasks."""
+    """One encoding per worker process and rank file, as its states serve all tasks."""
     return Encoding(read_ranks(content.splitlines()))
 
 
@@ -291,8 +296,14 @@ def coders(spark: SparkSession, ranks_path: str):
         content = spark.sparkContext.broadcast(file.read())
 
     @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(_encoding(content.value).encode(texts), dtype=object)
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoding = _encoding(content.value)
+        try:
+            for texts in batches:
+                yield pd.Series(encoding.encode(texts), dtype=object)
+        finally:
+            # Spark keeps the process for other work, which needs the room.
+            encoding.forget()
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:

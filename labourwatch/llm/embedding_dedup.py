@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourwatch.llm.shared import components, in_block_pairs, matrix_components, stored, table, with_row_id
+from labourwatch.llm.shared import components, in_block_pairs, matrix_components, numbered, stored, table
 
 LINES = 24
 MISS = 1e-6
@@ -120,9 +120,9 @@ def near_embeddings(vectors: DataFrame, cosine: float = 0.98, lines: int = LINES
     Rows are linked when their labels are equal and their cosine is at least `cosine`. component_id
     is the least vec_id reachable over links.
     """
-    numbered = with_row_id(vectors.select("vec_id", "embedding", "label"))
+    rows = numbered(vectors.select("vec_id", "embedding", "label"))
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    usable = numbered.where(
+    usable = rows.where(
         F.col("label").isNotNull() & F.col("embedding").isNotNull() & F.forall("embedding", finite)
         & F.exists("embedding", lambda x: x != 0)).withColumn("dim", F.size("embedding"))
     most = usable.groupBy("label", "dim").count().agg(F.max("count")).first()[0] or 0
@@ -136,7 +136,7 @@ def near_embeddings(vectors: DataFrame, cosine: float = 0.98, lines: int = LINES
         .where("links > 0 or row_id <> tied"), "embedding-links")
     joined = components(counted.select(F.col("row_id").alias("a"), F.col("tied").alias("b")))
     links = counted.groupBy(F.col("row_id").alias("node")).agg(F.sum("links").alias("n_links"))
-    linked = numbered.select("row_id", "vec_id").join(
+    linked = rows.select("row_id", "vec_id").join(
         joined.join(links, "node"), F.col("row_id") == F.col("node"), "left")
     least = linked.where("root is not null").groupBy("root").agg(F.min("vec_id").alias("component_id"))
     return linked.join(least, "root", "left").select(

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourwatch.llm.shared import stored, table, with_row_id
+from labourwatch.llm.shared import numbered, stored, table, with_row_id
 
 #: The directory looks at this many leading bits of the hash at most.
 MAX_DEPTH = 16
@@ -41,11 +41,10 @@ FROM d WINDOW g AS (PARTITION BY text_sha256)
 
 
 def index_entries(docs: DataFrame) -> DataFrame:
-    """One entry per row: its number and id, the hash and digest of its text, the text."""
+    """One entry per row of docs (row_id, doc_id, text): its number and id, the hash and digest of its text, the text."""
     text = F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), _SPACES, " ")
     return (
-        with_row_id(docs.select("doc_id", "text"))
-        .select("row_id", "doc_id", text.alias("body"))
+        docs.select("row_id", "doc_id", text.alias("body"))
         .select("row_id", "doc_id", F.xxhash64("body").alias("hash"), F.sha2(F.col("body").cast("binary"), 256).alias("digest"), "body")
     )
 
@@ -73,10 +72,12 @@ def directory(entries: DataFrame, capacity: int = CAPACITY, max_depth: int = MAX
 
 
 def duplicate_groups(docs: DataFrame, capacity: int = CAPACITY, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """Per row of docs (doc_id, text): row_id, doc_id, digest, group_size, keep_id and keep_row.
+    """Per row of docs (doc_id, text): row_id, doc_id, digest, group_size, keep_id and keep_row, the number of the row that stays."""
+    return _groups(with_row_id(docs.select("doc_id", "text")), capacity, max_depth)
 
-    keep_row is the number of the row that stays; see with_row_id for its stability.
-    """
+
+def _groups(docs: DataFrame, capacity: int = CAPACITY, max_depth: int = MAX_DEPTH) -> DataFrame:
+    """As duplicate_groups, for rows that are numbered already."""
     entries = stored(index_entries(docs), "hash-index")
     buckets = stored(directory(entries, capacity, max_depth), "hash-directory")
     first = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_id")
@@ -99,9 +100,9 @@ def duplicate_groups(docs: DataFrame, capacity: int = CAPACITY, max_depth: int =
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of docs, with all their columns, that stay: one of each group of equal texts."""
-    gone = duplicate_groups(docs).where("row_id <> keep_row").select("row_id")
-    marked = with_row_id(docs.select(F.struct("*").alias("row")))
-    return marked.join(stored(gone, "dropped-rows"), "row_id", "left_anti").select("row.*")
+    rows = numbered(docs.select(F.struct("*").alias("row")))
+    gone = _groups(rows.select("row_id", "row.doc_id", "row.text")).where("row_id <> keep_row").select("row_id")
+    return rows.join(stored(gone, "dropped-rows"), "row_id", "left_anti").select("row.*")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourwatch.llm.shared import (components, hash_words, in_block_pairs, lower_words, matrix_components, mix, stored,
-                                    table, with_row_id)
+from labourwatch.llm.shared import (components, hash_words, in_block_pairs, lower_words, matrix_components, mix,
+                                    numbered, stored, table)
 
 BANDS, ROWS = 28, 7
 SHINGLE = 5
@@ -140,8 +140,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85, bands: int = BANDS, rows
     Documents are linked when 100 * intersection >= percent * union of their shingle sets.
     component_id is the least doc_id reachable over links, keep_row the row that stays.
     """
-    numbered = with_row_id(docs.select("doc_id", "text"))
-    sketches = stored(numbered.mapInPandas(_sketches(bands, rows), _SKETCH), "sketches")
+    return _groups(numbered(docs.select("doc_id", "text")), percent, bands, rows, block_shingles)
+
+
+def _groups(texts: DataFrame, percent: int, bands: int = BANDS, rows: int = ROWS, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """As near_duplicates, for stored rows (row_id, doc_id, text) that are numbered already."""
+    sketches = stored(texts.select("row_id", "doc_id", "text").mapInPandas(_sketches(bands, rows), _SKETCH), "sketches")
     nodes = sketches.where("content is not null").groupBy("content").agg(
         F.min("row_id").alias("row_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
     members = nodes.select("content", F.explode("bands").alias("band"))
@@ -152,7 +156,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, bands: int = BANDS, rows
     chosen = stored(
         nodes.select("content", "row_id", "n_shingles").join(candidates, F.col("content") == F.col("node")).drop("node"), "candidates")
     to_set = F.pandas_udf(lambda texts: texts.map(lambda text: shingles(text).tobytes()), "binary")
-    sets = numbered.select("row_id", "text").join(chosen, "row_id").select("root", "content", "n_shingles", to_set("text").alias("found"))
+    sets = texts.select("row_id", "text").join(chosen, "row_id").select("root", "content", "n_shingles", to_set("text").alias("found"))
     dealt = in_block_pairs(sets, ["root"], F.col("n_shingles"), block_shingles, F.col("content"), sizes=chosen)
     links = dealt.groupBy("root", "block_a", "block_b").applyInPandas(_links(percent), "a string, b string")
     joined = components(links)
@@ -169,9 +173,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, bands: int = BANDS, rows
 
 def keep_one_each(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The rows of docs, with all their columns, after one of each group of near duplicates stayed."""
-    gone = near_duplicates(docs, percent).where("row_id <> keep_row").select("row_id")
-    marked = with_row_id(docs.select(F.struct("*").alias("row")))
-    return marked.join(stored(gone, "dropped-rows"), "row_id", "left_anti").select("row.*")
+    rows = numbered(docs.select(F.struct("*").alias("row")))
+    gone = _groups(rows.select("row_id", "row.doc_id", "row.text"), percent).where("row_id <> keep_row").select("row_id")
+    return rows.join(stored(gone, "dropped-rows"), "row_id", "left_anti").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,11 +33,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def with_row_id(df: DataFrame) -> DataFrame:
     """Add row_id, a unique number per row.
 
-    Equal on every evaluation when df reads stored files, which keep their order.
+    The numbers depend on how Spark cuts the input, so another evaluation can give others: store
+    the result before its first use, or take `numbered`.
     """
     return df.withColumn("row_id", F.monotonically_increasing_id())
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """df with a unique row_id, stored, so that all uses see the same numbers even after executors came or went."""
+    return stored(with_row_id(df), "numbered-rows")
+
+
 def remainder(doc_id: Column, divisor: int) -> Column:
     """crc32 of the id as text, modulo divisor (a null id counts as empty text)."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % divisor

@@ -196,7 +196,7 @@ def test_likelihood(docs, none):
 
 
 def test_short_contexts_are_a_distribution():
-    short = text_likelihood.ShortContexts({b"\xffab": 3, b"\xffac": 1, b"ab\xff": 2})
+    short = text_likelihood.ShortContexts([b"\xffab", b"\xffac", b"ab\xff"], np.array([3, 1, 2]))
     for before in (b"", b"a", b"\xffa", b"zz"):
         assert sum(10 ** short.log(before + bytes((b,))) for b in range(256)) == pytest.approx(1)
 
@@ -231,3 +231,18 @@ def test_words_that_begin_alike_are_dealt_out(spark, monkeypatch):
     groups = Counter(model.heads.value.group(link.encode() + b"\xff") for link in links)
     assert max(groups.values()) <= 60
     assert scores[0] == pytest.approx(scores[1])
+
+
+@pytest.mark.parametrize("drop", [exact_dedup.drop_duplicates, near_dedup.keep_one_each])
+def test_rows_keep_their_numbers_when_the_input_is_cut_anew(spark, tmp_path, drop):
+    """The last scan happens after the number of partitions changed, as when executors are lost."""
+    texts = [_sentence(n // 2) for n in range(60)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(12).write.parquet(str(tmp_path / "docs"))
+    setting = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(setting)
+    try:
+        kept = drop(spark.read.parquet(str(tmp_path / "docs")))
+        spark.conf.set(setting, "1")
+        assert sorted(r["text"] for r in kept.collect()) == sorted(set(texts))
+    finally:
+        spark.conf.set(setting, before)
