@@ -213,15 +213,14 @@ class Transducer:
 class Encoding:
     """Encodes texts to identifiers and back. Identifiers are little-endian unsigned 32-bit integers."""
 
-    WORDS = 600_000
+    WORDS = 300_000
     SHORT = 64
     #: So many characters are encoded together, or one text if it is longer.
-    TOGETHER = 4_000_000
+    TOGETHER = 2_000_000
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
         self.transducer = Transducer(ranks)
         self.split = regex.compile(split)
-        self.table = [self.transducer.bytes_of.get(k, b"") for k in range(max(ranks.values()) + 1)]
         self.known: dict[str, bytes] = {}
         # A space before a visible sign always starts a piece, so texts can be cut there.
         self.cut = re.compile(r"(?= \S)")
@@ -270,13 +269,14 @@ class Encoding:
         self.known.clear()
         self.transducer.pairs, self.transducer.fits = self.transducer.pairs[:1].copy(), self.transducer.fits[:1].copy()
 
-    def decode(self, ids: bytes, part: int = 65_536) -> Iterator[str]:
-        """Text of the identifiers, piece by piece; invalid bytes become replacement characters."""
-        decoder = codecs.getincrementaldecoder("utf-8")("replace")
-        numbers = np.frombuffer(ids, "<u4")
-        for start in range(0, len(numbers), part):
-            yield decoder.decode(b"".join(map(self.table.__getitem__, numbers[start:start + part].tolist())))
-        yield decoder.decode(b"", final=True)
+
+def decoded(ids: bytes, tokens: list[bytes], part: int = 65_536) -> Iterator[str]:
+    """Text of identifiers by the bytes of each token, piece by piece; invalid bytes become replacement characters."""
+    decoder = codecs.getincrementaldecoder("utf-8")("replace")
+    numbers = np.frombuffer(ids, "<u4")
+    for start in range(0, len(numbers), part):
+        yield decoder.decode(b"".join(map(tokens.__getitem__, numbers[start:start + part].tolist())))
+    yield decoder.decode(b"", final=True)
 
 
 def read_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
@@ -290,6 +290,18 @@ def _encoding(content: bytes) -> Encoding:
     return Encoding(read_ranks(content.splitlines()))
 
 
+def tokens_of(ranks: dict[bytes, int]) -> list[bytes]:
+    """The bytes of every identifier."""
+    tokens = {rank: token for token, rank in ranks.items()}
+    return [tokens.get(rank, b"") for rank in range(max(tokens) + 1)]
+
+
+@lru_cache(maxsize=2)
+def _tokens(content: bytes) -> list[bytes]:
+    """Decoding needs no more than this, and often runs in a process of its own."""
+    return tokens_of(read_ranks(content.splitlines()))
+
+
 def coders(spark: SparkSession, ranks_path: str):
     """Two column functions: text to identifiers (binary), and identifiers to text."""
     with open(ranks_path, "rb") as file:
@@ -307,7 +319,7 @@ def coders(spark: SparkSession, ranks_path: str):
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: "".join(_encoding(content.value).decode(x)))
+        return ids.map(lambda x: "".join(decoded(x, _tokens(content.value))))
 
     # Spark copies a deterministic function into each of its uses, so texts would be encoded again to be decoded.
     return encode.asNondeterministic(), decode

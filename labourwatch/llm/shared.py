@@ -52,7 +52,7 @@ def remainder(doc_id: Column, divisor: int) -> Column:
 class WordHashes(dict):
     """64-bit hashes of words, remembered up to a fixed number of words."""
 
-    LIMIT = 500_000
+    LIMIT = 200_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.LIMIT:

@@ -121,13 +121,13 @@ def test_byte_pairs():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANKS_FILE), "rb") as file:
         ranks = byte_pairs.read_ranks(file)
     library = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
-    coder, draw = byte_pairs.Encoding(ranks), random.Random(1)
+    coder, tokens, draw = byte_pairs.Encoding(ranks), byte_pairs.tokens_of(ranks), random.Random(1)
     signs = list(" \t\n\r  \x85\x1cab  the'sreABC12٣é你好🙂　 .,!-́\x00")
     texts = ["", "word" * 5000, "a" * 3001, " " * 900, *("".join(draw.choices(signs, k=draw.randint(0, 20))) for _ in range(3000)),
              *("".join(draw.choices("aehinrst", k=draw.randint(50, 700))) for _ in range(300))]
     for text, ids in zip(texts, coder.encode(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
-        assert "".join(coder.decode(ids, part=3)) == text
+        assert "".join(byte_pairs.decoded(ids, tokens, part=3)) == text
     assert coder.encode([None]) == [b""] and coder.encode([]) == []
 
 
