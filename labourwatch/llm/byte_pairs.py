@@ -31,7 +31,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourwatch.llm.shared import table
+from labourwatch.llm.shared import freeing, table
 
 #: How texts are split before merging: English clitics, letters, digits, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -310,16 +310,15 @@ def coders(spark: SparkSession, ranks_path: str):
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = _encoding(content.value)
-        try:
-            for texts in batches:
-                yield pd.Series(encoding.encode(texts), dtype=object)
-        finally:
-            # Spark keeps the process for other work, which needs the room.
+        for texts in freeing(batches):
+            yield pd.Series(encoding.encode(texts), dtype=object)
             encoding.forget()
 
     @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: "".join(decoded(x, _tokens(content.value))))
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tokens = _tokens(content.value)
+        for ids in freeing(batches):
+            yield ids.map(lambda x: "".join(decoded(x, tokens)))
 
     # Spark copies a deterministic function into each of its uses, so texts would be encoded again to be decoded.
     return encode.asNondeterministic(), decode

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourwatch.llm.shared import (components, hash_words, in_block_pairs, lower_words, matrix_components, mix,
+from labourwatch.llm.shared import (components, freeing, hash_words, in_block_pairs, lower_words, matrix_components, mix,
                                     numbered, stored, table)
 
 BANDS, ROWS = 28, 7
@@ -71,7 +71,7 @@ def _sketches(bands: int, rows: int):
     factors, offsets = coefficients(bands * rows)
 
     def sketch(frames):
-        for frame in frames:
+        for frame in freeing(frames):
             out = []
             for row_id, doc_id, text in zip(frame["row_id"], frame["doc_id"], frame["text"]):
                 found = shingles(text)

@@ -3,7 +3,12 @@ numbers, word hashes, blocks of large groups and connected components."""
 
 from __future__ import annotations
 
+import ctypes
+import gc
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +54,22 @@ def remainder(doc_id: Column, divisor: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % divisor
 
 
+def freeing(batches: Iterable) -> Iterator:
+    """Pass on the batches of a task, then give the memory they took back to the system.
+
+    Spark keeps a Python process for later tasks, and the allocators would keep what was freed,
+    so a few processes with long texts behind them would crowd out all other work of an executor.
+    """
+    try:
+        yield from batches
+    finally:
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+
 class WordHashes(dict):
     """64-bit hashes of words, remembered up to a fixed number of words."""
 

@@ -15,12 +15,14 @@ Without labels every text scores 0.5.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourwatch.llm.shared import hash_words, mix, remainder, table
+from labourwatch.llm.shared import freeing, hash_words, mix, remainder, table
 
 BITS = 20
 SAMPLE, SHARDS, PASSES = 40_000, 4, 3
@@ -58,8 +60,8 @@ def learn(rows: list[np.ndarray], labels: np.ndarray, passes: int = PASSES, rate
 
 
 def _learn_shard(frame: pd.DataFrame) -> pd.DataFrame:
-    frame = frame.sort_values(["draw", "doc_id"])
-    w = learn([np.unique(buckets(text)) for text in frame["text"]], frame["toxic"].to_numpy())
+    order = np.lexsort((frame["doc_id"], frame["draw"]))
+    w = learn([np.unique(buckets(text)) for text in freeing(frame["text"].to_numpy()[order])], frame["toxic"].to_numpy()[order])
     at = np.flatnonzero(w)
     return pd.DataFrame({"bucket": at, "weight": w[at]})
 
@@ -85,15 +87,16 @@ def scorer(spark: SparkSession, weights: np.ndarray):
     sent = spark.sparkContext.broadcast((at, weights[at]))
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         dense = np.zeros(1 << BITS)
         dense[sent.value[0]] = sent.value[1]
-        total = np.empty(len(texts))
-        for row, text in enumerate(texts):
-            found = buckets(text)
-            # Most buckets weigh nothing, so only a few are left to make distinct.
-            total[row] = dense[np.unique(found[dense[found] != 0])].sum()
-        return pd.Series(1 / (1 + np.exp(-np.clip(total, -35, 35))))
+        for texts in freeing(batches):
+            total = np.empty(len(texts))
+            for row, text in enumerate(texts):
+                found = buckets(text)
+                # Most buckets weigh nothing, so only a few are left to make distinct.
+                total[row] = dense[np.unique(found[dense[found] != 0])].sum()
+            yield pd.Series(1 / (1 + np.exp(-np.clip(total, -35, 35))))
 
     return score
 
