@@ -284,12 +284,6 @@ def read_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-@lru_cache(maxsize=2)
-def _encoding(content: bytes) -> Encoding:
-    """One encoding per worker process and rank file, as its states serve all tasks."""
-    return Encoding(read_ranks(content.splitlines()))
-
-
 def tokens_of(ranks: dict[bytes, int]) -> list[bytes]:
     """The bytes of every identifier."""
     tokens = {rank: token for token, rank in ranks.items()}
@@ -309,7 +303,7 @@ def coders(spark: SparkSession, ranks_path: str):
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = _encoding(content.value)
+        encoding = Encoding(read_ranks(content.value.splitlines()))
         for texts in freeing(batches):
             yield pd.Series(encoding.encode(texts), dtype=object)
             encoding.forget()

@@ -18,6 +18,7 @@ Rows with equal sets are one node, so repeated rows and exact copies are compare
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import md5
 
 import numpy as np
@@ -155,7 +156,12 @@ def _groups(texts: DataFrame, percent: int, bands: int = BANDS, rows: int = ROWS
 
     chosen = stored(
         nodes.select("content", "row_id", "n_shingles").join(candidates, F.col("content") == F.col("node")).drop("node"), "candidates")
-    to_set = F.pandas_udf(lambda texts: texts.map(lambda text: shingles(text).tobytes()), "binary")
+
+    @F.pandas_udf("binary")
+    def to_set(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in freeing(batches):
+            yield texts.map(lambda text: shingles(text).tobytes())
+
     sets = texts.select("row_id", "text").join(chosen, "row_id").select("root", "content", "n_shingles", to_set("text").alias("found"))
     dealt = in_block_pairs(sets, ["root"], F.col("n_shingles"), block_shingles, F.col("content"), sizes=chosen)
     links = dealt.groupBy("root", "block_a", "block_b").applyInPandas(_links(percent), "a string, b string")

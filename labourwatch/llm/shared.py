@@ -63,6 +63,7 @@ def freeing(batches: Iterable) -> Iterator:
     try:
         yield from batches
     finally:
+        _HASHES.clear()
         gc.collect()
         pa.default_memory_pool().release_unused()
         trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
