@@ -23,7 +23,6 @@ import codecs
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -216,7 +215,7 @@ class Encoding:
     WORDS = 300_000
     SHORT = 64
     #: So many characters are encoded together, or one text if it is longer.
-    TOGETHER = 2_000_000
+    TOGETHER = 1_000_000
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
         self.transducer = Transducer(ranks)
@@ -290,38 +289,30 @@ def tokens_of(ranks: dict[bytes, int]) -> list[bytes]:
     return [tokens.get(rank, b"") for rank in range(max(tokens) + 1)]
 
 
-@lru_cache(maxsize=2)
-def _tokens(content: bytes) -> list[bytes]:
-    """Decoding needs no more than this, and often runs in a process of its own."""
-    return tokens_of(read_ranks(content.splitlines()))
+def coder(spark: SparkSession, ranks_path: str):
+    """A column function from text to its identifiers (ids) and the text that these decode to (text).
 
-
-def coders(spark: SparkSession, ranks_path: str):
-    """Two column functions: text to identifiers (binary), and identifiers to text."""
+    Both happen in one process, as each further one takes room of an executor."""
     with open(ranks_path, "rb") as file:
         content = spark.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = Encoding(read_ranks(content.value.splitlines()))
+    @F.pandas_udf("ids binary, text string")
+    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        ranks = read_ranks(content.value.splitlines())
+        encoding, tokens = Encoding(ranks), tokens_of(ranks)
         for texts in freeing(batches):
-            yield pd.Series(encoding.encode(texts), dtype=object)
+            ids = encoding.encode(texts)
             encoding.forget()
+            yield pd.DataFrame({"ids": ids, "text": ["".join(decoded(x, tokens)) for x in ids]})
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = _tokens(content.value)
-        for ids in freeing(batches):
-            yield ids.map(lambda x: "".join(decoded(x, tokens)))
-
-    # Spark copies a deterministic function into each of its uses, so texts would be encoded again to be decoded.
-    return encode.asNondeterministic(), decode
+    # Spark copies a deterministic function into each of its uses, so texts would be encoded once for each.
+    return code.asNondeterministic()
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count, digest of the identifiers and digest of the decoded text of every document."""
-    encode, decode = coders(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    coded = table(spark, data_dir, "documents").select("doc_id", encode(F.coalesce("text", F.lit(""))).alias("ids"))
+    code = coder(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    coded = table(spark, data_dir, "documents").select("doc_id", code(F.coalesce("text", F.lit(""))).alias("coded"))
     return coded.select(
-        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode("ids").cast("binary"), 256).alias("decoded_sha256"))
+        "doc_id", (F.length("coded.ids") / 4).cast("long").alias("n_tokens"), F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("coded.text").cast("binary"), 256).alias("decoded_sha256"))

@@ -26,8 +26,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourwatch.llm.shared import (components, freeing, hash_words, in_block_pairs, lower_words, matrix_components, mix,
-                                    numbered, stored, table)
+from labourwatch.llm.shared import (components, free_memory, freeing, hash_words, in_block_pairs, lower_words,
+                                    matrix_components, mix, numbered, stored, table)
 
 BANDS, ROWS = 28, 7
 SHINGLE = 5
@@ -116,7 +116,7 @@ def intersections(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def _links(percent: int):
+def _links(percent: int, block_shingles: int):
     def link(frame: pd.DataFrame) -> pd.DataFrame:
         """Confirmed links between side a and side b, as ties to the first node of each component."""
         frame = frame.reset_index(drop=True)
@@ -130,6 +130,10 @@ def _links(percent: int):
         label = matrix_components(linked, a, b, np.arange(len(frame)))
         tied = np.flatnonzero(label != np.arange(len(frame)))
         names = frame["content"].to_numpy()
+        if size.sum() > block_shingles / 2:
+            # Most groups are small and leave little behind.
+            del frame, sets, shared, linked
+            free_memory()
         return pd.DataFrame({"a": names[tied], "b": names[label[tied]]})
     return link
 
@@ -164,7 +168,7 @@ def _groups(texts: DataFrame, percent: int, bands: int = BANDS, rows: int = ROWS
 
     sets = texts.select("row_id", "text").join(chosen, "row_id").select("root", "content", "n_shingles", to_set("text").alias("found"))
     dealt = in_block_pairs(sets, ["root"], F.col("n_shingles"), block_shingles, F.col("content"), sizes=chosen)
-    links = dealt.groupBy("root", "block_a", "block_b").applyInPandas(_links(percent), "a string, b string")
+    links = dealt.groupBy("root", "block_a", "block_b").applyInPandas(_links(percent, block_shingles), "a string, b string")
     joined = components(links)
 
     found = sketches.select("row_id", "doc_id", "n_shingles", "content").join(

@@ -54,21 +54,26 @@ def remainder(doc_id: Column, divisor: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % divisor
 
 
-def freeing(batches: Iterable) -> Iterator:
-    """Pass on the batches of a task, then give the memory they took back to the system.
+def free_memory() -> None:
+    """Give memory that is no longer used back to the system.
 
     Spark keeps a Python process for later tasks, and the allocators would keep what was freed,
     so a few processes with long texts behind them would crowd out all other work of an executor.
     """
+    _HASHES.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def freeing(batches: Iterable) -> Iterator:
+    """Pass on the batches of a task, then free the memory they took."""
     try:
         yield from batches
     finally:
-        _HASHES.clear()
-        gc.collect()
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-        if trim:
-            trim(0)
+        free_memory()
 
 
 class WordHashes(dict):

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourwatch.llm.shared import freeing, hash_words, mix, remainder, table
+from labourwatch.llm.shared import free_memory, freeing, hash_words, mix, remainder, table
 
 BITS = 20
 SAMPLE, SHARDS, PASSES = 40_000, 4, 3
@@ -61,7 +61,8 @@ def learn(rows: list[np.ndarray], labels: np.ndarray, passes: int = PASSES, rate
 
 def _learn_shard(frame: pd.DataFrame) -> pd.DataFrame:
     order = np.lexsort((frame["doc_id"], frame["draw"]))
-    w = learn([np.unique(buckets(text)) for text in freeing(frame["text"].to_numpy()[order])], frame["toxic"].to_numpy()[order])
+    w = learn([np.unique(buckets(text)) for text in frame["text"].to_numpy()[order]], frame["toxic"].to_numpy()[order])
+    free_memory()
     at = np.flatnonzero(w)
     return pd.DataFrame({"bucket": at, "weight": w[at]})
 
