@@ -43,10 +43,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token identifiers (little-endian unsigned 32-bit), and whether decoding them gives the text back."""
-    to_ids, to_text = byte_pairs.coders(spark, os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANKS_FILE))
-    coded = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text")).withColumn("ids", to_ids("text"))
-    return coded.select("doc_id", "lang", "source", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids",
-                        (to_text("ids") == F.col("text")).alias("intact"))
+    code = byte_pairs.coder(spark, os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANKS_FILE))
+    text = F.coalesce("text", F.lit(""))
+    coded = docs.select("doc_id", "lang", "source", text.alias("text"), code(text).alias("coded"))
+    return coded.select("doc_id", "lang", "source", (F.length("coded.ids") / 4).cast("long").alias("n_tokens"), "coded.ids",
+                        (F.col("coded.text") == F.col("text")).alias("intact"))
 
 
 STAGES = [
