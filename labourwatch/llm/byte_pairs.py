@@ -301,9 +301,11 @@ def coder(spark: SparkSession, ranks_path: str):
         ranks = read_ranks(content.value.splitlines())
         encoding, tokens = Encoding(ranks), tokens_of(ranks)
         for texts in freeing(batches):
-            ids = encoding.encode(texts)
+            # A batch can hold 10,000 long texts; their tokens go back in smaller ones.
+            for first in range(0, len(texts), 500):
+                ids = encoding.encode(texts[first:first + 500])
+                yield pd.DataFrame({"ids": ids, "text": ["".join(decoded(x, tokens)) for x in ids]})
             encoding.forget()
-            yield pd.DataFrame({"ids": ids, "text": ["".join(decoded(x, tokens)) for x in ids]})
 
     # Spark copies a deterministic function into each of its uses, so texts would be encoded once for each.
     return code.asNondeterministic()
