@@ -23,6 +23,7 @@ import codecs
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -215,7 +216,7 @@ class Encoding:
     WORDS = 300_000
     SHORT = 64
     #: So many characters are encoded together, or one text if it is longer.
-    TOGETHER = 1_000_000
+    TOGETHER = 2_000_000
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
         self.transducer = Transducer(ranks)
@@ -263,11 +264,6 @@ class Encoding:
                 some, size = [], 0
         return out + self._encode_together(some)
 
-    def forget(self) -> None:
-        """Free the memories of words and token pairs."""
-        self.known.clear()
-        self.transducer.pairs, self.transducer.fits = self.transducer.pairs[:1].copy(), self.transducer.fits[:1].copy()
-
 
 def decoded(ids: bytes, tokens: list[bytes], part: int = 65_536) -> Iterator[str]:
     """Text of identifiers by the bytes of each token, piece by piece; invalid bytes become replacement characters."""
@@ -289,6 +285,13 @@ def tokens_of(ranks: dict[bytes, int]) -> list[bytes]:
     return [tokens.get(rank, b"") for rank in range(max(tokens) + 1)]
 
 
+@lru_cache(maxsize=2)
+def _coding(content: bytes) -> tuple[Encoding, list[bytes]]:
+    """One encoding per worker process and rank file, so that its word memory serves all tasks."""
+    ranks = read_ranks(content.splitlines())
+    return Encoding(ranks), tokens_of(ranks)
+
+
 def coder(spark: SparkSession, ranks_path: str):
     """A column function from text to its identifiers (ids) and the text that these decode to (text).
 
@@ -298,14 +301,12 @@ def coder(spark: SparkSession, ranks_path: str):
 
     @F.pandas_udf("ids binary, text string")
     def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        ranks = read_ranks(content.value.splitlines())
-        encoding, tokens = Encoding(ranks), tokens_of(ranks)
+        encoding, tokens = _coding(content.value)
         for texts in freeing(batches):
             # A batch can hold 10,000 long texts; their tokens go back in smaller ones.
-            for first in range(0, len(texts), 500):
-                ids = encoding.encode(texts[first:first + 500])
+            for first in range(0, len(texts), 2000):
+                ids = encoding.encode(texts[first:first + 2000])
                 yield pd.DataFrame({"ids": ids, "text": ["".join(decoded(x, tokens)) for x in ids]})
-            encoding.forget()
 
     # Spark copies a deterministic function into each of its uses, so texts would be encoded once for each.
     return code.asNondeterministic()
