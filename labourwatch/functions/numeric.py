@@ -1,4 +1,4 @@
-"""Percentages, rounding and exact percentiles with decimal semantics."""
+"""Percentages and rounding with decimal semantics."""
 
 from __future__ import annotations
 
@@ -34,14 +34,6 @@ def money_cents(amount) -> Column:
     return (_col(amount) * F.lit(100)).cast("bigint")
 
 
-def cents_percentiles(cents, quantiles) -> Column:
-    """Exact continuous percentiles (linear interpolation) over integer cents.
-
-    Spark's ``percentile`` keeps a value -> count map per group with partial
-    aggregation, so memory grows with distinct amounts, not rows."""
-    return F.percentile(_col(cents), F.array(*[F.lit(float(q)) for q in quantiles]))
-
-
 def cents_to_money(value) -> Column:
     """Interpolated cents (double) -> decimal(14,2), rounded half up.
 

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numeric import cents_percentiles, cents_to_money, change_pct, money_cents, safe_pct
+from ..functions.numeric import cents_to_money, change_pct, money_cents, safe_pct
 from ..session import stored
+from .percentiles import percentiles_of_counts
 
 DYNAMICS_COLUMNS = ["dt", "active_cnt", "new_cnt", "closed_cnt", "net_change", "active_cnt_prev",
                     "active_change_pct", "active_drop_severity"]
@@ -16,17 +17,13 @@ DYNAMICS_COLUMNS = ["dt", "active_cnt", "new_cnt", "closed_cnt", "net_change", "
 def salary_daily(snapshot: DataFrame) -> DataFrame:
     """Per day over active rows: counts, coverage and exact p25 / median / p75.
     Days without an active row are absent."""
-    active = snapshot.filter(F.col("is_active"))
-    paid = F.when(F.col("salary_mid").isNotNull(), money_cents(F.col("salary_mid")))
-    agg = active.groupBy("dt").agg(
-        F.count(F.lit(1)).cast("int").alias("active_cnt"),
-        F.count(paid).cast("int").alias("active_with_salary_cnt"),
-        cents_percentiles(paid, [0.25, 0.5, 0.75]).alias("_q"))
-    return agg.select("dt", "active_cnt", "active_with_salary_cnt",
-                      safe_pct(F.col("active_with_salary_cnt"), F.col("active_cnt")).alias("salary_coverage_pct"),
-                      cents_to_money(F.col("_q")[0]).alias("p25_salary_mid"),
-                      cents_to_money(F.col("_q")[1]).alias("median_salary_mid"),
-                      cents_to_money(F.col("_q")[2]).alias("p75_salary_mid"))
+    cents = F.when(F.col("salary_mid").isNotNull(), money_cents(F.col("salary_mid")))
+    amounts = snapshot.filter(F.col("is_active")).groupBy("dt", cents.alias("cents")).agg(
+        F.count(F.lit(1)).alias("active_cnt"), F.count("salary_mid").alias("paid"))
+    agg = percentiles_of_counts(amounts, ["dt"], [0.25, 0.5, 0.75], ["active_cnt", "paid"])
+    return agg.select("dt", F.col("active_cnt").cast("int").alias("active_cnt"), F.col("paid").cast("int").alias("active_with_salary_cnt"),
+                      safe_pct(F.col("paid"), F.col("active_cnt")).alias("salary_coverage_pct"),
+                      *[cents_to_money(F.col("quantiles")[k]).alias(f"{name}_salary_mid") for k, name in enumerate(("p25", "median", "p75"))])
 
 
 def dq_daily(snapshot: DataFrame) -> DataFrame:

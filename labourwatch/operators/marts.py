@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.normalize import is_unknown_employer
-from ..functions.numeric import cents_percentiles, cents_to_money, money_cents, pct_or_zero
+from ..functions.numeric import cents_to_money, money_cents, pct_or_zero
 from ..functions.timecols import BUSINESS_TZ
+from .percentiles import percentiles_of_counts
 
 MARKET_COLUMNS = ["dt", "region_norm", "profession_norm", "vacancies_total", "active_vacancies",
                   "new_vacancies", "closed_vacancies", "salary_coverage_pct", "salary_median",
@@ -15,6 +16,10 @@ MARKET_COLUMNS = ["dt", "region_norm", "profession_norm", "vacancies_total", "ac
 EMPLOYER_COLUMNS = ["dt", "employer_key", "region_norm", "unknown_employer_flag", "vacancies_total",
                     "active_vacancies", "new_vacancies", "closed_vacancies", "timezone_name"]
 
+COUNTS = ["vacancies_total", "active_vacancies", "new_vacancies", "closed_vacancies"]
+MARKET_KEYS = ["dt", "region_norm", "profession_norm"]
+EMPLOYER_KEYS = ["dt", "employer_key", "region_norm"]
+
 
 def _counts():
     active = F.coalesce(F.col("is_active"), F.lit(False))
@@ -26,34 +31,46 @@ def _counts():
     ]
 
 
-def market_daily_kpis(snapshot_tr: DataFrame, tz_name: str = BUSINESS_TZ) -> DataFrame:
-    """Per (dt, region, profession): counts, salary coverage of active rows and
-    exact median / p75 / p90 of active salary midpoints (currencies mixed).
+def market_amounts(snapshot_tr: DataFrame) -> DataFrame:
+    """Per (dt, region, profession) and pay of active rows in cents: the four counts, and the rows with that pay.
 
+    Everything in it is additive, and the market mart follows from it alone (``market_of_amounts``).
     ``snapshot_tr`` is the snapshot with transitions (is_closed)."""
     active = F.coalesce(F.col("is_active"), F.lit(False))
-    paid = F.when(active & F.col("salary_mid").isNotNull(), money_cents(F.col("salary_mid")))
-    agg = (snapshot_tr.groupBy("dt", "region_norm", "profession_norm")
-           .agg(*_counts(),
-                F.count(paid).alias("_paid"),
-                cents_percentiles(paid, [0.5, 0.75, 0.9]).alias("_q")))
+    cents = F.when(active & F.col("salary_mid").isNotNull(), money_cents(F.col("salary_mid")))
+    return snapshot_tr.withColumn("cents", cents).groupBy(*MARKET_KEYS, "cents").agg(*_counts(), F.count("cents").cast("int").alias("paid"))
+
+
+def market_of_amounts(amounts: DataFrame, tz_name: str = BUSINESS_TZ) -> DataFrame:
+    """Per (dt, region, profession): counts, salary coverage of active rows and
+    exact median / p75 / p90 of active salary midpoints (currencies mixed)."""
+    agg = percentiles_of_counts(amounts, MARKET_KEYS, [0.5, 0.75, 0.9], [*COUNTS, "paid"])
     return agg.select(
-        "dt", "region_norm", "profession_norm", "vacancies_total", "active_vacancies",
-        "new_vacancies", "closed_vacancies",
-        pct_or_zero(F.col("_paid"), F.col("active_vacancies"), "decimal(5,2)").alias("salary_coverage_pct"),
-        cents_to_money(F.col("_q")[0]).alias("salary_median"),
-        cents_to_money(F.col("_q")[1]).alias("salary_p75"),
-        cents_to_money(F.col("_q")[2]).alias("salary_p90"),
+        *MARKET_KEYS, *[F.col(c).cast("int").alias(c) for c in COUNTS],
+        pct_or_zero(F.col("paid"), F.col("active_vacancies"), "decimal(5,2)").alias("salary_coverage_pct"),
+        *[cents_to_money(F.col("quantiles")[k]).alias(name) for k, name in enumerate(("salary_median", "salary_p75", "salary_p90"))],
         F.lit(tz_name).alias("timezone_name"))
 
 
+def market_daily_kpis(snapshot_tr: DataFrame, tz_name: str = BUSINESS_TZ) -> DataFrame:
+    """The market mart of a snapshot with transitions."""
+    return market_of_amounts(market_amounts(snapshot_tr), tz_name)
+
+
+def employer_counts(snapshot_tr: DataFrame) -> DataFrame:
+    """Per (dt, employer, region): the four counts, which are additive."""
+    return snapshot_tr.groupBy(*EMPLOYER_KEYS).agg(*_counts())
+
+
+def employer_of_counts(counts: DataFrame, tz_name: str = BUSINESS_TZ) -> DataFrame:
+    """The employer mart: the four counts with the unknown-employer flag."""
+    return counts.select(*EMPLOYER_KEYS, is_unknown_employer(F.col("employer_key")).alias("unknown_employer_flag"),
+                         *COUNTS, F.lit(tz_name).alias("timezone_name"))
+
+
 def employer_activity(snapshot_tr: DataFrame, tz_name: str = BUSINESS_TZ) -> DataFrame:
-    """Per (dt, employer, region): the four counts and the unknown-employer flag."""
-    agg = snapshot_tr.groupBy("dt", "employer_key", "region_norm").agg(*_counts())
-    return agg.select("dt", "employer_key", "region_norm",
-                      is_unknown_employer(F.col("employer_key")).alias("unknown_employer_flag"),
-                      "vacancies_total", "active_vacancies", "new_vacancies", "closed_vacancies",
-                      F.lit(tz_name).alias("timezone_name"))
+    """The employer mart of a snapshot with transitions."""
+    return employer_of_counts(employer_counts(snapshot_tr), tz_name)
 
 
 def event_day_bounds(mart_versions: DataFrame) -> DataFrame:

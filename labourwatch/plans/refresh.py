@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from ..functions.timecols import BUSINESS_TZ, instant, local_date, local_midnight_utc
 from ..operators import marts as M
+from ..operators import restate as D
 from ..operators import versions as V
 from ..operators.dims import broadcast_if_bounded
 from ..operators import cursors as C
 from ..operators.snapshot import SNAPSHOT_COLUMNS, daily_snapshot_with_transitions, expand_intervals, version_intervals
 from ..session import fresh_folder, stored
-from ..sinks.tables import CURSORS, EMPLOYER, MARKET, RUNS, SNAPSHOT, VERSIONS, Tables
+from ..sinks.tables import CURSORS, EMPLOYER, MARKET, MARKET_AMOUNTS, RUNS, SNAPSHOT, STATUS_MAP, VERSIONS, Tables
 from ..sources.tables import read_table
 from . import business as BZ
 from . import ingest as J
@@ -49,7 +50,8 @@ def refresh_range(tables: Tables, mv: DataFrame, date_from=None, date_to=None, t
         return counts
     snap = expand_intervals(stored(version_intervals(mv, f, t), "intervals"))
     counts["snapshot_rows"] = tables.replace_days(SNAPSHOT, snap.select(*SNAPSHOT_COLUMNS), f, t)
-    counts["market_rows"] = tables.replace_days(MARKET, M.market_daily_kpis(snap, tz), f, t)
+    tables.replace_days(MARKET_AMOUNTS, M.market_amounts(snap), f, t)
+    counts["market_rows"] = tables.replace_days(MARKET, M.market_of_amounts(tables.read_days(MARKET_AMOUNTS, f, t), tz), f, t)
     counts["employer_rows"] = tables.replace_days(EMPLOYER, M.employer_activity(snap, tz), f, t)
     return counts
 
@@ -87,18 +89,63 @@ def full_mart_rebuild(spark: SparkSession, data_dir: str, root: str | None = Non
     return refresh_marts(spark, data_dir, None, None, root, tz)
 
 
+def marts_cover(tables: Tables, log: DataFrame, tz: str = BUSINESS_TZ) -> bool:
+    """True when the stored marts hold every day from the log's first event day to its last."""
+    bounds = M.event_day_bounds(V.with_event_time(log, tz)).first()
+    if bounds["min_dt"] is None:
+        return False
+    days = {str(bounds["min_dt"] + _dt.timedelta(days=n)) for n in range((bounds["max_dt"] - bounds["min_dt"]).days + 1)}
+    return all(set(tables.parts.get(name, {})) == days for name in (SNAPSHOT, MARKET_AMOUNTS, MARKET, EMPLOYER))
+
+
+def restate_touched(tables: Tables, batch: str, first: _dt.date, last: _dt.date, tz: str = BUSINESS_TZ) -> dict:
+    """Bring marts that cover the log up to date with a batch of new versions, whose event days go from first to last.
+
+    Only the vacancies of the batch are read from the log: what they counted before is taken out of the stored
+    counts, and what they count now is added. The result equals a rebuild."""
+    old, new = (tables.read(VERSIONS, lambda part, mine=mine: (part == batch) == mine) for mine in (False, True))
+    touched = stored(new.select("vacancy_id").distinct(), "touched-vacancies")
+    some = broadcast_if_bounded(touched)
+    before, added = (V.mart_versions(log.join(some, "vacancy_id", "left_semi"), tables.read(STATUS_MAP), tz) for log in (old, new))
+    before = stored(before, "touched-versions")
+    held = _as_date(max(tables.parts[SNAPSHOT]))
+    # Days after the last stored one follow from it, also those on which nothing happened.
+    f, t = min(first, held + _dt.timedelta(days=1)), max(last, held)
+
+    def snapshot(versions: DataFrame) -> DataFrame:
+        seed = f - _dt.timedelta(days=1)
+        return expand_intervals(stored(version_intervals(versions, seed, t), "intervals")).where(F.col("dt") >= F.lit(f))
+
+    then, now = snapshot(before), snapshot(before.unionByName(added))
+    base = {name: D.carried(tables.read_days(name, min(f, held), held), f, held, t) for name in (SNAPSHOT, MARKET_AMOUNTS, EMPLOYER)}
+    others = base[SNAPSHOT].join(some, "vacancy_id", "left_anti")
+    amounts = D.changed_counts(base[MARKET_AMOUNTS], M.market_amounts(then), M.market_amounts(now), [*M.MARKET_KEYS, "cents"], [*M.COUNTS, "paid"])
+    employers = D.changed_counts(base[EMPLOYER], M.employer_counts(then), M.employer_counts(now), M.EMPLOYER_KEYS, M.COUNTS)
+    counts = {"from_dt": f, "to_dt": t}
+    counts["snapshot_rows"] = tables.replace_days(SNAPSHOT, others.select(*SNAPSHOT_COLUMNS).unionByName(now.select(*SNAPSHOT_COLUMNS)), f, t)
+    tables.replace_days(MARKET_AMOUNTS, amounts, f, t)
+    counts["market_rows"] = tables.replace_days(MARKET, M.market_of_amounts(tables.read_days(MARKET_AMOUNTS, f, t), tz), f, t)
+    counts["employer_rows"] = tables.replace_days(EMPLOYER, M.employer_of_counts(employers, tz), f, t)
+    return counts
+
+
 def late_data_restatement(spark: SparkSession, data_dir: str, root: str | None = None, tz: str = BUSINESS_TZ) -> DataFrame:
     """Ingest the landed pages, then restate the marts from the earliest business
-    day the new versions touch to the last day of the combined log."""
+    day the new versions touch to the last day of the combined log.
+
+    Marts under root that cover the log so far are changed by the touched vacancies alone; others are
+    computed anew for these days."""
     pages = J.read_pages(spark, data_dir)
     batch = J.batch_id_of(pages)
     tables = Tables(spark, root or fresh_folder(spark, "restate"), data_dir, job=f"restate-{batch}")
-    J.ingest_pages(tables, pages, J._attempts(spark, data_dir), "ingest_region", "scheduled", batch)
-    appended = V.with_event_time(tables.read(VERSIONS, lambda part: part == batch), tz)
-    first_touched = appended.agg(F.min("event_dt").alias("d")).first()["d"]
+    part = f"{batch}-{tables.version}"
+    covered = SNAPSHOT in tables.parts and marts_cover(tables, tables.read(VERSIONS), tz)
+    J.ingest_pages(tables, pages, J._attempts(spark, data_dir), "ingest_region", "scheduled", part)
+    touched = M.event_day_bounds(V.with_event_time(tables.read(VERSIONS, lambda name: name == part), tz)).first()
     counts = {"from_dt": None, "to_dt": None, "snapshot_rows": 0, "market_rows": 0, "employer_rows": 0}
-    if first_touched is not None:
-        counts = refresh_range(tables, mart_versions(spark, tables, tz), first_touched, None, tz)
+    if touched["min_dt"] is not None:
+        counts = (restate_touched(tables, part, touched["min_dt"], touched["max_dt"], tz) if covered
+                  else refresh_range(tables, mart_versions(spark, tables, tz), touched["min_dt"], None, tz))
     tables.commit()
     return _counts_frame(spark, counts)
 

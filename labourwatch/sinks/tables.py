@@ -36,6 +36,7 @@ STATE = "vacancy_state"
 STATUS_MAP = "status_map"
 SNAPSHOT = "daily_snapshot"
 MARKET = "market_daily_kpis"
+MARKET_AMOUNTS = "market_amounts"
 EMPLOYER = "employer_activity"
 
 ALL = "all"
