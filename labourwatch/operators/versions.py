@@ -3,7 +3,7 @@ latest version and first appearance."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import normalize as N
@@ -54,9 +54,11 @@ def employer_key_column(doc: str = "doc", vacancy_col: str = "vacancy_id"):
                           field(doc, "company.id"), F.col(vacancy_col))
 
 
-def mart_versions(versions: DataFrame, status_map: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
+def mart_versions(versions: DataFrame, status_map: DataFrame, tz: str = BUSINESS_TZ, **more: Column) -> DataFrame:
     """Each log row normalised for the marts: event time and day, employer, region,
-    mart profession, active flag, salary midpoint and currency."""
+    mart profession, active flag, salary midpoint and currency.
+
+    more: further columns, made of the log's own and the parsed document (doc)."""
     d = with_event_time(with_doc(versions), tz)
     s_from, s_to, s_mid = salary_columns()
     d = d.select(
@@ -67,6 +69,7 @@ def mart_versions(versions: DataFrame, status_map: DataFrame, tz: str = BUSINESS
         field("doc", "status").alias("status_raw"),
         s_mid.alias("salary_mid"),
         currency_column().alias("currency"),
+        *[column.alias(name) for name, column in more.items()],
     )
     return status_lookup(d, status_map).drop("status_norm", "status_raw")
 
