@@ -159,3 +159,31 @@ def unread_windows(cursors: DataFrame, runs: DataFrame) -> DataFrame:
     return counted.groupBy(*source, "gap_from").agg(
         F.max(F.when(at_end, F.col("at"))).alias("gap_to"),
         (F.max(F.when(at_end, F.col("starts"))) - F.max(F.when(~at_end, F.col("ends")))).alias("runs_tried"))
+
+
+def cycle_history(cursors: DataFrame, runs: DataFrame, start: str = DEFAULT_START) -> DataFrame:
+    """The history that ingest cycles leave when they run one after another.
+
+    runs: run_id, source_system, region_code, window_to and critical. Runs with the same window_to are a cycle. As the
+    ends of cycles ascend, a key's cursor before a cycle is the end of its last finished one, so no cycle waits for another."""
+    ended = runs.where(F.col("window_to").isNotNull())
+    # One row per cycle.
+    cycles = ended.select("window_to").distinct().withColumn("cycle_no", F.row_number().over(Window.orderBy("window_to")))
+    per_key = ended.groupBy("source_system", F.lit(ENTITY).alias("entity_name"), "region_code", "window_to").agg(
+        F.max(F.when(~F.col("critical"), F.col("run_id"))).alias("run"))
+    held = distinct_cursors(cursors).select(*CURSOR_KEY, F.col("watermark_value").alias("held"), F.lit(True).alias("known"))
+    order = Window.partitionBy(*CURSOR_KEY).orderBy("window_to")
+    finished = F.max(F.when(F.col("run").isNotNull(), F.col("window_to"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    steps = per_key.join(held, CURSOR_KEY, "left").join(cycles, "window_to").withColumns({
+        "before": F.greatest(F.when(F.col("known"), F.col("held")).otherwise(instant(start)), finished),
+        "created": F.col("known").isNull() & (F.row_number().over(order) == 1)})
+
+    def rows(source: str, old: Column, new: Column, run: Column) -> DataFrame:
+        return steps.where(F.col("created") if source == "insert" else moves).select(
+            "cycle_no", *CURSOR_KEY, F.lit(source).alias("change_source"), old.alias("old_watermark_value"),
+            new.alias("new_watermark_value"), run.alias("changed_by_run_id"))
+
+    moves = F.col("run").isNotNull() & (F.col("before").isNull() | (F.col("window_to") > F.col("before")))
+    none = F.lit(None)
+    return rows("insert", none.cast("timestamp"), instant(start), none.cast("string")).unionByName(
+        rows("update", F.col("before"), F.col("window_to"), F.col("run")))

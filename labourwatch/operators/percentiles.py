@@ -36,3 +36,33 @@ def percentiles_of_counts(counted: DataFrame, keys: list[str], quantiles: list[f
         return (1 - part) * F.col(f"_low{k}") + part * F.col(f"_high{k}")
 
     return grouped.select(*keys, *sums, F.array(*[between(k, q) for k, q in enumerate(quantiles)]).alias("quantiles"))
+
+
+def medians_of_others(rows: DataFrame, keys: list[str], amount: str, name: str) -> DataFrame:
+    """Add the median amount of all other rows with equal keys; NULL if none of them has an amount.
+
+    The sorted amounts without one of them differ from all sorted amounts by one place, so four amounts around the
+    middle serve every row of a group."""
+    counted = rows.where(F.col(amount).isNotNull()).groupBy(*keys, F.col(amount).alias("_amount")).agg(F.count(F.lit(1)).alias("_times"))
+    ordered = Window.partitionBy(*keys).orderBy("_amount")
+    placed = counted.withColumns({
+        "_upto": F.sum("_times").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "_n": F.sum("_times").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))})
+
+    def at(place: F.Column) -> F.Column:
+        return F.min(F.when(F.col("_upto") > place, F.col("_amount")))
+
+    n = F.col("_n")
+    middle = placed.groupBy(*keys).agg(
+        F.max("_n").alias("_n"), at(F.floor((n - 1) / 2)).alias("_all_low"), at(F.ceil((n - 1) / 2)).alias("_all_high"),
+        *[at(half((n - 2) / 2) + more).alias(f"_{side}{more}") for side, half in (("low", F.floor), ("high", F.ceil)) for more in (0, 1)])
+    own = F.col(amount)
+
+    def without_own(side: str) -> F.Column:
+        return F.when(own > F.col(f"_{side}0"), F.col(f"_{side}0")).otherwise(F.col(f"_{side}1"))
+
+    median = F.when(own.isNull(), (F.col("_all_low") + F.col("_all_high")) / 2).when(
+        F.col("_n") > 1, (without_own("low") + without_own("high")) / 2)
+    # A group has one row here, so a group with many rows is split like any skewed join.
+    joined = rows.join(middle, keys, "left") if keys else rows.join(F.broadcast(middle), how="left")
+    return joined.select(*rows.columns, median.alias(name))

@@ -87,6 +87,13 @@ def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.unread_windows(read_table(spark, data_dir, CURSORS), read_table(spark, data_dir, "pipeline_runs"))
 
 
+def cursor_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cursor history that the landed ingest cycles leave when they run one after another."""
+    finished = finished_runs(spark, data_dir).select("run_id", F.lit(False).alias("critical"))
+    runs = C.page_run_windows(J.read_pages(spark, data_dir)).join(finished, "run_id", "left")
+    return C.cycle_history(read_table(spark, data_dir, CURSORS), runs.withColumn("critical", F.coalesce("critical", F.lit(True))))
+
+
 def cursor_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final cursor and number of real changes per region over the run log."""
     runs = read_table(spark, data_dir, "pipeline_runs").filter(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from labourwatch.operators import market_watch as W
 from labourwatch.operators import versions as V
+from labourwatch.operators.percentiles import medians_of_others
 from labourwatch.plans import ingest, market_watch
 from labourwatch.sinks.tables import Tables
 from labourwatch.sources.tables import read_table
@@ -155,3 +156,20 @@ def test_change_feed(spark, sf001, versions, tmp_path):
 
 def new_versions(tables):
     return tables.read("vacancy_versions", lambda part: part != "stored").count()
+
+
+def test_estimates_are_medians_of_the_others(spark, sf001, versions):
+    active = {v: rows[-1] for v, rows in versions.items() if rows[-1]["is_active"]}
+    pay = [(v, r["profession_norm"], float(r["salary_mid"])) for v, r in active.items() if r["salary_mid"] is not None]
+    found = {r["vacancy_id"]: r for r in market_watch.salary_estimates(spark, sf001).collect()}
+    assert found.keys() == active.keys()
+    for vacancy, row in found.items():
+        others = [p for v, _, p in pay if v != vacancy]
+        near = [p for v, profession, p in pay if v != vacancy and profession == row["profession_norm"]]
+        assert row["salary_estimate"] == pytest.approx(median(near or others))
+
+
+def test_medians_of_few_others(spark):
+    rows = [(1, "a", 5.0), (2, "a", 5.0), (3, "a", 7.0), (4, "a", None), (5, "b", 1.0), (6, "b", None), (7, "c", None)]
+    frame = medians_of_others(spark.createDataFrame(rows, "n int, g string, pay double"), ["g"], "pay", "m")
+    assert {r["n"]: r["m"] for r in frame.collect()} == {1: 6.0, 2: 6.0, 3: 5.0, 4: 5.0, 5: None, 6: 1.0, 7: None}
