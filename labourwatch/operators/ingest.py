@@ -49,27 +49,42 @@ def raw_envelope(valid: DataFrame) -> DataFrame:
         payload_sha256(F.col("payload")).alias("payload_sha256"))
 
 
+def day_ranges(days: list[int], most: int = 64) -> list[tuple[int, int]]:
+    """Ranges that hold all the days (as numbers): neighbours share one, and beyond `most` the closest ones are joined."""
+    days = sorted(days)
+    gaps = sorted((k for k in range(1, len(days)) if days[k] > days[k - 1] + 1), key=lambda k: days[k - 1] - days[k])
+    starts = [0, *sorted(gaps[:most - 1])]
+    return [(days[k], days[end - 1]) for k, end in zip(starts, [*starts[1:], len(days)])] if days else []
+
+
+def same_days(log: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of the log that could have the modification text of a key: those of its day, and those without a parsed time.
+
+    Equal texts have equal times. The condition reaches the Parquet scan, so files and row groups of other days are
+    skipped, however far apart the days of the keys are."""
+    day = F.floor(F.unix_seconds("source_modified_at") / 86400)
+    # One number per calendar day.
+    found = keys.where(F.col("source_modified_at").isNotNull()).select(day.alias("day")).distinct().collect()
+    scope = F.col("source_modified_at").isNull()
+    for first, last in day_ranges([row["day"] for row in found]):
+        scope |= ((F.col("source_modified_at") >= F.timestamp_seconds(F.lit(first * 86400)))
+                  & (F.col("source_modified_at") < F.timestamp_seconds(F.lit((last + 1) * 86400))))
+    return log.where(scope)
+
+
 def existing_keys(log: DataFrame, candidates: DataFrame, max_broadcast_keys: int = 2_000_000) -> DataFrame:
     """Version keys of the log that the candidates could collide with.
 
     When the candidate key set is proven small it is broadcast and the log is
     filtered map-side (a broadcast semi-join: the log is scanned once and never
     shuffled). Otherwise the plain shuffle join is left to the planner. Only the
-    key columns of the log are read, and only within the candidates' range of
-    modification texts."""
-    # The candidate keys are read three times (range, size check, join):
+    key columns of the log are read, and only for the candidates' days."""
+    # The candidate keys are read three times (days, size check, join):
     # checkpoint them once so the landed pages are parsed only once.
     ensure_checkpoint_dir(candidates.sparkSession)
-    keys = candidates.select(*VERSION_KEY).distinct().checkpoint()
-    # Equal texts lie inside the candidates' text range: this range filter
-    # reaches the Parquet scan, so row groups of an append-only log whose
-    # modification texts lie outside the batch's range are skipped.
-    span = keys.agg(F.min("source_modified_at_raw").alias("lo"), F.max("source_modified_at_raw").alias("hi")).first()
-    if span["lo"] is None:
-        return log.select(*VERSION_KEY).limit(0)
-    scoped = log.filter(F.col("source_modified_at_raw").between(F.lit(span["lo"]), F.lit(span["hi"])))
-    small = broadcast_if_bounded(keys, max_broadcast_keys)
-    return scoped.select(*VERSION_KEY).join(small, VERSION_KEY, "left_semi").distinct()
+    keys = candidates.select(*VERSION_KEY, "source_modified_at").distinct().checkpoint()
+    small = broadcast_if_bounded(keys.select(*VERSION_KEY), max_broadcast_keys)
+    return same_days(log, keys).select(*VERSION_KEY).join(small, VERSION_KEY, "left_semi").distinct()
 
 
 def first_arrivals(envelope: DataFrame) -> DataFrame:
