@@ -26,7 +26,8 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -216,7 +217,7 @@ class Encoding:
     WORDS = 300_000
     SHORT = 64
     #: So many characters are encoded together, or one text if it is longer.
-    TOGETHER = 2_000_000
+    TOGETHER = 500_000
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
         self.transducer = Transducer(ranks)
@@ -292,6 +293,17 @@ def _coding(content: bytes) -> tuple[Encoding, list[bytes]]:
     return Encoding(ranks), tokens_of(ranks)
 
 
+def in_parts(texts: pa.Array, size: int = Encoding.TOGETHER) -> Iterator[list[str | None]]:
+    """The texts in order, in lists of up to `size` bytes, or of one text if it is longer."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < len(texts):
+        stop = int(np.searchsorted(ends, (ends[first - 1] if first else 0) + size, "right"))
+        stop = max(stop, first + 1)
+        yield texts[first:stop].to_pylist()
+        first = stop
+
+
 def coder(spark: SparkSession, ranks_path: str):
     """A column function from text to its identifiers (ids) and the text that these decode to (text).
 
@@ -299,14 +311,15 @@ def coder(spark: SparkSession, ranks_path: str):
     with open(ranks_path, "rb") as file:
         content = spark.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf("ids binary, text string")
-    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids binary, text string")
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding, tokens = _coding(content.value)
         for texts in freeing(batches):
-            # A batch can hold 10,000 long texts; their tokens go back in smaller ones.
-            for first in range(0, len(texts), 2000):
-                ids = encoding.encode(texts[first:first + 2000])
-                yield pd.DataFrame({"ids": ids, "text": ["".join(decoded(x, tokens)) for x in ids]})
+            # A batch can hold 10,000 long texts; only a small part of them is unpacked at a time.
+            for some in in_parts(texts):
+                ids = encoding.encode(some)
+                text = ["".join(decoded(x, tokens)) for x in ids]
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(text, pa.string())], ["ids", "text"])
 
     # Spark copies a deterministic function into each of its uses, so texts would be encoded once for each.
     return code.asNondeterministic()

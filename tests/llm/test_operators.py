@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -131,6 +132,15 @@ def test_byte_pairs():
     assert coder.encode([None]) == [b""] and coder.encode([]) == []
 
 
+def test_byte_pairs_returns_long_texts_in_small_parts(spark):
+    code = byte_pairs.coder(spark, os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANKS_FILE))
+    # Made-up texts.
+    texts = [f"{k} " + "some words of a long text " * 400 for k in range(200)] + [None, "", "é" * 600_000, "end"]
+    found = list(code.func(iter([pa.array(texts)])))
+    assert pa.concat_arrays(found).field("text").to_pylist() == [text or "" for text in texts]
+    assert all(len(part) == 1 or part.nbytes < 2_000_000 for part in found)
+
+
 def test_token_counts():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.MODEL_FILE), "rb") as file:
         model = file.read()
