@@ -21,7 +21,7 @@ from ..operators import restate as D
 from ..operators import versions as V
 from ..operators.dims import broadcast_if_bounded
 from ..operators import cursors as C
-from ..operators.snapshot import SNAPSHOT_COLUMNS, daily_snapshot_with_transitions, expand_intervals, version_intervals
+from ..operators.snapshot import SNAPSHOT_COLUMNS, daily_snapshot_with_transitions, expand_intervals, together_by_days, version_intervals
 from ..session import fresh_folder, stored
 from ..sinks.tables import CURSORS, EMPLOYER, MARKET, MARKET_AMOUNTS, RUNS, SNAPSHOT, STATUS_MAP, VERSIONS, Tables
 from ..sources.tables import read_table
@@ -48,8 +48,11 @@ def refresh_range(tables: Tables, mv: DataFrame, date_from=None, date_to=None, t
     counts = {"from_dt": f, "to_dt": t, "snapshot_rows": 0, "market_rows": 0, "employer_rows": 0}
     if empty:
         return counts
-    snap = expand_intervals(stored(version_intervals(mv, f, t), "intervals"))
-    counts["snapshot_rows"] = tables.replace_days(SNAPSHOT, snap.select(*SNAPSHOT_COLUMNS), f, t)
+    # The marts don't use the other columns of the log, and each would be shuffled and stored.
+    intervals = stored(version_intervals(mv.drop("ingested_at", "run_id"), f, t).drop("id", "event_dt"), "intervals")
+    snap = expand_intervals(intervals)
+    days = expand_intervals(together_by_days(intervals)).select(*SNAPSHOT_COLUMNS)
+    counts["snapshot_rows"] = tables.replace_days(SNAPSHOT, days, f, t, together=True)
     tables.replace_days(MARKET_AMOUNTS, M.market_amounts(snap), f, t)
     counts["market_rows"] = tables.replace_days(MARKET, M.market_of_amounts(tables.read_days(MARKET_AMOUNTS, f, t), tz), f, t)
     counts["employer_rows"] = tables.replace_days(EMPLOYER, M.employer_activity(snap, tz), f, t)

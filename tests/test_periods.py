@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from labourwatch.operators import cursors as C
 from labourwatch.operators import state as S
-from labourwatch.operators.snapshot import STATE
+from labourwatch.operators.snapshot import SNAPSHOT_COLUMNS, STATE, expand_intervals, together_by_days, version_intervals
 from labourwatch.plans import cursors, marts, state
+from labourwatch.plans.common import mart_versions
 from labourwatch.sources.tables import read_table
 
 
@@ -101,3 +102,14 @@ def test_ranges_in_step_are_left_out(spark):
     one = frame([("a", day, 1), ("b", day, 2), ("c", None, 3), ("d", day, 4)])
     other = frame([("a", day.replace(microsecond=9), 1), ("b", day + dt.timedelta(seconds=1), 2), ("c", None, 3), ("e", day, 5)])
     assert sorted(r["range"] for r in S.differing_ranges(one, other).collect()) == [2, 4, 5]
+
+
+def test_days_brought_together_before_they_are_expanded_are_the_same(spark, sf0001):
+    intervals = version_intervals(mart_versions(spark, sf0001), dt.date(2026, 1, 5), dt.date(2026, 2, 22))
+    plain, together = expand_intervals(intervals), expand_intervals(together_by_days(intervals))
+    columns = [*SNAPSHOT_COLUMNS, "prev_is_active", "is_closed"]
+    assert together.count() == plain.count() > 0
+    assert together.select(columns).exceptAll(plain.select(columns)).isEmpty()
+    # A vacancy without changes is moved once for three days.
+    cut = together_by_days(intervals)
+    assert cut.where(F.datediff("valid_to", "valid_from") == 2).count() * 3 > plain.count() / 2
