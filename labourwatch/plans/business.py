@@ -73,10 +73,11 @@ def dynamics_daily(spark: SparkSession, data_dir: str, tz: str = BUSINESS_TZ) ->
     return B.dynamics_daily(M.market_daily_kpis(snap, tz))
 
 
-def latest_days(spark, data_dir, tz, days_back: int = 0):
+def latest_days(spark, data_dir, tz, days_back: int = 0, mv: DataFrame | None = None):
     """The snapshot of the last ``days_back + 1`` days (whole-history values) and the last day. The views below
-    take it as ``recent``, so that a job with several of them builds it once."""
-    resolved = span(spark, data_dir, tz)
+    take it as ``recent``, so that a job with several of them builds it once. mv: the normalised versions, if
+    the job has them already."""
+    resolved = span(spark, data_dir, tz) if mv is None else (mv, *M.resolve_bounds(mv))
     mv, f, t, empty = resolved
     if empty:
         return None, None

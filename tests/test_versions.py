@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from labourwatch.functions import normalize as N
 from labourwatch.functions import salary as S
 from labourwatch.functions import timecols as T
+from labourwatch.operators import versions as V
 from labourwatch.plans import versions as PV
+from labourwatch.sources.tables import read_table
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -81,3 +83,15 @@ def test_time_cases(spark):
                                  (" 2026-02-20T01:02:03 ",), ("garbage",), ("  ",)], "t string")
     assert [r[0] for r in api.select(T.format_api_time(F.col("t"))).collect()] == [
         "2026-02-20T00:00:00Z", "2026-02-20T00:00:00Z", "2026-02-20T01:02:03", "garbage", "  "]
+
+
+def test_salary_texts_are_searched_once_per_row(spark, sf0001):
+    versions, status_map = (read_table(spark, sf0001, name) for name in ("vacancy_versions", "status_map"))
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        for made in (V.mart_versions(versions, status_map), V.stg_normalize(versions, status_map)):
+            plan = made._jdf.queryExecution().optimizedPlan().toString()
+            # Two salaries, each with a few mentions of its number.
+            assert 2 <= plan.count("regexp_extract(") <= 12
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
