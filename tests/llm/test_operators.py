@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from labourwatch.llm import (byte_pairs, embedding_dedup, exact_dedup, mixing, near_dedup, page_text, secret_scan,
                              text_likelihood, token_counts, toxicity)
-from labourwatch.llm.shared import components
+from labourwatch.llm.shared import components, lower_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, row_id string, size string"
 
@@ -205,6 +205,19 @@ def test_likelihood(docs, none):
     assert text_likelihood.text_scores(none, F.lit(True)).count() == 0
 
 
+def test_likelihood_collects_no_row_objects(docs, monkeypatch):
+    """Tables for the workers can have a million rows, which as Python objects would fill the driver's memory."""
+    monkeypatch.setattr(type(docs), "toPandas", lambda _: pytest.fail("collected as row objects"))
+    assert text_likelihood.text_scores(docs, F.lit(True)).count() == docs.count()
+
+
+def test_numbered_words():
+    texts = ["", None, " \n", " A b\x0b\x0cÉa  b\t", "\x1cX\x85 c\u2003d\x00", "x"]
+    tokens, sizes, words = text_likelihood.numbered_words(pa.array(texts))
+    expected = [[*lower_words(text), b""] for text in texts]
+    assert [words[k].as_py() for k in tokens] == sum(expected, []) and sizes.tolist() == [*map(len, expected)]
+
+
 def test_short_contexts_are_a_distribution():
     short = text_likelihood.ShortContexts([b"\xffab", b"\xffac", b"ab\xff"], np.array([3, 1, 2]))
     for before in (b"", b"a", b"\xffa", b"zz"):
